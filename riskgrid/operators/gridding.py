@@ -91,24 +91,21 @@ def _hour_sum_columns(df: DataFrame, category_of_row: Column | None = None) -> D
     )
 
 
-def station_cells(
-    stations: DataFrame, with_hours: bool = True, overrides: dict[str, float] | None = None
-) -> DataFrame:
-    """One row per (cell, station name) with at least one weighted incident.
+def aggregate_cells(rows: DataFrame, with_hours: bool = True) -> DataFrame:
+    """Sum per-row category counts (and hour sums) by (cell, station name).
 
-    Output: lat_index, lon_index, lat_grid, lon_grid, nm_pol, one ``c_<category>``
-    column per category, total_crimes, reports and (with hours) the hour sums.
+    ``rows`` carries lat_index, lon_index, nm_pol, one ``c_<category>`` column
+    per category and, with hours, h_n, h_sum, h_sumsq, h_night.  One row per
+    group with at least one incident comes out, with total_crimes, reports (rows
+    that contributed) and the summed columns.
     """
-    rows = station_category_weights(snap(stations), overrides)
-    if with_hours:
-        rows = _hour_sum_columns(rows)
     cat_cols = [_cat_col(c) for c in CATEGORIES]
     row_total = sum((F.col(c) for c in cat_cols[1:]), F.col(cat_cols[0]))
     rows = rows.withColumn("_row_total", row_total)
     aggs = [F.sum(c).cast("bigint").alias(c) for c in cat_cols]
     aggs += [
         F.sum("_row_total").cast("bigint").alias("total_crimes"),
-        F.count(F.when(F.col("_row_total") > 0, F.col("report_id"))).cast("bigint").alias("reports"),
+        F.count(F.when(F.col("_row_total") > 0, F.lit(1))).cast("bigint").alias("reports"),
     ]
     if with_hours:
         aggs += [F.sum(c).cast("bigint").alias(c) for c in ["h_n", "h_sum", "h_sumsq", "h_night"]]
@@ -118,6 +115,36 @@ def station_cells(
     )
 
 
+def station_cells(
+    stations: DataFrame, with_hours: bool = True, overrides: dict[str, float] | None = None
+) -> DataFrame:
+    """One row per (cell, station name) with at least one weighted incident.
+
+    Reports with a null coordinate are left out; each report adds its weighted
+    count per category and, with hours, the sums of its synthetic hours.
+    """
+    rows = station_category_weights(snap(stations), overrides)
+    if with_hours:
+        rows = _hour_sum_columns(rows)
+    return aggregate_cells(rows, with_hours)
+
+
+def incident_cells(incidents: DataFrame, with_hours: bool = True) -> DataFrame:
+    """One row per (cell, station name) from current valid incidents (weight 1 each)."""
+    rows = snap(incidents)
+    for cat in CATEGORIES:
+        rows = rows.withColumn(_cat_col(cat), (F.col("crime_type") == F.lit(cat)).cast("bigint"))
+    if with_hours:
+        h = F.col("hour").cast("bigint")
+        rows = (
+            rows.withColumn("h_n", F.lit(1).cast("bigint"))
+            .withColumn("h_sum", h)
+            .withColumn("h_sumsq", h * h)
+            .withColumn("h_night", F.when(F.col("hour").between(0, 6), 1).otherwise(0).cast("bigint"))
+        )
+    return aggregate_cells(rows, with_hours)
+
+
 def ranked_categories(cells: DataFrame) -> Column:
     """array<struct<neg:bigint, category:string>> of the categories present in a
     cell, ordered by count descending then name ascending."""
@@ -187,6 +214,11 @@ def finish_grid(cells: DataFrame, with_hours: bool = True) -> DataFrame:
     return alphabetical_code(tiered).select(*GRID_COLUMNS)
 
 
+def build_incident_grid(incidents: DataFrame) -> DataFrame:
+    """The risk grid from current valid incidents with their real hours."""
+    return finish_grid(incident_cells(incidents), True)
+
+
 def build_station_grid(
     stations: DataFrame, with_hours: bool = True, overrides: dict[str, float] | None = None
 ) -> DataFrame:
