@@ -50,8 +50,7 @@ def shared_dir(spark: SparkSession) -> str:
         )
     folder = tempfile.mkdtemp(prefix="riskgrid-")
     spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    return shared_dir(spark)
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
