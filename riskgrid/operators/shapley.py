@@ -1,0 +1,133 @@
+"""Exact Shapley contributions of a tree ensemble, evaluated per Arrow batch.
+
+The coalition value v(S) is the path-dependent expectation of the model: at a
+split on a feature in S the row's own branch is followed; at a split on any
+other feature both branches are taken, weighted by the share of training rows
+that went each way.  With six features there are 64 coalitions, so v(S) is
+computed for all of them at once for a batch of rows, and the Shapley values
+follow from one 64 x 6 matrix of classical weights.  The trees (split feature,
+threshold, children, training row counts, leaf values) come from the saved
+MLlib model and are broadcast once; rows stay partitioned across the cluster.
+"""
+
+from __future__ import annotations
+
+import math
+import os
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def load_trees(spark: SparkSession, model_path: str, weights: list[float]) -> list[dict]:
+    """Node arrays of every tree of a saved MLlib tree-ensemble model.
+
+    The model's node table is collected: its size is bounded by the number of
+    trees and their depth, not by the data.
+    """
+    nodes = spark.read.parquet(os.path.join(model_path, "data")).select(
+        "treeID",
+        F.col("nodeData.id").alias("id"),
+        F.col("nodeData.prediction").alias("value"),
+        F.col("nodeData.rawCount").alias("count"),
+        F.col("nodeData.leftChild").alias("left"),
+        F.col("nodeData.rightChild").alias("right"),
+        F.col("nodeData.split.featureIndex").alias("feature"),
+        F.get(F.col("nodeData.split.leftCategoriesOrThreshold"), 0).alias("threshold"),
+    ).toPandas()
+    trees = []
+    for tid, g in nodes.groupby("treeID"):
+        g = g.sort_values("id")
+        size = int(g["id"].max()) + 1
+        arr = {k: np.zeros(size, dtype=float) for k in ("value", "count", "threshold")}
+        arr.update({k: np.full(size, -1, dtype=int) for k in ("left", "right", "feature")})
+        idx = g["id"].to_numpy()
+        for k in ("value", "count"):
+            arr[k][idx] = g[k].to_numpy(dtype=float)
+        arr["threshold"][idx] = g["threshold"].fillna(0.0).to_numpy(dtype=float)
+        for k in ("left", "right", "feature"):
+            arr[k][idx] = g[k].fillna(-1).to_numpy(dtype=int)
+        arr["weight"] = float(weights[int(tid)])
+        trees.append(arr)
+    return trees
+
+
+def shapley_weights(m: int) -> np.ndarray:
+    """C with phi = V @ C for coalition values V over the 2^m subsets (bit masks)."""
+    fact = math.factorial
+    c = np.zeros((1 << m, m))
+    for s in range(1 << m):
+        k = bin(s).count("1")
+        for i in range(m):
+            if s >> i & 1:
+                c[s, i] = fact(k - 1) * fact(m - k) / fact(m)
+            else:
+                c[s, i] = -fact(k) * fact(m - k - 1) / fact(m)
+    return c
+
+
+def coalition_values(trees: list[dict], x: np.ndarray) -> np.ndarray:
+    """v(S) for every row of ``x`` (n x m) and every subset S: an n x 2^m array."""
+    n, m = x.shape
+    subsets = np.arange(1 << m)
+    in_s = [(subsets >> f & 1).astype(bool) for f in range(m)]
+    out = np.zeros((n, 1 << m))
+    for t in trees:
+        acc = np.zeros((n, 1 << m))
+        stack = [(0, np.ones((n, 1 << m)))]
+        while stack:
+            node, w = stack.pop()
+            left, right = t["left"][node], t["right"][node]
+            if left < 0:
+                acc += w * t["value"][node]
+                continue
+            f = t["feature"][node]
+            go_left = (x[:, f] <= t["threshold"][node])[:, None]
+            total = t["count"][left] + t["count"][right]
+            cl = t["count"][left] / total if total > 0 else 0.5
+            mask = in_s[f][None, :]
+            stack.append((left, w * np.where(mask, go_left, cl)))
+            stack.append((right, w * np.where(mask, ~go_left, 1.0 - cl)))
+        out += t["weight"] * acc
+    return out
+
+
+FEATURE_NAMES = ["total_crimes", "unique_crime_types", "mean_hour", "std_hour", "night_prop", "top_crime_code"]
+
+
+def shapley_table(df: DataFrame, trees: list[dict], id_col: str = "row_id", prefix: str = "s", names=None) -> DataFrame:
+    """One row per (row, feature): value, contribution, base_value and prediction.
+
+    ``df`` holds ``id_col`` and the model inputs ``{prefix}0..{prefix}5``.
+    """
+    names = names or FEATURE_NAMES
+    m = len(names)
+    spark = df.sparkSession
+    shared = spark.sparkContext.broadcast((trees, shapley_weights(m)))
+    cols = [f"{prefix}{i}" for i in range(m)]
+
+    def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tr, c = shared.value
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[cols].to_numpy(dtype=float)
+            v = coalition_values(tr, x)
+            phi = v @ c
+            n = len(pdf)
+            yield pd.DataFrame(
+                {
+                    id_col: np.repeat(pdf[id_col].to_numpy(), m),
+                    "feature": np.tile(np.array(names, dtype=object), n),
+                    "value": x.reshape(-1),
+                    "contribution": phi.reshape(-1),
+                    "base_value": np.repeat(v[:, 0], m),
+                    "prediction": np.repeat(v[:, -1], m),
+                }
+            )
+
+    schema = f"{id_col} bigint, feature string, value double, contribution double, base_value double, prediction double"
+    return df.select(id_col, *cols).mapInPandas(explain, schema)
