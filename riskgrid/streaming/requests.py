@@ -26,16 +26,13 @@ def run(spark: SparkSession, requests_path: str, grid: DataFrame, bundle, root:
     answers_dir = os.path.join(root, "answers")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = rq.parse_requests(batch)
-        valid = rq.one_per_request(
-            parsed.where(parsed.reason.isNull()), ["received_at", "lat", "lon", "hour", "top_crime_type", "client"]
-        )
+        valid = rq.valid_requests(batch)
         out = answer_requests(valid, grid, bundle)
         part = f"batch={batch_id:010d}"
         out.write.mode("overwrite").parquet(os.path.join(answers_dir, part))
         saved = spark.read.parquet(os.path.join(answers_dir, part))
         as_json_record(saved).write.mode("overwrite").json(os.path.join(root, "responses", part))
-        bad = rq.one_per_request(parsed.where(parsed.reason.isNotNull()), ["reason", "body"])
+        bad = rq.invalid_requests(batch)
         bad.write.mode("overwrite").parquet(os.path.join(root, "quarantine", part))
 
     stream = read_stream(spark, requests_path, schemas.RISK_REQUESTS, max_files_per_trigger)
