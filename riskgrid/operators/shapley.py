@@ -16,11 +16,18 @@ import math
 import os
 from collections.abc import Iterator
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The batch function and its helpers are shipped to Python workers by value, so
+# executors need only numpy and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def load_trees(spark: SparkSession, model_path: str, weights: list[float]) -> list[dict]:
     """Node arrays of every tree of a saved MLlib tree-ensemble model.
