@@ -24,6 +24,7 @@ from riskgrid.functions.geo import CELL_SIZE, cell_centre, cell_index
 from riskgrid.functions.hours import hour_stats_from_sums, synthetic_hour_sums
 from riskgrid.operators.ranking import score_rank_tier
 from riskgrid.operators.weighting import present_count_columns
+from riskgrid.session import shared_dir
 
 KEY = ["lat_grid", "lon_grid", "nm_pol"]
 
@@ -182,18 +183,30 @@ def with_top_category(cells: DataFrame) -> DataFrame:
     return out.withColumn("top_crime_type", top).drop("_ranked")
 
 
-def alphabetical_code(df: DataFrame, col: str = "top_crime_type", out: str = "top_crime_code") -> DataFrame:
-    """0-based position of ``col`` among its distinct values sorted by code point.
+def alphabetical_code(
+    df: DataFrame, col: str = "top_crime_type", out: str = "top_crime_code", source: DataFrame | None = None
+) -> DataFrame:
+    """0-based position of ``col`` among its distinct values (in ``source``, by
+    default ``df``) sorted by code point.
 
     Only for columns over the fixed category set: the sorted list is one
     bounded array, computed as a scalar subquery.
     """
-    dictionary = df.select(F.array_sort(F.collect_set(F.col(col)))).scalar()
+    source = df if source is None else source
+    dictionary = source.select(F.array_sort(F.collect_set(F.col(col)))).scalar()
     return df.withColumn(out, (F.array_position(dictionary, F.col(col)) - F.lit(1)).cast("int"))
 
 
 def finish_grid(cells: DataFrame, with_hours: bool = True) -> DataFrame:
-    """Score, rank, tier and code the aggregated cells into the 12 grid columns."""
+    """Score, rank, tier and code the aggregated cells into the 12 grid columns.
+
+    The aggregated cells are checkpointed to the shared folder first: the
+    largest total, the row count, the category list and the two sides of the
+    distributed rank all read them, and without the cut each would redo the
+    scan and aggregation of the whole input.
+    """
+    shared_dir(cells.sparkSession)
+    cells = cells.checkpoint(eager=True)
     out = with_top_category(cells)
     if with_hours:
         stats = hour_stats_from_sums(F.col("h_n"), F.col("h_sum"), F.col("h_sumsq"), F.col("h_night"))
@@ -211,7 +224,7 @@ def finish_grid(cells: DataFrame, with_hours: bool = True) -> DataFrame:
         tie_order=[F.col("lat_index").asc(), F.col("lon_index").asc(), F.col("nm_pol").asc_nulls_first()],
         rank_col="_rank",
     )
-    return alphabetical_code(tiered).select(*GRID_COLUMNS)
+    return alphabetical_code(tiered, source=out).select(*GRID_COLUMNS)
 
 
 def build_incident_grid(incidents: DataFrame) -> DataFrame:

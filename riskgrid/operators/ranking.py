@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskgrid.session import shared_dir
+
 _LOCAL_BITS = 33
 
 
@@ -24,7 +26,10 @@ def global_row_number(
     """Add ``name`` = 1..n in the order ``order`` (a list of sort expressions).
 
     Rows equal in every sort expression take consecutive numbers in an
-    unspecified order, so give a total order when it matters.
+    unspecified order, so give a total order when it matters.  With more than
+    one partition the range-sorted, locally numbered rows are checkpointed to
+    the shared folder once, so the partition sizes and the numbered rows come
+    from the same materialised data.
     """
     n_parts = partitions or _partitions(df)
     sort_cols = [c if isinstance(c, Column) else F.col(c) for c in order]
@@ -32,8 +37,12 @@ def global_row_number(
         df.repartitionByRange(n_parts, *sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumn("_rn_id", F.monotonically_increasing_id())
-        .withColumn("_rn_part", F.shiftright(F.col("_rn_id"), _LOCAL_BITS))
     )
+    local = F.col("_rn_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+    if n_parts == 1:
+        return ranged.withColumn(name, local + F.lit(1)).drop("_rn_id")
+    shared_dir(df.sparkSession)
+    ranged = ranged.withColumn("_rn_part", F.shiftright(F.col("_rn_id"), _LOCAL_BITS)).checkpoint(eager=True)
     sizes = ranged.groupBy("_rn_part").agg(F.count(F.lit(1)).alias("_rn_size"))
     # One row per partition: a bounded table, safe to broadcast.
     offsets = sizes.select(
@@ -45,7 +54,6 @@ def global_row_number(
             F.lit(0),
         ).alias("_rn_offset"),
     )
-    local = F.col("_rn_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     return (
         ranged.join(F.broadcast(offsets), "_rn_part")
         .withColumn(name, F.col("_rn_offset") + local + F.lit(1))
