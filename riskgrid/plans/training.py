@@ -18,6 +18,7 @@ import hashlib
 import json
 import logging
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -88,7 +89,7 @@ def train_bundle(
     bundle_dir: str,
     encoding: str = "linear",
     models: tuple[str, ...] = tuple(mdl.MODEL_NAMES),
-    parallelism: int = 12,
+    parallelism: int = 6,
 ) -> None:
     """Train and save a model bundle from a grid (12 grid columns)."""
     frame = feat.seeded_split(feat.raw_features(grid, encoding))
@@ -111,19 +112,36 @@ def train_bundle(
         t = feat.with_folds(labelled, strat).select("row_id", "features", "label", "fold")
         train_by_task[task] = _write_read(t, os.path.join(bundle_dir, f"train_{task}"), parts).cache()
 
+    # The random searches of the tuned models run concurrently: MLlib fits on
+    # small data are bound by job scheduling, not by the cluster's cores.
+    tuned = [n for n in models if n in mdl.SPACES]
+    with ThreadPoolExecutor(max_workers=max(1, len(tuned))) as pool:
+        searches = dict(
+            zip(
+                tuned,
+                pool.map(
+                    lambda n: mdl.random_search(n, train_by_task[mdl.TASK[n]], n_classes, parallelism), tuned
+                ),
+            )
+        )
+
+    def fit_final(name: str):
+        task = mdl.TASK[name]
+        setting = searches[name][0] if name in searches else {}
+        fitted = mdl.fit_model(name, setting, train_by_task[task], n_classes)
+        fitted.save(os.path.join(bundle_dir, "models", name))
+        return name, setting, fitted
+
+    with ThreadPoolExecutor(max_workers=len(models)) as pool:
+        finals = list(pool.map(fit_final, models))
+
     tuning_rows, chosen, metric_rows = [], {}, []
     everything = frame.withColumn("features", vec)
-    for name in models:
+    for name, setting, fitted in finals:
         task = mdl.TASK[name]
-        train = train_by_task[task]
-        if name in mdl.SPACES:
-            setting, scored = mdl.random_search(name, train, n_classes, parallelism)
-            for s, v in scored:
-                tuning_rows.append((name, mdl.setting_text(s), float(v), s == setting))
-        else:
-            setting = {}
-        fitted = mdl.fit_model(name, setting, train, n_classes)
-        fitted.save(os.path.join(bundle_dir, "models", name))
+        if name in searches:
+            for s_, v in searches[name][1]:
+                tuning_rows.append((name, mdl.setting_text(s_), float(v), s_ == setting))
         chosen[name] = setting
         test = _label_frame(everything.where(F.col("is_test")), labels, task)
         pred = fitted.transform(test)

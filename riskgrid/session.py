@@ -54,5 +54,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path below the shared folder, for tables a job writes."""
-    return os.path.join(shared_dir(spark), "riskgrid", *parts)
+    """A path below the shared folder, for tables a job writes.
+
+    The library version is part of the path, so saved bundles and stream state
+    written by another version are never picked up.
+    """
+    from riskgrid import __version__
+
+    return os.path.join(shared_dir(spark), "riskgrid", __version__, *parts)
