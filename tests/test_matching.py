@@ -8,7 +8,15 @@ from riskgrid.plans import matching as mt
 from riskgrid.plans import reference_sql
 from tests.oracle import assert_same
 
-JOBS = ["nearest_grid_match", "resolve_category", "cyclical_query_hour", "resolve_hour", "query_features", "snap_incidents_to_grid"]
+JOBS = [
+    "nearest_grid_match",
+    "resolve_category",
+    "cyclical_query_hour",
+    "resolve_hour",
+    "query_features",
+    "snap_incidents_to_grid",
+    "request_demand_by_cell",
+]
 
 
 @pytest.mark.parametrize("name", JOBS)
