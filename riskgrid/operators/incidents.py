@@ -34,9 +34,12 @@ def trimmed_lower(raw: Column) -> Column:
     return F.lower(F.regexp_replace(raw, r"^[ \t]+|[ \t]+$", ""))
 
 
-def latest_versions(feed: DataFrame) -> DataFrame:
-    """One record per incident_id: the one with the latest recorded_at."""
-    cols = [c for c in RECORD_COLUMNS if c != "incident_id"]
+def latest_versions(feed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One record per incident_id: the one with the latest recorded_at.
+
+    Output: the record columns plus any ``extra`` feed columns.
+    """
+    cols = [c for c in RECORD_COLUMNS if c != "incident_id"] + list(extra)
     latest = feed.groupBy("incident_id").agg(
         F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("recorded_at")).alias("_v")
     )

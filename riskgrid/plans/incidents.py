@@ -179,3 +179,48 @@ def approx_distinct_incidents_by_station(spark: SparkSession, data_dir: str) ->
         .groupBy("nm_pol")
         .agg(F.approx_count_distinct("incident_id", rsd=0.02).cast("bigint").alias("distinct_incidents"))
     )
+
+
+def reporting_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late incidents are reported, per source channel and month of occurrence.
+
+    Over current valid incidents: the delay is reported_at - occurred_at in
+    hours.  Per (source, month): incidents, mean delay, approximate median and
+    95th percentile delay, the largest delay, and the share reported more than
+    30 days late.  It sizes how far back streaming updates must reach.
+    """
+    records = inc.with_reason(inc.latest_versions(feed(spark, data_dir), extra=("source",)))
+    valid = records.where(F.col("reason").isNull()).where(F.col("reported_at").isNotNull())
+    delay = (F.unix_micros(F.col("reported_at").cast("timestamp")) - F.unix_micros(F.col("occurred_at").cast("timestamp"))) / F.lit(3.6e9)
+    rows = valid.select(
+        "source", F.date_trunc("month", F.col("occurred_at")).cast("date").alias("month"), delay.alias("delay_hours")
+    )
+    return rows.groupBy("source", "month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("incidents"),
+        F.avg("delay_hours").alias("mean_delay_hours"),
+        F.percentile_approx("delay_hours", 0.5, 10000).alias("median_delay_hours"),
+        F.percentile_approx("delay_hours", 0.95, 10000).alias("p95_delay_hours"),
+        F.max("delay_hours").alias("max_delay_hours"),
+        F.avg(F.when(F.col("delay_hours") > 30 * 24, 1.0).otherwise(0.0)).alias("late_30d_share"),
+    )
+
+
+def cell_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current valid incidents per grid cell, category and month, with the change
+    against the same cell and category in the previous month (0 when absent)."""
+    snapped = gridding.snap(current_incidents(spark, data_dir))
+    monthly = snapped.groupBy(
+        "lat_index", "lon_index", "crime_type", F.date_trunc("month", F.col("occurred_at")).cast("date").alias("month")
+    ).agg(F.count(F.lit(1)).cast("bigint").alias("incidents"))
+    w = Window.partitionBy("lat_index", "lon_index", "crime_type").orderBy("month")
+    prev_month = F.lag("month").over(w)
+    prev_count = F.lag("incidents").over(w)
+    previous = F.when(prev_month == F.add_months(F.col("month"), -1), prev_count).otherwise(F.lit(0))
+    return monthly.select(
+        gridding.cell_centre(F.col("lat_index")).alias("lat_grid"),
+        gridding.cell_centre(F.col("lon_index")).alias("lon_grid"),
+        F.col("crime_type").alias("category"),
+        "month",
+        "incidents",
+        (F.col("incidents") - previous).cast("bigint").alias("change"),
+    )

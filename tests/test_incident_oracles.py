@@ -62,3 +62,46 @@ def test_distinct_estimate_within_ten_percent(spark, sf001):
     assert set(est) == set(truth) == set(exact)
     for k, v in truth.items():
         assert abs(est[k] - v) <= 0.1 * v
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_monthly_trend_matches_sql(spark, folder):
+    import os
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(pi.cell_monthly_trend(spark, d), d, reference_sql("cell_monthly_trend"))
+
+
+def test_delay_profile_counts_and_means(spark, odd_dir):
+    from tests.oracle import duck
+
+    got = {
+        (r["source"], r["month"]): r
+        for r in pi.reporting_delay_profile(spark, odd_dir).collect()
+    }
+    cols, rows = duck(
+        odd_dir,
+        """
+        WITH cur AS (
+          SELECT * EXCLUDE (rn) FROM (
+            SELECT *, ROW_NUMBER() OVER (PARTITION BY incident_id ORDER BY recorded_at DESC) AS rn FROM incident_log
+          ) WHERE rn = 1
+        ), v AS (
+          SELECT source, date_trunc('month', occurred_at)::DATE AS month,
+                 (epoch_us(reported_at) - epoch_us(occurred_at)) / 3.6e9 AS d
+          FROM cur
+          WHERE lower(regexp_replace(crime_type, '^[ \t]+|[ \t]+$', '', 'g')) IN
+                ('murder','rape','gangrape','robbery','theft','assualt murders','sexual harassement')
+            AND lat IS NOT NULL AND lon IS NOT NULL AND lat <> 0 AND lon <> 0 AND occurred_at IS NOT NULL
+        )
+        SELECT source, month, COUNT(*), AVG(d), MAX(d), AVG(CASE WHEN d > 720 THEN 1.0 ELSE 0.0 END) FROM v GROUP BY ALL
+        """,
+    )
+    assert len(rows) == len(got)
+    for source, month, n, mean, mx, late in rows:
+        r = got[(source, month)]
+        assert r["incidents"] == n
+        assert r["mean_delay_hours"] == pytest.approx(mean)
+        assert r["max_delay_hours"] == pytest.approx(mx)
+        assert r["late_30d_share"] == pytest.approx(late)
+        assert r["median_delay_hours"] <= r["p95_delay_hours"] <= r["max_delay_hours"] + 1e-9
