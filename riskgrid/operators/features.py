@@ -98,7 +98,7 @@ def seeded_split(df: DataFrame, seed: int = SPLIT_SEED, test_fraction: float = T
     key_cols = [c for c in key_cols if c in df.columns]
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in key_cols])
     order = [h.asc()] + [F.col(c).asc_nulls_first() for c in df.columns]
-    ranked = global_row_number(df, order, "row_id")
+    ranked = global_row_number(df, order, "row_id", salt=True)
     n = df.select(F.count(F.lit(1))).scalar()
     n_test = F.ceil(n.cast("double") * F.lit(test_fraction))
     return ranked.withColumn("is_test", F.col("row_id") <= n_test)

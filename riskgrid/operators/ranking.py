@@ -21,7 +21,7 @@ def _partitions(df: DataFrame) -> int:
 
 
 def global_row_number(
-    df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None
+    df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None, salt: bool = False
 ) -> DataFrame:
     """Add ``name`` = 1..n in the order ``order`` (a list of sort expressions).
 
@@ -30,9 +30,16 @@ def global_row_number(
     one partition the range-sorted, locally numbered rows are checkpointed to
     the shared folder once, so the partition sizes and the numbered rows come
     from the same materialised data.
+
+    With ``salt`` a row id is appended to the sort key, so rows equal in every
+    sort expression (exact copies, possibly a large share of the table) are
+    spread over several range partitions instead of landing in one.
     """
     n_parts = partitions or _partitions(df)
     sort_cols = [c if isinstance(c, Column) else F.col(c) for c in order]
+    if salt:
+        df = df.withColumn("_rn_salt", F.monotonically_increasing_id())
+        sort_cols = sort_cols + [F.col("_rn_salt")]
     ranged = (
         df.repartitionByRange(n_parts, *sort_cols)
         .sortWithinPartitions(*sort_cols)
@@ -40,7 +47,7 @@ def global_row_number(
     )
     local = F.col("_rn_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     if n_parts == 1:
-        return ranged.withColumn(name, local + F.lit(1)).drop("_rn_id")
+        return ranged.withColumn(name, local + F.lit(1)).drop("_rn_id", "_rn_salt")
     shared_dir(df.sparkSession)
     ranged = ranged.withColumn("_rn_part", F.shiftright(F.col("_rn_id"), _LOCAL_BITS)).checkpoint(eager=True)
     sizes = ranged.groupBy("_rn_part").agg(F.count(F.lit(1)).alias("_rn_size"))
@@ -57,7 +64,7 @@ def global_row_number(
     return (
         ranged.join(F.broadcast(offsets), "_rn_part")
         .withColumn(name, F.col("_rn_offset") + local + F.lit(1))
-        .drop("_rn_id", "_rn_part", "_rn_offset")
+        .drop("_rn_id", "_rn_part", "_rn_offset", "_rn_salt")
     )
 
 

@@ -288,7 +288,7 @@ def retier_published_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     rest = [c for c in grid.columns if c not in ("lat_grid", "lon_grid", "nm_pol")]
     order = [F.col("new_score").asc(), *grid_key_order(), *[F.col(c).asc_nulls_first() for c in rest]]
-    ranked = global_row_number(scored, order, "rank")
+    ranked = global_row_number(scored, order, "rank", salt=True)
     return ranked.select(
         F.col("rank").cast("bigint"),
         "lat_grid",

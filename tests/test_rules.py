@@ -148,7 +148,7 @@ def test_closed_form_hour_sums_equal_expanded_hours(spark):
         [(r, c, w) for r, c, w in [(1, "theft", 1), (2, "murder", 23), (3, "rape", 24), (4, "theft", 25), (5, "robbery", 97), (6, "theft", 0)]],
         "report_id long, category string, weighted long",
     ).withColumn("nm_pol", F.lit("X")).withColumn("lat", F.lit(1.0)).withColumn("lon", F.lit(1.0))
-    expanded = weighting.expand_incidents(rows, chunk=10)
+    expanded = weighting.expand_incidents(rows, chunk_blocks=2)
     by_expansion = {
         r["report_id"]: (r["n"], r["s"], r["q"], r["night"])
         for r in expanded.groupBy("report_id")
@@ -169,6 +169,10 @@ def test_closed_form_hour_sums_equal_expanded_hours(spark):
     assert closed[6] == (0, 0, 0, 0)
     hours_seen = [r["hour"] for r in expanded.collect()]
     assert min(hours_seen) >= 0 and max(hours_seen) <= 23
+    seqs = sorted((r["report_id"], r["seq"]) for r in expanded.collect())
+    assert seqs == sorted((r, s) for r, w in [(1, 1), (2, 23), (3, 24), (4, 25), (5, 97)] for s in range(1, w + 1))
+    per_row = expanded.withColumn("h2", hours.synthetic_hour(F.col("report_id"), F.col("category"), F.col("seq")))
+    assert per_row.where(F.col("h2") != F.col("hour")).count() == 0
 
 
 def test_expansion_count_equals_weighted_total(spark, sf0001):
