@@ -1,18 +1,24 @@
 """Incremental incident jobs over the feed read as a stream.
 
-Each micro-batch is merged into the current-incidents snapshot by
-incident_id (a later recorded_at wins; older or repeated deliveries change
-nothing).  For the incidents the batch touches, the contribution of their
-previous current version is subtracted and that of their new current version
-added to two state tables:
-
-* ``daily``  incidents per (cell, day of occurrence), so late and corrected
-  reports revise past days;
-* ``cells``  per (cell, station name) category counts and hour sums, from
-  which the incident-based risk grid is finished after every batch.
-
-All tables of a batch are committed together with the batch id; a replayed
-batch (after a restart) finds its id committed and changes nothing.
+1. A keyed stateful step (``applyInPandasWithState`` on incident_id) keeps
+   each incident's latest record in the stream's state store.  For every
+   incident a micro-batch changes, it emits the previous latest record
+   (``old``) and the new one (``new``); older or repeated deliveries emit
+   nothing.  The state store checkpoints only changed keys, so the cost of a
+   batch follows the batch, not the size of the feed.
+2. ``foreachBatch`` validates both records with the ingestion rules and turns
+   them into signed contributions (-1 for the old, +1 for the new version,
+   when valid) to two small state tables:
+
+   * ``daily``  incidents per (cell, day of occurrence), so late and corrected
+     reports revise past days;
+   * ``cells``  per (cell, station name) category counts and hour sums, from
+     which the incident-based risk grid is finished after every batch.
+
+   Those tables are committed together with the batch id, so a batch replayed
+   after a restart finds its id committed and changes nothing.  The new
+   records go to a change log under the batch id (overwritten on replay); the
+   current-incidents table is the latest logged record of each incident.
 """
 
 from __future__ import annotations
@@ -21,17 +27,34 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from riskgrid import schemas
 from riskgrid.functions.categories import CATEGORIES
 from riskgrid.operators import gridding
 from riskgrid.operators import incidents as inc
 from riskgrid.sources.store import SnapshotTable
+from riskgrid.streaming import latest
 from riskgrid.streaming.source import read_stream
 
 _CELL_SUMS = [gridding._cat_col(c) for c in CATEGORIES] + ["h_n", "h_sum", "h_sumsq", "h_night"]
 
 
+def _as_records(df: DataFrame) -> DataFrame:
+    """Back from the text form to typed feed records."""
+    return df.select(
+        *([F.col("version")] if "version" in df.columns else []),
+        "incident_id",
+        "nm_pol",
+        "crime_type",
+        "lat",
+        "lon",
+        F.col("occurred_at").cast("timestamp_ntz").alias("occurred_at"),
+        F.col("reported_at").cast("timestamp_ntz").alias("reported_at"),
+        F.col("recorded_at").cast("timestamp_ntz").alias("recorded_at"),
+    )
+
+
 def _contributions(valid: DataFrame, sign: int) -> tuple[DataFrame, DataFrame]:
     """Signed per-day and per-cell contributions of current valid incidents."""
     snapped = gridding.snap(valid)
@@ -52,36 +75,25 @@ def _contributions(valid: DataFrame, sign: int) -> tuple[DataFrame, DataFrame]:
     return daily, cells
 
 
-def apply_batch(store: SnapshotTable, batch: DataFrame, batch_id: int) -> None:
-    """Merge one micro-batch of feed records and update the state tables."""
-    spark = batch.sparkSession
+def apply_changes(store: SnapshotTable, changes: DataFrame, batch_id: int) -> None:
+    """Apply one micro-batch of (old, new) record pairs to the log and state tables.
+
+    The pairs are written once to the change log under the batch id and read
+    back, so the stateful step of the stream runs once per batch.
+    """
+    spark = changes.sparkSession
     commit = store.commit()
     if commit is not None and batch_id <= commit.batch:
         return  # already applied before a restart
-    cols = inc.RECORD_COLUMNS
-    incoming = batch.select(*cols)
-    previous = store.read("records")
-    touched = incoming.select("incident_id").distinct()
-    version = 0 if commit is None else commit.version + 1
-    staging = store.path("staging", version)
-    if previous is None:
-        merged = inc.latest_versions(incoming)
-        old_valid = None
-    else:
-        merged = inc.latest_versions(previous.select(*cols).unionByName(incoming))
-        old = previous.join(touched, "incident_id", "left_semi")
-        old_valid = inc.current_valid(inc.with_reason(old))
-    merged.write.mode("overwrite").parquet(staging)
-    merged = spark.read.parquet(staging)
-    with_reason = inc.with_reason(merged)
-    new_valid = inc.current_valid(with_reason.join(touched, "incident_id", "left_semi"))
-
-    plus_daily, plus_cells = _contributions(new_valid, 1)
-    daily_delta, cells_delta = plus_daily, plus_cells
-    if old_valid is not None:
-        minus_daily, minus_cells = _contributions(old_valid, -1)
-        daily_delta = daily_delta.unionByName(minus_daily)
-        cells_delta = cells_delta.unionByName(minus_cells)
+    log_path = os.path.join(store.root, "log", f"batch={batch_id:010d}")
+    _as_records(changes).write.mode("overwrite").parquet(log_path)
+    logged = spark.read.parquet(log_path)
+    new = logged.where(F.col("version") == "new").drop("version")
+    old = logged.where(F.col("version") == "old").drop("version")
+    plus_daily, plus_cells = _contributions(inc.current_valid(inc.with_reason(new)), 1)
+    minus_daily, minus_cells = _contributions(inc.current_valid(inc.with_reason(old)), -1)
+    daily_delta = plus_daily.unionByName(minus_daily)
+    cells_delta = plus_cells.unionByName(minus_cells)
     prev_daily, prev_cells = store.read("daily"), store.read("cells")
     if prev_daily is not None:
         daily_delta = daily_delta.unionByName(prev_daily)
@@ -96,16 +108,7 @@ def apply_batch(store: SnapshotTable, batch: DataFrame, batch_id: int) -> None:
         .agg(*[F.sum(c).cast("bigint").alias(c) for c in _CELL_SUMS])
         .where(F.col("h_n") != 0)
     )
-    store.write(
-        {
-            "records": merged,
-            "current": inc.current_valid(with_reason),
-            "quarantine": inc.quarantined(with_reason),
-            "daily": daily,
-            "cells": cells,
-        },
-        batch_id,
-    )
+    store.write({"daily": daily, "cells": cells}, batch_id)
     # The grid depends on the largest total, so it is re-finished from the
     # (small) cell state after every batch.
     grid = grid_from_cells(store.read("cells"))
@@ -118,17 +121,39 @@ def grid_from_cells(cells: DataFrame) -> DataFrame:
     return gridding.finish_grid(agg, with_hours=True)
 
 
+def changes_stream(stream: DataFrame) -> DataFrame:
+    """(old, new) latest-record pairs of the incidents each micro-batch changes."""
+    text = stream.select(
+        "incident_id",
+        "nm_pol",
+        "crime_type",
+        "lat",
+        "lon",
+        F.col("occurred_at").cast("string").alias("occurred_at"),
+        F.col("reported_at").cast("string").alias("reported_at"),
+        F.col("recorded_at").cast("string").alias("recorded_at"),
+        F.date_format("recorded_at", "yyyyMMddHHmmssSSSSSS").alias("order_key"),
+    )
+    # Timestamps travel as their wall-clock text (exact, independent of the
+    # session time zone) with a fixed-width sort key of recorded_at.
+    return text.groupBy("incident_id").applyInPandasWithState(
+        latest.latest_per_incident, latest.OUTPUT_SCHEMA, latest.STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    )
+
+
 def run(spark: SparkSession, feed_path: str, root: str, max_files_per_trigger: int | None = None,
         available_now: bool = True) -> SnapshotTable:
     """Consume the incident feed at ``feed_path`` into the state under ``root``.
 
     With ``available_now`` the stream processes what has arrived and stops;
-    otherwise it keeps running and the caller manages the returned query.
+    otherwise it keeps running in the background.
     """
     store = SnapshotTable(spark, os.path.join(root, "state"))
     stream = read_stream(spark, feed_path, schemas.INCIDENT_LOG, max_files_per_trigger)
     writer = (
-        stream.writeStream.foreachBatch(lambda df, bid: apply_batch(store, df, bid))
+        changes_stream(stream)
+        .writeStream.foreachBatch(lambda df, bid: apply_changes(store, df, bid))
+        .outputMode("update")
         .option("checkpointLocation", os.path.join(root, "checkpoint"))
     )
     if available_now:
@@ -138,8 +163,20 @@ def run(spark: SparkSession, feed_path: str, root: str, max_files_per_trigger: i
     return store
 
 
+def _latest_logged(store: SnapshotTable) -> DataFrame:
+    log = store.spark.read.parquet(os.path.join(store.root, "log")).where(F.col("version") == "new")
+    cols = [c for c in inc.RECORD_COLUMNS if c != "incident_id"]
+    latest = log.groupBy("incident_id").agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_r"))
+    return inc.with_reason(latest.select("incident_id", *[F.col(f"_r.{c}").alias(c) for c in cols]))
+
+
 def current_table(store: SnapshotTable) -> DataFrame:
-    return store.read("current").select(*inc.CURRENT_COLUMNS)
+    """Current valid incidents: the latest logged record of each incident, when valid."""
+    return inc.current_valid(_latest_logged(store)).select(*inc.CURRENT_COLUMNS)
+
+
+def quarantine_table(store: SnapshotTable) -> DataFrame:
+    return inc.quarantined(_latest_logged(store))
 
 
 def daily_table(store: SnapshotTable) -> DataFrame:

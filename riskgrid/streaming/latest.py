@@ -1,0 +1,60 @@
+"""The per-incident step of the incident stream, run on Python workers.
+
+It needs only pandas, and is shipped to workers by value, so executors do not
+need this package installed.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Record fields kept per incident, as text; the last is the recorded_at sort key.
+FIELDS = ["nm_pol", "crime_type", "lat", "lon", "occurred_at", "reported_at", "recorded_at", "order_key"]
+STATE_SCHEMA = (
+    "nm_pol string, crime_type string, lat double, lon double, occurred_at string, "
+    "reported_at string, recorded_at string, order_key string"
+)
+OUTPUT_SCHEMA = (
+    "incident_id long, version string, nm_pol string, crime_type string, lat double, lon double, "
+    "occurred_at string, reported_at string, recorded_at string, order_key string"
+)
+
+
+def latest_per_incident(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Emit the (old, new) latest records of one incident when a batch changes it.
+
+    A record replaces the stored one only with a strictly later recorded_at, so
+    older and repeated deliveries emit nothing.
+    """
+    old = tuple(state.get) if state.exists else None
+    best = old
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        keys = pdf["order_key"].to_numpy()
+        i = int(keys.argmax()) if len(keys) > 1 else 0
+        if best is not None and not keys[i] > best[-1]:
+            continue
+        best = tuple(_value(pdf[f].to_numpy()[i]) for f in FIELDS)
+    if best is None or best == old:
+        return
+    state.update(best)
+    columns = {"incident_id": [key[0]], "version": ["new"]}
+    for f, v in zip(FIELDS, best):
+        columns[f] = [v]
+    if old is not None:
+        columns["incident_id"].insert(0, key[0])
+        columns["version"].insert(0, "old")
+        for f, v in zip(FIELDS, old):
+            columns[f].insert(0, v)
+    yield pd.DataFrame(columns)
+
+
+def _value(v):
+    return None if v is None or (isinstance(v, float) and v != v) else v

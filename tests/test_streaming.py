@@ -75,6 +75,23 @@ def test_replayed_batch_changes_nothing(spark, odd_dir, feed_parts):
     root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     store = sinc.run(spark, feed_parts[0], root)
     before = store.commit()
-    batch = spark.read.parquet(feed_parts[1])
-    sinc.apply_batch(store, batch, before.batch)  # same id as the last committed batch
+    daily_before = _rows(sinc.daily_table(store))
+    feed = spark.read.parquet(feed_parts[1])
+    changes = feed.select(
+        "incident_id",
+        F.lit("new").alias("version"),
+        "nm_pol",
+        "crime_type",
+        "lat",
+        "lon",
+        F.col("occurred_at").cast("string").alias("occurred_at"),
+        F.col("reported_at").cast("string").alias("reported_at"),
+        F.col("recorded_at").cast("string").alias("recorded_at"),
+        F.date_format("recorded_at", "yyyyMMddHHmmssSSSSSS").alias("order_key"),
+    )
+    sinc.apply_changes(store, changes, before.batch)  # same id as the last committed batch
     assert store.commit() == before
+    assert _rows(sinc.daily_table(store)) == daily_before
+    # Running again with nothing new keeps the same state.
+    again = sinc.run(spark, feed_parts[0], root)
+    assert again.commit() == before
