@@ -26,6 +26,9 @@ def run(spark: SparkSession, requests_path: str, grid: DataFrame, bundle, root:
     answers_dir = os.path.join(root, "answers")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # Answers and quarantine both read the batch; keep it so the stream's
+        # de-duplication runs once per batch.
+        batch = batch.persist()
         valid = rq.valid_requests(batch)
         out = answer_requests(valid, grid, bundle)
         part = f"batch={batch_id:010d}"
@@ -34,6 +37,7 @@ def run(spark: SparkSession, requests_path: str, grid: DataFrame, bundle, root:
         as_json_record(saved).write.mode("overwrite").json(os.path.join(root, "responses", part))
         bad = rq.invalid_requests(batch)
         bad.write.mode("overwrite").parquet(os.path.join(root, "quarantine", part))
+        batch.unpersist()
 
     stream = read_stream(spark, requests_path, schemas.RISK_REQUESTS, max_files_per_trigger)
     (

@@ -95,3 +95,33 @@ def test_replayed_batch_changes_nothing(spark, odd_dir, feed_parts):
     # Running again with nothing new keeps the same state.
     again = sinc.run(spark, feed_parts[0], root)
     assert again.commit() == before
+
+
+def test_request_stream_answers_each_request_once(spark, sf001):
+    from riskgrid.plans import scoring
+    from riskgrid.plans.dashboard import published
+    from riskgrid.sources.tables import read_table
+    from riskgrid.streaming import requests as sreq
+
+    raw = read_table(spark, sf001, "risk_requests")
+    # Copies of a retried request are spread over different files (row position, not content).
+    landing = tempfile.mkdtemp(prefix="requests-", dir="/tmp")
+    numbered = raw.withColumn("_n", F.monotonically_increasing_id() % 3)
+    for p in range(3):
+        numbered.where(F.col("_n") == p).drop("_n").coalesce(1).write.parquet(os.path.join(landing, f"part_{p}"))
+        for f in _files_of(os.path.join(landing, f"part_{p}")):
+            os.link(f, os.path.join(landing, f"p{p}_{os.path.basename(f)}"))
+    files_only = tempfile.mkdtemp(prefix="requests-files-", dir="/tmp")
+    for f in sorted(os.listdir(landing)):
+        if f.endswith(".parquet"):
+            os.link(os.path.join(landing, f), os.path.join(files_only, f))
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    bundle = scoring.served_bundle(spark, sf001)
+    grid = published(spark, sf001)
+    answers = sreq.run(spark, files_only, grid, bundle, root, max_files_per_trigger=1)
+    sreq.run(spark, files_only, grid, bundle, root, max_files_per_trigger=1)  # restart: nothing new
+    got = spark.read.parquet(answers).drop("batch")
+    ids = [r[0] for r in got.select("request_id").collect()]
+    assert len(ids) == len(set(ids))
+    want = scoring.answer_requests(scoring.rq.valid_requests(raw), grid, bundle)
+    assert _rows(got.select(*want.columns)) == _rows(want)
