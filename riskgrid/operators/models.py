@@ -111,7 +111,7 @@ class OneVsRestBoosted:
 
     def save(self, path: str) -> None:
         for k, m in enumerate(self.models):
-            m.write().overwrite().save(os.path.join(path, f"class_{k}"))
+            m.write().save(os.path.join(path, f"class_{k}"))
 
     @staticmethod
     def load(path: str, n_classes: int) -> "OneVsRestBoosted":
@@ -146,7 +146,7 @@ class FittedModel:
         if isinstance(self.model, OneVsRestBoosted):
             self.model.save(path)
         else:
-            self.model.write().overwrite().save(path)
+            self.model.write().save(path)
 
     @staticmethod
     def load(name: str, path: str, n_classes: int) -> "FittedModel":

@@ -44,18 +44,14 @@ def merge_into_store(store: SnapshotTable, new_records: DataFrame, batch: int =
     combined = incoming if previous is None else previous.select(*cols).unionByName(incoming)
     latest = inc.with_reason(inc.latest_versions(combined))
     spark = new_records.sparkSession
-    # Cut the lineage: the snapshot is written once, then the views derive from it.
-    staged = store.path("staging", (store.commit().version + 1) if store.commit() else 0)
-    latest.write.mode("overwrite").parquet(staged)
-    latest = spark.read.parquet(staged)
-    store.write(
-        {
-            "records": latest.select(*cols),
-            "current": inc.current_valid(latest),
-            "quarantine": inc.quarantined(latest),
-        },
-        batch,
-    )
+    # Cut the lineage: the records are written once, then the views derive from them.
+    records_path = store.new_path("records")
+    latest.write.mode("errorifexists").parquet(records_path)
+    latest = spark.read.parquet(records_path)
+    current_path, quarantine_path = store.new_path("current"), store.new_path("quarantine")
+    inc.current_valid(latest).write.mode("errorifexists").parquet(current_path)
+    inc.quarantined(latest).write.mode("errorifexists").parquet(quarantine_path)
+    store.commit_paths({"records": records_path, "current": current_path, "quarantine": quarantine_path}, batch)
 
 
 def incident_store(spark: SparkSession, data_dir: str) -> SnapshotTable:
@@ -146,9 +142,9 @@ def cell_hour_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_risk_grid_from_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk grid from real incidents and hours, saved and returned."""
     grid = gridding.build_incident_grid(current_incidents(spark, data_dir))
-    out = work_path(spark, "incident_grid", hashlib.sha1(data_dir.encode()).hexdigest()[:12])
-    grid.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    table = SnapshotTable(spark, work_path(spark, "incident_grid", hashlib.sha1(data_dir.encode()).hexdigest()[:12]))
+    table.write({"grid": grid})
+    return table.read("grid")
 
 
 def approx_hot_cells(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -19,6 +19,7 @@ from riskgrid.plans import training as tr
 from riskgrid.plans.dashboard import published
 from riskgrid.plans.matching import patrol_points, point_features
 from riskgrid.session import work_path
+from riskgrid.sources.store import fresh_folder
 from riskgrid.sources.tables import read_table
 
 
@@ -66,8 +67,8 @@ def score_patrol_points(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("predicted_label").alias("risk_type"),
         "confidence",
     )
-    out = work_path(spark, "scored_points")
-    s.write.mode("overwrite").parquet(out)
+    out = fresh_folder(work_path(spark, "scored_points"))
+    s.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -115,17 +116,17 @@ def as_json_record(answers: DataFrame) -> DataFrame:
 def score_risk_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every distinct valid request once; invalid ones are quarantined.
 
-    Side outputs in the work area: ``requests/answers`` (flat),
-    ``requests/responses`` (nested JSON) and ``requests/quarantine``.
+    Side outputs in a fresh folder of the work area: ``answers`` (flat),
+    ``responses`` (nested JSON) and ``quarantine``.
     """
     raw = read_table(spark, data_dir, "risk_requests")
     bundle = served_bundle(spark, data_dir)
     answers = answer_requests(rq.valid_requests(raw), published(spark, data_dir), bundle)
-    base = work_path(spark, "requests")
-    answers.write.mode("overwrite").parquet(os.path.join(base, "answers"))
+    base = fresh_folder(work_path(spark, "requests"))
+    answers.write.mode("errorifexists").parquet(os.path.join(base, "answers"))
     saved = spark.read.parquet(os.path.join(base, "answers"))
-    as_json_record(saved).write.mode("overwrite").json(os.path.join(base, "responses"))
-    rq.invalid_requests(raw).write.mode("overwrite").parquet(os.path.join(base, "quarantine"))
+    as_json_record(saved).write.mode("errorifexists").json(os.path.join(base, "responses"))
+    rq.invalid_requests(raw).write.mode("errorifexists").parquet(os.path.join(base, "quarantine"))
     return saved
 
 

@@ -15,6 +15,7 @@ from riskgrid.functions.categories import CATEGORIES, COUNT_COLUMNS, MIN_TOP_DIV
 from riskgrid.operators import gridding, weighting
 from riskgrid.operators.ranking import global_row_number
 from riskgrid.session import work_path
+from riskgrid.sources.store import SnapshotTable
 from riskgrid.sources.tables import read_table, read_station_reports as _read_station_file, table_path
 
 log = logging.getLogger("riskgrid")
@@ -191,13 +192,17 @@ def top_risk_places(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
 
 
 def save_grid(grid: DataFrame, out_dir: str) -> DataFrame:
-    """Write the grid as Parquet (replacing the previous one) and as a headered
-    CSV export, and return the saved table."""
+    """Save the grid as a new version of the grid table under ``out_dir`` (it
+    replaces the previous version as the current one), with a headered CSV
+    export, and return the saved table."""
     spark = grid.sparkSession
-    parquet_dir = f"{out_dir}/grid.parquet"
-    grid.write.mode("overwrite").parquet(parquet_dir)
+    table = SnapshotTable(spark, out_dir)
+    parquet_dir = table.new_path("grid")
+    grid.write.mode("errorifexists").parquet(parquet_dir)
     saved = spark.read.parquet(parquet_dir)
-    saved.write.mode("overwrite").option("header", True).csv(f"{out_dir}/grid_csv")
+    csv_dir = table.new_path("grid_csv")
+    saved.write.mode("errorifexists").option("header", True).csv(csv_dir)
+    table.commit_paths({"grid": parquet_dir, "grid_csv": csv_dir})
     return saved
 
 

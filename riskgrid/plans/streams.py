@@ -44,8 +44,8 @@ def stream_incident_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring requests answered from the request stream, each request_id once."""
     bundle = served_bundle(spark, data_dir)
-    answers = sreq.run(
+    root = sreq.run(
         spark, table_path(data_dir, "risk_requests"), published(spark, data_dir), bundle,
         _root(spark, "score_requests", data_dir),
     )
-    return spark.read.parquet(answers).drop("batch")
+    return sreq.answers(spark, root)

@@ -31,7 +31,7 @@ from riskgrid.operators import models as mdl
 from riskgrid.operators.dictionary import code_table
 from riskgrid.plans.dashboard import published
 from riskgrid.session import work_path
-from riskgrid.sources.store import read_text, write_text_atomic
+from riskgrid.sources.store import SnapshotTable, create_text, fresh_folder, read_text
 
 log = logging.getLogger("riskgrid")
 
@@ -72,7 +72,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def _write_read(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
     if partitions:
         df = df.repartition(partitions)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -90,8 +90,15 @@ def train_bundle(
     encoding: str = "linear",
     models: tuple[str, ...] = tuple(mdl.MODEL_NAMES),
     parallelism: int = 6,
-) -> None:
-    """Train and save a model bundle from a grid (12 grid columns)."""
+) -> str:
+    """Train a model bundle from a grid (12 grid columns) and commit it under
+    ``bundle_dir``; returns the folder holding the bundle.
+
+    Each training run writes into a fresh folder and commits it at the end, so
+    an interrupted run leaves the previous bundle in place.
+    """
+    commit_dir = bundle_dir
+    bundle_dir = fresh_folder(commit_dir, "attempt")
     frame = feat.seeded_split(feat.raw_features(grid, encoding))
     n_rows = frame.count()
     parts = max(1, n_rows // ROWS_PER_TRAINING_PARTITION)
@@ -167,10 +174,10 @@ def train_bundle(
         t.unpersist()
     spark.createDataFrame(
         tuning_rows, "model string, setting string, mean_score double, chosen boolean"
-    ).coalesce(1).write.mode("overwrite").parquet(os.path.join(bundle_dir, "tuning"))
+    ).coalesce(1).write.mode("errorifexists").parquet(os.path.join(bundle_dir, "tuning"))
     spark.createDataFrame(
         metric_rows, "model string, task string, rmse double, r2 double, accuracy double, test_rows bigint"
-    ).coalesce(1).write.mode("overwrite").parquet(os.path.join(bundle_dir, "metrics"))
+    ).coalesce(1).write.mode("errorifexists").parquet(os.path.join(bundle_dir, "metrics"))
     manifest = {
         "encoding": encoding,
         "features": feat.ENCODINGS[encoding] + [feat.CODE_FEATURE],
@@ -182,7 +189,9 @@ def train_bundle(
         "scales": scales,
         "rows": n_rows,
     }
-    write_text_atomic(spark, os.path.join(bundle_dir, "manifest.json"), json.dumps(manifest))
+    create_text(spark, os.path.join(bundle_dir, "manifest.json"), json.dumps(manifest))
+    SnapshotTable(spark, commit_dir).commit_paths({"bundle": bundle_dir})
+    return bundle_dir
 
 
 def load_bundle(spark: SparkSession, bundle_dir: str, models: tuple[str, ...] | None = None) -> Bundle:
@@ -228,11 +237,12 @@ def ensure_bundle(
     encoding: str = "linear",
     models: tuple[str, ...] = tuple(mdl.MODEL_NAMES),
 ) -> str:
-    """The bundle for a grid source, trained once and then reused."""
+    """The folder of the committed bundle for a grid source, trained once and then reused."""
     path = bundle_dir_for(spark, data_dir, source, encoding, models)
-    if read_text(spark, os.path.join(path, "manifest.json")) is None:
-        train_bundle(spark, grid_source(spark, data_dir, source), path, encoding, models)
-    return path
+    commit = SnapshotTable(spark, path).commit()
+    if commit is not None and "bundle" in commit.paths:
+        return commit.paths["bundle"]
+    return train_bundle(spark, grid_source(spark, data_dir, source), path, encoding, models)
 
 
 def _frame(spark: SparkSession, bundle: Bundle) -> DataFrame:

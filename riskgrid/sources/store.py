@@ -1,16 +1,20 @@
-"""A snapshot table for upserts, kept in the shared folder.
-
-The image has no table format with MERGE, so the current-incidents table is
-kept as numbered Parquet snapshots plus a small commit file naming the last
-complete one.  A merge writes a new snapshot and then replaces the commit
-file; a job stopped half-way leaves the previous snapshot current, so a
-restart neither loses nor duplicates rows.  The commit file also records the
-last applied stream batch, which makes replayed batches no-ops.
+"""Versioned tables in the shared folder, written without deleting anything.
+
+The image has no table format with MERGE, so tables that a job replaces or
+upserts (the saved grid, the current incidents, stream state) are kept as
+numbered versions.  A version is written to a fresh folder and then committed
+by creating a new, never rewritten, commit file; the table is the version of
+the highest commit.  A job stopped half-way leaves its folder uncommitted, so
+the previous version stays current and a restart neither loses nor duplicates
+rows.  Commits also record the last applied stream batch, which makes replayed
+batches no-ops.  Nothing is ever deleted or overwritten.
 """
 
 from __future__ import annotations
 
 import json
+import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,15 +26,27 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder (empty when it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return None
     stream = fs.open(p)
     try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
+        jio = spark.sparkContext._jvm.java.io
+        reader = jio.BufferedReader(jio.InputStreamReader(stream, "UTF-8"))
         lines = []
         line = reader.readLine()
         while line is not None:
@@ -41,61 +57,96 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
-    """Write ``text`` to a temporary file, then rename it over ``path``."""
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a new file at ``path`` (an existing file is an error, never replaced).
+
+    The text is written to a unique temporary name and then renamed, so
+    readers never see a half-written file.
+    """
     fs, p = _fs(spark, path)
-    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + ".tmp")
-    out = fs.create(tmp, True)
+    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    if not fs.rename(tmp, p):
+        raise FileExistsError(f"could not create {path}")
+
 
+def complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` finished (its success marker exists)."""
+    return exists(spark, os.path.join(path, "_SUCCESS"))
 
-@dataclass
+
+def complete_attempt(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> str | None:
+    """The first attempt folder below ``folder`` that holds ``marker``, if any."""
+    for name in list_names(spark, folder):
+        path = os.path.join(folder, name)
+        if exists(spark, os.path.join(path, marker)):
+            return path
+    return None
+
+
+def fresh_folder(base: str, prefix: str = "run") -> str:
+    """A new, unused folder name below ``base``."""
+    return os.path.join(base, f"{prefix}-{uuid.uuid4().hex}")
+
+
+@dataclass(frozen=True)
 class Commit:
     version: int
     batch: int
+    paths: dict
 
 
 class SnapshotTable:
-    """Numbered snapshots of a table under ``root`` with a commit file."""
+    """Numbered versions of one or more tables under ``root``, with commit files."""
 
-    def __init__(self, spark: SparkSession, root: str, tables: tuple[str, ...] = ("data",)):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.tables = tables
 
     @property
-    def _commit_path(self) -> str:
-        return f"{self.root}/_commit.json"
+    def _commits(self) -> str:
+        return f"{self.root}/_commits"
 
     def commit(self) -> Commit | None:
-        text = read_text(self.spark, self._commit_path)
-        if not text:
+        names = [n for n in list_names(self.spark, self._commits) if n.endswith(".json")]
+        if not names:
             return None
-        d = json.loads(text)
-        return Commit(int(d["version"]), int(d["batch"]))
+        d = json.loads(read_text(self.spark, f"{self._commits}/{names[-1]}"))
+        return Commit(int(d["version"]), int(d["batch"]), dict(d["paths"]))
 
-    def path(self, table: str, version: int) -> str:
-        return f"{self.root}/{table}/v={version:010d}"
-
-    def read(self, table: str = "data") -> DataFrame | None:
+    def read(self, table: str) -> DataFrame | None:
         c = self.commit()
-        if c is None:
+        if c is None or table not in c.paths:
             return None
-        return self.spark.read.parquet(self.path(table, c.version))
+        return self.spark.read.parquet(c.paths[table])
+
+    def new_path(self, table: str) -> str:
+        """A fresh folder for the next version of ``table``."""
+        return fresh_folder(f"{self.root}/{table}", "v")
 
     def write(self, frames: dict[str, DataFrame], batch: int = -1) -> int:
-        """Write a new snapshot of every table and commit it; return its version."""
+        """Write a new version of every table in ``frames`` and commit it with the
+        current versions of the other tables; return the version number."""
+        paths = {}
+        for name, df in frames.items():
+            path = self.new_path(name)
+            df.write.mode("errorifexists").parquet(path)
+            paths[name] = path
+        return self.commit_paths(paths, batch)
+
+    def commit_paths(self, paths: dict[str, str], batch: int = -1) -> int:
+        """Commit already written table folders as the next version."""
         c = self.commit()
         version = 0 if c is None else c.version + 1
-        for name, df in frames.items():
-            df.write.mode("overwrite").parquet(self.path(name, version))
-        write_text_atomic(
-            self.spark, self._commit_path, json.dumps({"version": version, "batch": batch})
+        merged = dict(c.paths) if c is not None else {}
+        merged.update(paths)
+        create_text(
+            self.spark,
+            f"{self._commits}/{version:010d}.json",
+            json.dumps({"version": version, "batch": batch, "paths": merged}),
         )
         return version

@@ -33,7 +33,7 @@ from riskgrid import schemas
 from riskgrid.functions.categories import CATEGORIES
 from riskgrid.operators import gridding
 from riskgrid.operators import incidents as inc
-from riskgrid.sources.store import SnapshotTable
+from riskgrid.sources.store import SnapshotTable, complete_attempt, fresh_folder, list_names
 from riskgrid.streaming import latest
 from riskgrid.streaming.source import read_stream
 
@@ -79,15 +79,21 @@ def apply_changes(store: SnapshotTable, changes: DataFrame, batch_id: int) -> No
     """Apply one micro-batch of (old, new) record pairs to the log and state tables.
 
     The pairs are written once to the change log under the batch id and read
-    back, so the stateful step of the stream runs once per batch.
+    back, so the stateful step of the stream runs once per batch.  A batch
+    replayed after a stop reuses its complete log attempt, if one exists.
     """
     spark = changes.sparkSession
     commit = store.commit()
     if commit is not None and batch_id <= commit.batch:
         return  # already applied before a restart
-    log_path = os.path.join(store.root, "log", f"batch={batch_id:010d}")
-    _as_records(changes).write.mode("overwrite").parquet(log_path)
-    logged = spark.read.parquet(log_path)
+    batch_dir = os.path.join(store.root, "log", f"b{batch_id:010d}")
+    log_path = complete_attempt(spark, batch_dir)
+    if log_path is None:
+        log_path = fresh_folder(batch_dir, "a")
+        _as_records(changes).withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode(
+            "errorifexists"
+        ).parquet(log_path)
+    logged = spark.read.parquet(log_path).drop("batch")
     new = logged.where(F.col("version") == "new").drop("version")
     old = logged.where(F.col("version") == "old").drop("version")
     plus_daily, plus_cells = _contributions(inc.current_valid(inc.with_reason(new)), 1)
@@ -108,11 +114,13 @@ def apply_changes(store: SnapshotTable, changes: DataFrame, batch_id: int) -> No
         .agg(*[F.sum(c).cast("bigint").alias(c) for c in _CELL_SUMS])
         .where(F.col("h_n") != 0)
     )
-    store.write({"daily": daily, "cells": cells}, batch_id)
+    daily_path, cells_path, grid_path = store.new_path("daily"), store.new_path("cells"), store.new_path("grid")
+    daily.write.mode("errorifexists").parquet(daily_path)
+    cells.write.mode("errorifexists").parquet(cells_path)
     # The grid depends on the largest total, so it is re-finished from the
     # (small) cell state after every batch.
-    grid = grid_from_cells(store.read("cells"))
-    grid.write.mode("overwrite").parquet(os.path.join(store.root, "grid"))
+    grid_from_cells(spark.read.parquet(cells_path)).write.mode("errorifexists").parquet(grid_path)
+    store.commit_paths({"daily": daily_path, "cells": cells_path, "grid": grid_path}, batch_id)
 
 
 def grid_from_cells(cells: DataFrame) -> DataFrame:
@@ -164,7 +172,9 @@ def run(spark: SparkSession, feed_path: str, root: str, max_files_per_trigger: i
 
 
 def _latest_logged(store: SnapshotTable) -> DataFrame:
-    log = store.spark.read.parquet(os.path.join(store.root, "log")).where(F.col("version") == "new")
+    log_root = os.path.join(store.root, "log")
+    paths = [complete_attempt(store.spark, os.path.join(log_root, b)) for b in list_names(store.spark, log_root)]
+    log = store.spark.read.parquet(*[p for p in paths if p]).where(F.col("version") == "new")
     cols = [c for c in inc.RECORD_COLUMNS if c != "incident_id"]
     latest = log.groupBy("incident_id").agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_r"))
     return inc.with_reason(latest.select("incident_id", *[F.col(f"_r.{c}").alias(c) for c in cols]))
@@ -190,4 +200,4 @@ def daily_table(store: SnapshotTable) -> DataFrame:
 
 
 def grid_table(store: SnapshotTable) -> DataFrame:
-    return store.spark.read.parquet(os.path.join(store.root, "grid"))
+    return store.read("grid")

@@ -118,9 +118,9 @@ def test_request_stream_answers_each_request_once(spark, sf001):
     root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     bundle = scoring.served_bundle(spark, sf001)
     grid = published(spark, sf001)
-    answers = sreq.run(spark, files_only, grid, bundle, root, max_files_per_trigger=1)
+    sreq.run(spark, files_only, grid, bundle, root, max_files_per_trigger=1)
     sreq.run(spark, files_only, grid, bundle, root, max_files_per_trigger=1)  # restart: nothing new
-    got = spark.read.parquet(answers).drop("batch")
+    got = sreq.answers(spark, root)
     ids = [r[0] for r in got.select("request_id").collect()]
     assert len(ids) == len(set(ids))
     want = scoring.answer_requests(scoring.rq.valid_requests(raw), grid, bundle)
