@@ -74,7 +74,7 @@ def station_category_weights(stations: DataFrame, overrides: dict[str, float] |
     return out
 
 
-def _hour_sum_columns(df: DataFrame, category_of_row: Column | None = None) -> DataFrame:
+def _hour_sum_columns(df: DataFrame) -> DataFrame:
     """Add h_n, h_sum, h_sumsq, h_night: synthetic hour sums over all categories of a station row."""
     parts = [
         synthetic_hour_sums(F.col("report_id"), F.lit(cat), F.col(_cat_col(cat))) for cat in CATEGORIES

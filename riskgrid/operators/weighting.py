@@ -135,7 +135,3 @@ def expand_incidents(weighted: DataFrame, chunk_blocks: int = 170) -> DataFrame:
         .withColumn("seq", F.col("_block") * 24 + F.col("_pos") + 1)
         .select("report_id", "category", "seq", "nm_pol", "lat", "lon", F.col("hour").cast("int"))
     )
-
-
-def all_categories() -> list[str]:
-    return list(CATEGORIES)

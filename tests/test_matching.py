@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from riskgrid.functions.geo import manhattan
 from riskgrid.operators import nearest
 from riskgrid.plans import matching as mt
 from riskgrid.plans import reference_sql
@@ -41,7 +42,7 @@ def test_bucketed_nearest_equals_brute_force_with_ties(spark):
     )
     order = [F.col("nm_pol"), F.col("total_crimes")]
     got = nearest.nearest_rows(pts, grid, "id", order, ["nm_pol", "total_crimes"]).collect()
-    want = nearest.brute_force_nearest(pts, grid, "id", order, ["nm_pol", "total_crimes"]).collect()
+    want = brute_force_nearest(pts, grid, "id", order, ["nm_pol", "total_crimes"]).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
     by_id = {r["id"]: r for r in got}
     assert by_id[2]["nm_pol"] is None
@@ -59,3 +60,20 @@ def test_no_grid_row_is_strictly_nearer(spark, odd_dir):
         .where(F.abs(F.col("p.lat") - F.col("g.lat_grid")) + F.abs(F.col("p.lon") - F.col("g.lon_grid")) < F.col("m.distance"))
     )
     assert closer.count() == 0
+
+
+def brute_force_nearest(points, grid, id_col, tie_order, payload):
+    """The nearest row by comparing every point with every grid row (small test tables only)."""
+    p = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
+        id_col, F.col("lat").alias("_plat"), F.col("lon").alias("_plon")
+    )
+    pairs = p.crossJoin(grid).withColumn(
+        "_d", manhattan(F.col("_plat"), F.col("_plon"), F.col("lat_grid"), F.col("lon_grid"))
+    )
+    best = pairs.groupBy(id_col).agg(
+        F.min_by(
+            F.struct(F.col("_d").alias("distance"), "lat_grid", "lon_grid", *[F.col(c) for c in payload]),
+            F.struct(F.col("_d"), F.col("lat_grid"), F.col("lon_grid"), *tie_order),
+        ).alias("_b")
+    )
+    return best.select(id_col, "_b.distance", "_b.lat_grid", "_b.lon_grid", *[F.col(f"_b.{c}") for c in payload])
