@@ -187,7 +187,8 @@ def reporting_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = inc.with_reason(inc.latest_versions(feed(spark, data_dir), extra=("source",)))
     valid = records.where(F.col("reason").isNull()).where(F.col("reported_at").isNotNull())
-    delay = (F.unix_micros(F.col("reported_at").cast("timestamp")) - F.unix_micros(F.col("occurred_at").cast("timestamp"))) / F.lit(3.6e9)
+    # Wall-clock difference of the two local times, whatever the session time zone.
+    delay = F.timestamp_diff("MICROSECOND", F.col("occurred_at"), F.col("reported_at")) / F.lit(3.6e9)
     rows = valid.select(
         "source", F.date_trunc("month", F.col("occurred_at")).cast("date").alias("month"), delay.alias("delay_hours")
     )
