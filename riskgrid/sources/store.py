@@ -138,15 +138,24 @@ class SnapshotTable:
             paths[name] = path
         return self.commit_paths(paths, batch)
 
-    def commit_paths(self, paths: dict[str, str], batch: int = -1) -> int:
-        """Commit already written table folders as the next version."""
-        c = self.commit()
-        version = 0 if c is None else c.version + 1
-        merged = dict(c.paths) if c is not None else {}
-        merged.update(paths)
-        create_text(
-            self.spark,
-            f"{self._commits}/{version:010d}.json",
-            json.dumps({"version": version, "batch": batch, "paths": merged}),
-        )
-        return version
+    def commit_paths(self, paths: dict[str, str], batch: int = -1, attempts: int = 5) -> int:
+        """Commit already written table folders as the next version.
+
+        When another writer takes the same version number first, the commit is
+        retried on top of theirs.
+        """
+        for _ in range(attempts):
+            c = self.commit()
+            version = 0 if c is None else c.version + 1
+            merged = dict(c.paths) if c is not None else {}
+            merged.update(paths)
+            try:
+                create_text(
+                    self.spark,
+                    f"{self._commits}/{version:010d}.json",
+                    json.dumps({"version": version, "batch": batch, "paths": merged}),
+                )
+                return version
+            except FileExistsError:
+                continue
+        raise FileExistsError(f"could not commit a new version under {self.root}")
