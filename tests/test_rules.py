@@ -180,3 +180,35 @@ def test_expansion_count_equals_weighted_total(spark, sf0001):
 
     total = sg.weighted_station_counts(spark, sf0001).select(F.sum("weighted")).first()[0]
     assert sg.expand_weighted_incidents(spark, sf0001).count() == total
+
+
+def test_request_validation_edge_cases(spark):
+    from riskgrid.operators.requests import parse_requests
+
+    # Request bodies made up for the test.
+    bodies = [
+        (1, '{"lat": 1.5, "lon": "2.25", "hour": 7.0}', None, 7, "Unknown"),
+        (2, '{"lat": 1.5, "lon": 2, "hour": "16", "top_crime_type": " Theft"}', None, 16, " Theft"),
+        (3, '{"lat": 1.5, "lon": 2, "hour": 1e20}', "bad_hour", None, "Unknown"),
+        (4, '{"lat": 1.5, "lon": 2, "hour": "99999999999"}', "bad_hour", None, "Unknown"),
+        (5, '{"lat": "north", "lon": 2}', "bad_lat", None, "Unknown"),
+        (6, '{"lat": true, "lon": 2}', "bad_lat", None, "Unknown"),
+        (7, '{"lon": 2}', "missing_lat", None, "Unknown"),
+        (8, '{"lat": 1, "lon": null}', "missing_lon", None, "Unknown"),
+        (9, '[1, 2]', "not_object", None, None),
+        (10, '{"lat": 1, "lon": 2, "top_crime_type": 5}', "bad_type", 12, None),
+        (11, '{"lat": 1, "lon": 2, "hour": null}', "bad_hour", None, "Unknown"),
+        (12, '{"lat": 1, "lon": 2, "hour": 25, "extra": {"a": [1, 2]}}', None, 25, "Unknown"),
+        (13, '', "not_object", None, None),
+        (14, '{"lat": 1, "lon": 2', "not_object", None, None),
+    ]
+    df = spark.createDataFrame(
+        [(i, None, "web", b) for i, b, *_ in bodies],
+        "request_id long, received_at timestamp_ntz, client string, body string",
+    )
+    got = {r["request_id"]: r for r in parse_requests(df).collect()}
+    for i, _, reason, hour, category in bodies:
+        assert got[i]["reason"] == reason, i
+        if reason is None:
+            assert got[i]["hour"] == hour and got[i]["top_crime_type"] == category, i
+    assert got[1]["lon"] == 2.25 and got[2]["lon"] == 2.0
