@@ -221,3 +221,44 @@ def cell_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         "incidents",
         (F.col("incidents") - previous).cast("bigint").alias("change"),
     )
+
+
+def station_vs_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station report counts against the incident feed, per station name and category.
+
+    station_count = the category's yearly counts summed over station reports
+    with that exact name (null counts as 0, repeated reports counted);
+    feed_incidents = current valid incidents with that name and category.  The
+    shares are each source's fraction of the name's total (null when that
+    total is 0) and share_gap their absolute difference, so categories that
+    one source over-reports stand out.  One row per (name, category) present
+    in either source with a non-zero count.
+    """
+    from riskgrid.operators import weighting
+    from riskgrid.plans.station_grid import stations
+
+    reported = (
+        weighting.unpivot_counts(stations(spark, data_dir))
+        .groupBy("nm_pol", "category")
+        .agg(F.sum("n").cast("bigint").alias("station_count"))
+    )
+    fed = (
+        current_incidents(spark, data_dir)
+        .groupBy("nm_pol", F.col("crime_type").alias("category"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("feed_incidents"))
+    )
+    both = reported.join(fed, ["nm_pol", "category"], "full_outer").select(
+        "nm_pol",
+        "category",
+        F.coalesce("station_count", F.lit(0)).cast("bigint").alias("station_count"),
+        F.coalesce("feed_incidents", F.lit(0)).cast("bigint").alias("feed_incidents"),
+    )
+    per_name = Window.partitionBy("nm_pol")
+    station_share = F.col("station_count") / F.nullif(F.sum("station_count").over(per_name), F.lit(0))
+    feed_share = F.col("feed_incidents") / F.nullif(F.sum("feed_incidents").over(per_name), F.lit(0))
+    return both.select(
+        "*",
+        station_share.alias("station_share"),
+        feed_share.alias("feed_share"),
+        F.abs(station_share - feed_share).alias("share_gap"),
+    )

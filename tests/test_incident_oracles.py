@@ -64,6 +64,14 @@ def test_distinct_estimate_within_ten_percent(spark, sf001):
         assert abs(est[k] - v) <= 0.1 * v
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_station_vs_feed_matches_sql(spark, folder):
+    import os
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(pi.station_vs_feed_counts(spark, d), d, reference_sql("station_vs_feed_counts"))
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_monthly_trend_matches_sql(spark, folder):
     import os
