@@ -1,7 +1,9 @@
 """Jobs that run the streaming pipelines over a table and return their result.
 
 Each job consumes the whole table as a stream (stopping when it is consumed)
-into state kept in the shared work area, then reads the maintained table.
+into state kept in the shared work area, then reads the maintained table.  The
+three incident jobs share one pipeline and its state: whichever runs first
+consumes the feed, and the others resume it (picking up only new files).
 """
 
 from __future__ import annotations
@@ -25,19 +27,19 @@ def _root(spark: SparkSession, name: str, data_dir: str) -> str:
 
 def stream_incident_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current-incidents table kept up to date from the feed stream."""
-    store = sinc.run(spark, table_path(data_dir, "incident_log"), _root(spark, "incident_upsert", data_dir))
+    store = sinc.run(spark, table_path(data_dir, "incident_log"), _root(spark, "incident_stream", data_dir))
     return sinc.current_table(store)
 
 
 def stream_daily_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily incident counts per cell, revised by late and corrected reports."""
-    store = sinc.run(spark, table_path(data_dir, "incident_log"), _root(spark, "daily_cell_counts", data_dir))
+    store = sinc.run(spark, table_path(data_dir, "incident_log"), _root(spark, "incident_stream", data_dir))
     return sinc.daily_table(store)
 
 
 def stream_incident_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incident-based risk grid maintained from the feed stream."""
-    store = sinc.run(spark, table_path(data_dir, "incident_log"), _root(spark, "incident_grid", data_dir))
+    store = sinc.run(spark, table_path(data_dir, "incident_log"), _root(spark, "incident_stream", data_dir))
     return sinc.grid_table(store)
 
 
