@@ -77,3 +77,34 @@ def brute_force_nearest(points, grid, id_col, tie_order, payload):
         ).alias("_b")
     )
     return best.select(id_col, "_b.distance", "_b.lat_grid", "_b.lon_grid", *[F.col(f"_b.{c}") for c in payload])
+
+
+def test_far_points_use_the_frontier_and_match_brute_force(spark):
+    import random
+
+    rng = random.Random(7)
+    # A dense made-up block of grid positions with a few holes, plus outliers.
+    rows = []
+    for i in range(40):
+        for j in range(40):
+            if rng.random() < 0.7:
+                rows.append((round(20 + i * 0.02, 2), round(80 + j * 0.02, 2), f"N{i}_{j}", rng.randint(1, 9)))
+    rows += [(25.0, 85.0, "FAR1", 1), (15.0, 85.0, None, 2)]
+    grid = spark.createDataFrame(rows, "lat_grid double, lon_grid double, nm_pol string, total_crimes long")
+    pts = [(k, rng.uniform(-80, 80), rng.uniform(-180, 180)) for k in range(300)]
+    pts += [(1000 + k, 20.4 + rng.uniform(-0.5, 0.5), 80.4 + rng.uniform(-0.5, 0.5)) for k in range(100)]
+    pts += [(2000, 60.0, 80.39), (2001, 20.39, -100.0), (2002, -30.0, 200.0), (2003, 20.39, 80.39)]
+    points = spark.createDataFrame(pts, "id long, lat double, lon double")
+    order = [F.col("nm_pol"), F.col("total_crimes")]
+    got = nearest.nearest_rows(points, grid, "id", order, ["nm_pol", "total_crimes"]).collect()
+    want = brute_force_nearest(points, grid, "id", order, ["nm_pol", "total_crimes"]).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_frontier_is_much_smaller_than_the_area(spark):
+    rows = [(20 + i * 0.02, 80 + j * 0.02, None, 1) for i in range(60) for j in range(60)]
+    grid = spark.createDataFrame(rows, "lat_grid double, lon_grid double, nm_pol string, total_crimes long")
+    positions = nearest.representatives(grid, [F.col("nm_pol")], ["nm_pol"])
+    sizes = {r[0]: r[1] for r in nearest.frontiers(positions).groupBy("_dir").count().collect()}
+    assert set(sizes) == {"north", "south", "east", "west"}
+    assert all(n < 3600 / 5 for n in sizes.values())
