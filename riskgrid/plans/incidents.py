@@ -262,3 +262,106 @@ def station_vs_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         feed_share.alias("feed_share"),
         F.abs(station_share - feed_share).alias("share_gap"),
     )
+
+
+# Tier order used to pick the highest tier among a cell's published rows.
+_TIER_RANK = {"low": 1, "medium": 2, "high": 3}
+
+
+def feed_vs_published_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current valid incidents of the feed against the published grid, per cell and station.
+
+    The feed side counts current valid incidents snapped to their 0.02-degree
+    cell, keyed by (cell, station name).  The published side drops exactly
+    repeated rows and, per (cell, station name), counts the remaining rows,
+    sums their weighted totals and keeps the highest tier among them (an older
+    build may have left several rows for one key).  The sides are joined with a
+    full outer join (a null station name matches a null name, and not an empty
+    one), so a key missing
+    from either side still shows: ``status`` is ``feed_only``,
+    ``published_only`` or ``both``.
+
+    The feed counts raw incidents and the grid holds weighted totals, so the two
+    are compared as shares of their own grand totals; ``share_gap`` is
+    feed_share minus published_share (null when either total is 0).  A large
+    positive gap marks a cell the published grid understates, a large negative
+    one a cell whose published risk the feed no longer supports.
+    """
+    from riskgrid.functions.geo import cell_centre, cell_index
+    from riskgrid.plans.dashboard import published
+    from riskgrid.session import shared_dir
+
+    # Both sides group on the same null-free keys (the name with a null flag), so
+    # the join below reuses the aggregates' partitioning instead of shuffling again.
+    name_key = [F.coalesce(F.col("nm_pol"), F.lit("")).alias("_name"), F.col("nm_pol").isNull().alias("_no_name")]
+    keys = ["lat_index", "lon_index", "_name", "_no_name"]
+    fed = (
+        gridding.snap(current_incidents(spark, data_dir))
+        .groupBy("lat_index", "lon_index", *name_key)
+        .agg(F.count(F.lit(1)).cast("bigint").alias("feed_incidents"))
+    )
+    tier_rank = F.coalesce(
+        *[F.when(F.col("risk_type") == F.lit(t), F.lit(r)) for t, r in _TIER_RANK.items()]
+    )
+    tier_name = F.coalesce(
+        *[F.when(F.col("_tier") == F.lit(r), F.lit(t)) for t, r in _TIER_RANK.items()]
+    )
+    # Exact copies are removed with a partial (map-side) aggregate before the
+    # per-key aggregate, so a key repeated many times never lands whole in one task.
+    pub = (
+        published(spark, data_dir)
+        .where(F.col("lat_grid").isNotNull() & F.col("lon_grid").isNotNull())
+        .dropDuplicates()
+        .groupBy(
+            cell_index(F.col("lat_grid")).alias("lat_index"),
+            cell_index(F.col("lon_grid")).alias("lon_index"),
+            *name_key,
+        )
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("published_rows"),
+            F.coalesce(F.sum("total_crimes"), F.lit(0)).cast("bigint").alias("published_total"),
+            F.max(tier_rank).alias("_tier"),
+        )
+    )
+    status = (
+        F.when(F.col("published_rows").isNull(), F.lit("feed_only"))
+        .when(F.col("feed_incidents").isNull(), F.lit("published_only"))
+        .otherwise(F.lit("both"))
+    )
+    shared_dir(spark)  # the checkpoint below goes to the shared folder
+    both = (
+        fed.join(pub, keys, "full_outer")
+        .select(
+            "lat_index",
+            "lon_index",
+            F.when(~F.col("_no_name"), F.col("_name")).alias("nm_pol"),
+            F.coalesce("feed_incidents", F.lit(0)).cast("bigint").alias("feed_incidents"),
+            F.coalesce("published_rows", F.lit(0)).cast("bigint").alias("published_rows"),
+            F.coalesce("published_total", F.lit(0)).cast("bigint").alias("published_total"),
+            "_tier",
+            status.alias("status"),
+        )
+        # Written once so the grand totals and the result read it without recomputing the join.
+        .checkpoint(eager=True)
+    )
+    totals = both.agg(
+        F.sum("feed_incidents").alias("feed"), F.sum("published_total").alias("published")
+    ).first()
+    feed_total, published_total = totals["feed"] or 0, totals["published"] or 0
+    feed_share = F.col("feed_incidents") / F.lit(float(feed_total)) if feed_total else F.lit(None).cast("double")
+    published_share = (
+        F.col("published_total") / F.lit(float(published_total)) if published_total else F.lit(None).cast("double")
+    )
+    return both.select(
+        cell_centre(F.col("lat_index")).alias("lat_grid"),
+        cell_centre(F.col("lon_index")).alias("lon_grid"),
+        "nm_pol",
+        "feed_incidents",
+        "published_rows",
+        "published_total",
+        tier_name.alias("published_tier"),
+        feed_share.alias("feed_share"),
+        published_share.alias("published_share"),
+        (feed_share - published_share).alias("share_gap"),
+        "status",
+    )

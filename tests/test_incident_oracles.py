@@ -113,3 +113,68 @@ def test_delay_profile_counts_and_means(spark, odd_dir):
         assert r["max_delay_hours"] == pytest.approx(mx)
         assert r["late_30d_share"] == pytest.approx(late)
         assert r["median_delay_hours"] <= r["p95_delay_hours"] <= r["max_delay_hours"] + 1e-9
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_feed_vs_published_grid_matches_sql(spark, folder):
+    import os
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(pi.feed_vs_published_grid(spark, d), d, reference_sql("feed_vs_published_grid"))
+
+
+def test_feed_vs_published_grid_small_case(spark, tmp_path):
+    from datetime import datetime
+
+    from riskgrid import schemas
+
+    t = datetime(2024, 3, 1, 22, 0)
+    # Made-up feed: incident 1 has two versions (the later moves it to cell 1431/3860),
+    # 3 has a null station name, 4 is invalid (zero latitude) and 5 is an unknown type.
+    feed = [
+        (1, "A", "theft", 28.60, 77.20, t, t, datetime(2024, 3, 1, 23)),
+        (1, "A", "theft", 28.62, 77.20, t, t, datetime(2024, 3, 2, 1)),
+        (2, "A", " Robbery ", 28.621, 77.199, t, t, t),
+        (3, None, "murder", 28.62, 77.20, t, t, t),
+        (4, "B", "theft", 0.0, 77.20, t, t, t),
+        (5, "B", "parking", 28.62, 77.20, t, t, t),
+        (6, "C", "rape", 30.00, 70.00, t, t, t),
+    ]
+    spark.createDataFrame(
+        [r + ("app", "made up") for r in feed], schemas.INCIDENT_LOG
+    ).write.parquet(str(tmp_path / "incident_log.parquet"))
+    # Made-up published grid: an exact copy of the A row, a second A row with a
+    # different tier, float noise in a centre, a null name and a cell the feed lacks.
+    row = dict(unique_crime_types=1, top_crime_type="theft", mean_hour=12.0, std_hour=1.0,
+               night_prop=0.1, risk_score=0.5, top_crime_code=0)
+    grid = [
+        (28.62, 77.2, "A", 10, "low"),
+        (28.62, 77.2, "A", 10, "low"),
+        (28.620000000000005, 77.20000000000002, "A", 30, "high"),
+        (28.62, 77.2, None, 5, "medium"),
+        (10.0, 10.0, "D", 55, "medium"),
+    ]
+    spark.createDataFrame(
+        [(la, lo, nm, tot, row["unique_crime_types"], row["top_crime_type"], row["mean_hour"],
+          row["std_hour"], row["night_prop"], row["risk_score"], tier, row["top_crime_code"])
+         for la, lo, nm, tot, tier in grid],
+        schemas.PUBLISHED_GRID,
+    ).write.parquet(str(tmp_path / "published_grid.parquet"))
+
+    out = {
+        (round(r["lat_grid"], 2), round(r["lon_grid"], 2), r["nm_pol"]): r
+        for r in pi.feed_vs_published_grid(spark, str(tmp_path)).collect()
+    }
+    assert set(out) == {(28.62, 77.2, "A"), (28.62, 77.2, None), (30.0, 70.0, "C"), (10.0, 10.0, "D")}
+    a = out[(28.62, 77.2, "A")]
+    assert (a["feed_incidents"], a["published_rows"], a["published_total"]) == (2, 2, 40)
+    assert (a["published_tier"], a["status"]) == ("high", "both")
+    assert a["feed_share"] == pytest.approx(0.5) and a["published_share"] == pytest.approx(0.4)
+    assert a["share_gap"] == pytest.approx(0.1)
+    n = out[(28.62, 77.2, None)]
+    assert (n["feed_incidents"], n["published_total"], n["status"]) == (1, 5, "both")
+    c = out[(30.0, 70.0, "C")]
+    assert (c["published_rows"], c["published_tier"], c["status"]) == (0, None, "feed_only")
+    d = out[(10.0, 10.0, "D")]
+    assert (d["feed_incidents"], d["status"]) == (0, "published_only")
+    assert d["share_gap"] == pytest.approx(-0.55)
