@@ -19,6 +19,10 @@
    after a restart finds its id committed and changes nothing.  The new
    records go to a change log under the batch id (overwritten on replay); the
    current-incidents table is the latest logged record of each incident.
+3. Compaction folds the logged batches the stream has committed into one base
+   snapshot (the latest record per incident, with its batch), committed with
+   the last batch it covers.  Readers take the base plus only the batches
+   logged after it, so a read does not grow with the stream's history.
 """
 
 from __future__ import annotations
@@ -150,11 +154,13 @@ def changes_stream(stream: DataFrame) -> DataFrame:
 
 
 def run(spark: SparkSession, feed_path: str, root: str, max_files_per_trigger: int | None = None,
-        available_now: bool = True) -> SnapshotTable:
+        available_now: bool = True, compact_after: int = 20) -> SnapshotTable:
     """Consume the incident feed at ``feed_path`` into the state under ``root``.
 
-    With ``available_now`` the stream processes what has arrived and stops;
-    otherwise it keeps running in the background.
+    With ``available_now`` the stream processes what has arrived and stops,
+    then compacts the change log once ``compact_after`` committed batches have
+    been logged since the last compaction; otherwise it keeps running in the
+    background and ``compact_log`` is run on a schedule of the user's choosing.
     """
     store = SnapshotTable(spark, os.path.join(root, "state"))
     stream = read_stream(spark, feed_path, schemas.INCIDENT_LOG, max_files_per_trigger)
@@ -166,18 +172,90 @@ def run(spark: SparkSession, feed_path: str, root: str, max_files_per_trigger: i
     )
     if available_now:
         writer.trigger(availableNow=True).start().awaitTermination()
+        compact_log(store, min_batches=compact_after)
     else:
         writer.start()
     return store
 
 
-def _latest_logged(store: SnapshotTable) -> DataFrame:
+# Columns of a logged latest record and of the compacted base.
+_LOGGED_SCHEMA = (
+    "incident_id long, nm_pol string, crime_type string, lat double, lon double, "
+    "occurred_at timestamp_ntz, reported_at timestamp_ntz, recorded_at timestamp_ntz, batch long"
+)
+
+
+def _logged_batches(store: SnapshotTable) -> list[tuple[int, str]]:
+    """(batch id, folder) of every batch whose change log was written completely."""
     log_root = os.path.join(store.root, "log")
-    paths = [complete_attempt(store.spark, os.path.join(log_root, b)) for b in list_names(store.spark, log_root)]
-    log = store.spark.read.parquet(*[p for p in paths if p]).where(F.col("version") == "new")
-    cols = [c for c in inc.RECORD_COLUMNS if c != "incident_id"]
-    latest = log.groupBy("incident_id").agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_r"))
-    return inc.with_reason(latest.select("incident_id", *[F.col(f"_r.{c}").alias(c) for c in cols]))
+    found = []
+    for name in list_names(store.spark, log_root):
+        path = complete_attempt(store.spark, os.path.join(log_root, name))
+        if path:
+            found.append((int(name[1:]), path))
+    return sorted(found)
+
+
+def _base_store(store: SnapshotTable) -> SnapshotTable:
+    return SnapshotTable(store.spark, os.path.join(store.root, "compacted"))
+
+
+def _new_records(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.parquet(*paths).where(F.col("version") == "new").drop("version")
+
+
+def _latest_by_batch(records: DataFrame) -> DataFrame:
+    """The record of the latest batch per incident (one record per incident and batch)."""
+    cols = [c for c in inc.RECORD_COLUMNS if c != "incident_id"] + ["batch"]
+    latest = records.groupBy("incident_id").agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_r"))
+    return latest.select("incident_id", *[F.col(f"_r.{c}").alias(c) for c in cols])
+
+
+def compact_log(store: SnapshotTable, min_batches: int = 1) -> int:
+    """Fold committed change-log batches into the base snapshot; return the last
+    batch the base covers (-1 when there is none).
+
+    Only batches the stream has committed are folded, so a batch that may still
+    be replayed is never part of the base.  The new base is written to a fresh
+    folder and committed with its last batch; a compaction stopped half-way
+    leaves the previous base current.  Nothing is folded while fewer than
+    ``min_batches`` committed batches wait.
+    """
+    spark = store.spark
+    applied = store.commit()
+    base_store = _base_store(store)
+    base = base_store.commit()
+    upto = -1 if base is None else base.batch
+    if applied is None:
+        return upto
+    waiting = [(b, p) for b, p in _logged_batches(store) if upto < b <= applied.batch]
+    if not waiting or len(waiting) < min_batches:
+        return upto
+    merged = _new_records(spark, [p for _, p in waiting])
+    if base is not None:
+        merged = base_store.read("latest").unionByName(merged)
+    path = base_store.new_path("latest")
+    _latest_by_batch(merged).write.mode("errorifexists").parquet(path)
+    last = waiting[-1][0]
+    base_store.commit_paths({"latest": path}, last)
+    return last
+
+
+def _latest_logged(store: SnapshotTable) -> DataFrame:
+    spark = store.spark
+    base_store = _base_store(store)
+    base = base_store.commit()
+    upto = -1 if base is None else base.batch
+    frames = [] if base is None else [base_store.read("latest")]
+    paths = [p for b, p in _logged_batches(store) if b > upto]
+    if paths:
+        frames.append(_new_records(spark, paths))
+    if not frames:
+        frames.append(spark.createDataFrame([], _LOGGED_SCHEMA))
+    records = frames[0]
+    for more in frames[1:]:
+        records = records.unionByName(more)
+    return inc.with_reason(_latest_by_batch(records).drop("batch"))
 
 
 def current_table(store: SnapshotTable) -> DataFrame:

@@ -71,6 +71,28 @@ def test_stream_in_batches_with_restart_equals_batch(spark, odd_dir, feed_parts)
             assert a == b or (isinstance(a, float) and abs(a - b) <= 1e-9 * max(1.0, abs(b)))
 
 
+def test_compacted_log_reads_like_the_full_log(spark, odd_dir, feed_parts):
+    landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    for i, part in enumerate(feed_parts[:2]):
+        for j, f in enumerate(_files_of(part)):
+            os.link(f, os.path.join(landing, f"f{i}_{j}.parquet"))
+    store = sinc.run(spark, landing, root, max_files_per_trigger=1, compact_after=1)
+    first = store.commit().batch
+    assert sinc.compact_log(store) == first  # nothing new: the base stays
+    for i, part in enumerate(feed_parts[2:], start=2):
+        for j, f in enumerate(_files_of(part)):
+            os.link(f, os.path.join(landing, f"f{i}_{j}.parquet"))
+    # Not compacted yet: the base covers the first run, the log holds the rest.
+    store = sinc.run(spark, landing, root, max_files_per_trigger=1, compact_after=1000)
+    assert store.commit().batch > first
+    want = _rows(pi.current_incidents(spark, odd_dir).select(*sinc.inc.CURRENT_COLUMNS))
+    assert _rows(sinc.current_table(store)) == want
+    assert sinc.compact_log(store, min_batches=1) == store.commit().batch
+    assert _rows(sinc.current_table(store)) == want
+    assert _rows(sinc.quarantine_table(store)) == _rows(pi.incident_quarantine(spark, odd_dir))
+
+
 def test_replayed_batch_changes_nothing(spark, odd_dir, feed_parts):
     root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     store = sinc.run(spark, feed_parts[0], root)
