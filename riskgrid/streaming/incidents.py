@@ -185,14 +185,18 @@ _LOGGED_SCHEMA = (
 )
 
 
-def _logged_batches(store: SnapshotTable) -> list[tuple[int, str]]:
-    """(batch id, folder) of every batch whose change log was written completely."""
+def _logged_batches(store: SnapshotTable, after: int = -1) -> list[tuple[int, str]]:
+    """(batch id, folder) of every batch after ``after`` whose change log was
+    written completely; folders of earlier batches are not opened."""
     log_root = os.path.join(store.root, "log")
     found = []
     for name in list_names(store.spark, log_root):
+        batch = int(name[1:])
+        if batch <= after:
+            continue
         path = complete_attempt(store.spark, os.path.join(log_root, name))
         if path:
-            found.append((int(name[1:]), path))
+            found.append((batch, path))
     return sorted(found)
 
 
@@ -228,7 +232,7 @@ def compact_log(store: SnapshotTable, min_batches: int = 1) -> int:
     upto = -1 if base is None else base.batch
     if applied is None:
         return upto
-    waiting = [(b, p) for b, p in _logged_batches(store) if upto < b <= applied.batch]
+    waiting = [(b, p) for b, p in _logged_batches(store, upto) if b <= applied.batch]
     if not waiting or len(waiting) < min_batches:
         return upto
     merged = _new_records(spark, [p for _, p in waiting])
@@ -247,7 +251,7 @@ def _latest_logged(store: SnapshotTable) -> DataFrame:
     base = base_store.commit()
     upto = -1 if base is None else base.batch
     frames = [] if base is None else [base_store.read("latest")]
-    paths = [p for b, p in _logged_batches(store) if b > upto]
+    paths = [p for _, p in _logged_batches(store, upto)]
     if paths:
         frames.append(_new_records(spark, paths))
     if not frames:
