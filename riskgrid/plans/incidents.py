@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskgrid.functions.categories import normalise_category
+from riskgrid.functions.geo import cell_index
 from riskgrid.functions.hours import daypart
 from riskgrid.operators import gridding, incidents as inc
 from riskgrid.operators.ranking import global_row_number
-from riskgrid.session import work_path
+from riskgrid.session import shared_dir, work_path
 from riskgrid.sources.store import SnapshotTable
 from riskgrid.sources.tables import read_table
 
@@ -276,10 +277,9 @@ def feed_vs_published_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     repeated rows and, per (cell, station name), counts the remaining rows,
     sums their weighted totals and keeps the highest tier among them (an older
     build may have left several rows for one key).  The sides are joined with a
-    full outer join (a null station name matches a null name, and not an empty
-    one), so a key missing
-    from either side still shows: ``status`` is ``feed_only``,
-    ``published_only`` or ``both``.
+    full outer join (a null station name matches a null name, not an empty
+    one), so a key missing from either side still shows: ``status`` is
+    ``feed_only``, ``published_only`` or ``both``.
 
     The feed counts raw incidents and the grid holds weighted totals, so the two
     are compared as shares of their own grand totals; ``share_gap`` is
@@ -287,9 +287,7 @@ def feed_vs_published_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     positive gap marks a cell the published grid understates, a large negative
     one a cell whose published risk the feed no longer supports.
     """
-    from riskgrid.functions.geo import cell_centre, cell_index
     from riskgrid.plans.dashboard import published
-    from riskgrid.session import shared_dir
 
     # Both sides group on the same null-free keys (the name with a null flag), so
     # the join below reuses the aggregates' partitioning instead of shuffling again.
@@ -353,8 +351,8 @@ def feed_vs_published_grid(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("published_total") / F.lit(float(published_total)) if published_total else F.lit(None).cast("double")
     )
     return both.select(
-        cell_centre(F.col("lat_index")).alias("lat_grid"),
-        cell_centre(F.col("lon_index")).alias("lon_grid"),
+        gridding.cell_centre(F.col("lat_index")).alias("lat_grid"),
+        gridding.cell_centre(F.col("lon_index")).alias("lon_grid"),
         "nm_pol",
         "feed_incidents",
         "published_rows",
