@@ -93,6 +93,21 @@ def test_compacted_log_reads_like_the_full_log(spark, odd_dir, feed_parts):
     assert _rows(sinc.quarantine_table(store)) == _rows(pi.incident_quarantine(spark, odd_dir))
 
 
+def test_compaction_leaves_uncommitted_batches_in_the_log(spark, feed_parts):
+    from riskgrid.sources.store import fresh_folder
+
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    store = sinc.run(spark, feed_parts[0], root, compact_after=1000)
+    last = store.commit().batch
+    # A complete log for the next batch, as a stream stopped before its commit leaves it.
+    logged = dict(sinc._logged_batches(store))
+    pending = fresh_folder(os.path.join(store.root, "log", f"b{last + 1:010d}"), "a")
+    spark.read.parquet(logged[last]).withColumn("batch", F.lit(last + 1).cast("bigint")).write.parquet(pending)
+    assert sinc.compact_log(store, min_batches=1) == last
+    assert sinc._base_store(store).commit().batch == last
+    assert [b for b, _ in sinc._logged_batches(store, last)] == [last + 1]
+
+
 def test_replayed_batch_changes_nothing(spark, odd_dir, feed_parts):
     root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     store = sinc.run(spark, feed_parts[0], root)
