@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskgrid.functions.geo import cell_centre, cell_index
 from riskgrid.functions.hours import DEFAULT_HOUR, hour_cos, hour_sin
 from riskgrid.operators import nearest
 from riskgrid.operators.dictionary import code_table
@@ -169,3 +170,59 @@ def query_features(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     out = f.select("point_id", *cols)
     return out.withColumn("features", F.array(*[F.col(c) for c in FEATURE_COLUMNS]))
+
+
+def patrol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patrol points around every high-tier cell of the published grid.
+
+    A cell is high-tier when one of its published rows (exact copies dropped)
+    has tier ``high``; ``high_rows`` and ``high_total`` are the count and the
+    weighted total of those rows.  Patrol points with both coordinates snap to
+    their 0.02-degree cell; ``points_in_cell`` counts those in the cell itself
+    and ``points_nearby`` those in the 3x3 block of cells around it, so
+    ``covered`` is false for a high-tier cell no patrol point is planned near.
+
+    Points are counted per cell before the join and each high cell asks for
+    exactly its nine neighbours, so a crowded cell is one row and no point is
+    paired with a cell outside that block.
+    """
+    high = (
+        published(spark, data_dir)
+        .where(F.col("lat_grid").isNotNull() & F.col("lon_grid").isNotNull())
+        .dropDuplicates()
+        .where(F.col("risk_type") == F.lit("high"))
+        .groupBy(cell_index(F.col("lat_grid")).alias("lat_index"), cell_index(F.col("lon_grid")).alias("lon_index"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("high_rows"),
+            F.coalesce(F.sum("total_crimes"), F.lit(0)).cast("bigint").alias("high_total"),
+        )
+    )
+    points = (
+        read_table(spark, data_dir, "patrol_points")
+        .where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+        .groupBy(cell_index(F.col("lat")).alias("_ni"), cell_index(F.col("lon")).alias("_nj"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("_points"))
+    )
+    offsets = F.array(*[F.lit(d).cast("bigint") for d in (-1, 0, 1)])
+    around = high.withColumn("_di", F.explode(offsets)).withColumn("_dj", F.explode(offsets)).select(
+        "lat_index",
+        "lon_index",
+        "high_rows",
+        "high_total",
+        (F.col("lat_index") + F.col("_di")).alias("_ni"),
+        (F.col("lon_index") + F.col("_dj")).alias("_nj"),
+        ((F.col("_di") == 0) & (F.col("_dj") == 0)).alias("_own"),
+    )
+    counted = around.join(points, ["_ni", "_nj"], "left").groupBy("lat_index", "lon_index", "high_rows", "high_total").agg(
+        F.coalesce(F.sum(F.when(F.col("_own"), F.col("_points"))), F.lit(0)).cast("bigint").alias("points_in_cell"),
+        F.coalesce(F.sum("_points"), F.lit(0)).cast("bigint").alias("points_nearby"),
+    )
+    return counted.select(
+        cell_centre(F.col("lat_index")).alias("lat_grid"),
+        cell_centre(F.col("lon_index")).alias("lon_grid"),
+        "high_rows",
+        "high_total",
+        "points_in_cell",
+        "points_nearby",
+        (F.col("points_nearby") > 0).alias("covered"),
+    )

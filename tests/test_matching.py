@@ -17,6 +17,7 @@ JOBS = [
     "query_features",
     "snap_incidents_to_grid",
     "request_demand_by_cell",
+    "patrol_coverage",
 ]
 
 
@@ -108,3 +109,42 @@ def test_frontier_is_much_smaller_than_the_area(spark):
     sizes = {r[0]: r[1] for r in nearest.frontiers(positions).groupBy("_dir").count().collect()}
     assert set(sizes) == {"north", "south", "east", "west"}
     assert all(n < 3600 / 5 for n in sizes.values())
+
+
+def test_patrol_coverage_small_case(spark, tmp_path):
+    from riskgrid import schemas
+
+    # Made-up published grid: a high cell with an exact copy and a second high row,
+    # a high cell with no patrol point near it, and a low cell that is not reported.
+    base = dict(unique_crime_types=1, top_crime_type="theft", mean_hour=12.0, std_hour=1.0,
+                night_prop=0.1, risk_score=0.5, top_crime_code=0)
+    grid = [
+        (28.62, 77.2, "A", 30, "high"),
+        (28.62, 77.2, "A", 30, "high"),
+        (28.620000000000005, 77.2, "B", 20, "high"),
+        (10.0, 10.0, "C", 40, "high"),
+        (28.64, 77.2, "D", 5, "low"),
+    ]
+    spark.createDataFrame(
+        [(la, lo, nm, tot, base["unique_crime_types"], base["top_crime_type"], base["mean_hour"],
+          base["std_hour"], base["night_prop"], base["risk_score"], tier, base["top_crime_code"])
+         for la, lo, nm, tot, tier in grid],
+        schemas.PUBLISHED_GRID,
+    ).write.parquet(str(tmp_path / "published_grid.parquet"))
+    # Made-up patrol points: two in the cell, one diagonal neighbour, one two cells
+    # away, one without coordinates.
+    points = [
+        (1, 28.62, 77.2, 10, "theft"),
+        (2, 28.621, 77.199, 10, "theft"),
+        (3, 28.64, 77.22, 10, "theft"),
+        (4, 28.66, 77.2, 10, "theft"),
+        (5, None, None, 10, "theft"),
+    ]
+    spark.createDataFrame(points, schemas.PATROL_POINTS).write.parquet(str(tmp_path / "patrol_points.parquet"))
+
+    out = {(round(r["lat_grid"], 2), round(r["lon_grid"], 2)): r for r in mt.patrol_coverage(spark, str(tmp_path)).collect()}
+    assert set(out) == {(28.62, 77.2), (10.0, 10.0)}
+    a = out[(28.62, 77.2)]
+    assert (a["high_rows"], a["high_total"], a["points_in_cell"], a["points_nearby"], a["covered"]) == (2, 50, 2, 3, True)
+    c = out[(10.0, 10.0)]
+    assert (c["high_rows"], c["points_in_cell"], c["points_nearby"], c["covered"]) == (1, 0, 0, False)
