@@ -125,7 +125,9 @@ def judge(docs: DataFrame, trusted: DataFrame, lowest: float = -0.18, key: str =
     """
     marks = trusted.select(F.col(key).alias("_key")).dropDuplicates().withColumn("_trusted", F.lit(True))
     texts = docs.select(key, "text")
-    counts = sequence_counts(texts.join(marks, F.col(key) == F.col("_key"), "left"), "_trusted")
+    # A merge join at every size: the list of trusted texts may outgrow a broadcast.
+    marked = texts.join(marks.hint("merge"), F.col(key) == F.col("_key"), "left")
+    counts = sequence_counts(marked, "_trusted")
     measured = measure(texts, log_ratio(counts))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("ratio") >= lowest))
