@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgrid.llm import piece_encoder, source_mix, storage, target_likelihood
+from riskgrid.llm import piece_encoder, repeated_spans, source_mix, storage, target_likelihood
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -37,3 +37,9 @@ def encode_pieces(spark: SparkSession, data_dir: str, model_file: str | None = N
     """Every document as piece ids; the vocabulary defaults to the one in TOKENIZER_DIR."""
     pieces = piece_encoder.load_pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return piece_encoder.encode(table(spark, data_dir, "documents").select("doc_id", "text"), pieces)
+
+
+def remove_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur elsewhere too."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeated_spans.without_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
