@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgrid.llm import piece_encoder, repeated_spans, source_mix, storage, target_likelihood
+from riskgrid.llm import near_duplicates, piece_encoder, repeated_spans, source_mix, storage, target_likelihood
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -43,3 +43,8 @@ def remove_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur elsewhere too."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return repeated_spans.without_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicates.classes(table(spark, data_dir, "documents").select("doc_id", "text"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskgrid.llm.storage import fresh_folder, written
+from riskgrid.llm.storage import KEY, distinct_texts, text_key, written
 from riskgrid.llm.suffixes import common_prefixes, suffix_array
 from riskgrid.llm.words import mix
 
@@ -26,7 +26,6 @@ LENGTH = 400
 CORE = 280
 SHARD_LETTERS = 1_000_000
 CROWDED = 4000
-KEY = ["_k1", "_k2"]
 _A = np.uint64(0x9E3779B97F4A7C15)
 _B = np.uint64(0xC2B2AE3D27D4EB4F)
 _HALF = np.uint64(32)
@@ -62,24 +61,6 @@ def segments(raw: bytes, length: int, core: int) -> tuple[np.ndarray, ...]:
     return h[anchor].view(np.int64), whole.view(np.int64), first, last, anchor
 
 
-def distinct_texts(docs: DataFrame) -> DataFrame:
-    """One row for each different text with its number of copies, saved in buckets of its key
-    so that later joins on the key leave the texts in place."""
-    spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    name = fresh_folder(spark, "texts")
-    table = "texts_" + name.rpartition("-")[2]
-    (
-        docs.groupBy(*KEY)
-        .agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
-        .write.bucketBy(buckets, *KEY)
-        .option("path", name)
-        .format("parquet")
-        .saveAsTable(table)
-    )
-    return spark.table(table)
-
-
 def all_segments(texts: DataFrame, length: int, core: int) -> DataFrame:
     names = ["anchor", "whole", "first", "last", "at", *KEY]
 
@@ -215,8 +196,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, core: int = CORE, wit
     """
     if 3 * core < 2 * length:
         raise ValueError("core must be at least two thirds of length")
-    text = F.coalesce("text", F.lit(""))
-    keyed = docs.withColumn("text", text).withColumns({"_k1": F.xxhash64("text"), "_k2": F.xxhash64(F.lit(1), "text")})
+    keyed = text_key(docs)
     texts = distinct_texts(keyed.select(*KEY, "text"))
     spans = (
         repeated_starts(texts, length, core)

@@ -5,9 +5,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskgrid.session import shared_dir
 
+KEY = ["_k1", "_k2"]
+
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that nothing else uses."""
@@ -20,3 +23,27 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = fresh_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def text_key(docs: DataFrame) -> DataFrame:
+    """Add ``_k1`` and ``_k2``, 128 bits that stand for the text; a null text becomes an empty one."""
+    docs = docs.withColumn("text", F.coalesce("text", F.lit("")))
+    return docs.withColumns({"_k1": F.xxhash64("text"), "_k2": F.xxhash64(F.lit(1), "text")})
+
+
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """One row for each different text with its number of copies, saved in buckets of its key
+    so that later joins on the key leave the texts in place."""
+    spark = docs.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = fresh_folder(spark, "texts")
+    table = "texts_" + name.rpartition("-")[2]
+    (
+        docs.groupBy(*KEY)
+        .agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
+        .write.bucketBy(buckets, *KEY)
+        .option("path", name)
+        .format("parquet")
+        .saveAsTable(table)
+    )
+    return spark.table(table)
