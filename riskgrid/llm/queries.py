@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgrid.llm import near_duplicates, piece_encoder, repeated_spans, source_mix, storage, target_likelihood
+from riskgrid.llm import (
+    near_duplicates,
+    piece_encoder,
+    repeated_spans,
+    source_mix,
+    spot_signatures,
+    storage,
+    target_likelihood,
+    weak_labels,
+)
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -48,3 +57,13 @@ def remove_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicates.classes(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, and how alike they are."""
+    return spot_signatures.fingerprints(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is good text, by a classifier trained on heuristic votes."""
+    return weak_labels.classify(table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
