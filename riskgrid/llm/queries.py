@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgrid.llm import (
+    hidden_markov,
     near_duplicates,
     piece_encoder,
     repeated_spans,
@@ -67,3 +68,8 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is good text, by a classifier trained on heuristic votes."""
     return weak_labels.classify(table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def score_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of every document under a hidden Markov model of the corpus."""
+    return hidden_markov.score(table(spark, data_dir, "documents"))
