@@ -181,3 +181,17 @@ def classes(docs: DataFrame, least: float = SIMILARITY, key: str = "doc_id") ->
     rows = keyed.drop("text").join(tops, KEY, "left").withColumn("_class", F.coalesce("top", F.struct(*KEY))).drop("top", *KEY)
     names = rows.groupBy("_class").agg(F.min(key).alias("class_id"))
     return rows.join(names, "_class").drop("_class")
+
+
+def one_of_each(docs: DataFrame, least: float = SIMILARITY, key: str = "doc_id") -> DataFrame:
+    """One row of ``docs`` for each class of near duplicates, with all columns.
+
+    Of equal texts the row with the smallest ``key`` stays.  A null text comes back empty.
+    """
+    keyed = text_key(docs)
+    texts = distinct_texts(keyed.select(*KEY, "text"))
+    others = components(links(texts, least)).where("id != top").select("id.*")
+    rest = [c for c in docs.columns if c not in (key, "text")]
+    rows = keyed.groupBy(*KEY).agg(F.min(F.struct(key, *rest)).alias("_row"))
+    kept = texts.select(*KEY, "text").join(others, KEY, "left_anti").join(rows, KEY)
+    return kept.select("_row.*", "text").select(docs.columns)

@@ -17,6 +17,7 @@ from riskgrid.llm import (
     storage,
     target_likelihood,
     weak_labels,
+    zip_archives,
 )
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -73,3 +74,8 @@ def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log probability of every document under a hidden Markov model of the corpus."""
     return hidden_markov.score(table(spark, data_dir, "documents"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to ZIP-packed web archives and read back from them."""
+    return zip_archives.archived(table(spark, data_dir, "pages")).drop("url")
