@@ -11,23 +11,23 @@ ORANGE_ABOVE = 0.33
 
 TIER_LABELS = ["low", "medium", "high"]
 
-# Fixed safety advice per tier, in our own wording.
+# What a patrol planner should do in a cell of each tier.
 ADVICE = {
     "high": [
-        "Avoid walking alone in this area after dark.",
-        "Keep valuables out of sight and stay on busy, well-lit streets.",
-        "Share your route and expected arrival time with someone you trust.",
-        "Note the nearest police station and emergency numbers before you go.",
+        "Schedule two crews per shift and overlap their handover.",
+        "Review the last thirty days of incidents with the station every week.",
+        "Ask the municipality for a repair list of cameras and lamps.",
+        "Place the cell on the standby unit's shortest route.",
     ],
     "medium": [
-        "Stay alert in crowded places and watch your belongings.",
-        "Prefer well-lit main roads at night.",
-        "Keep emergency contacts ready on your phone.",
+        "Pass through once per shift, at a different hour each day.",
+        "Compare the dominant category with last quarter before changing the roster.",
+        "Brief relief crews on the cell's busiest hours.",
     ],
     "other": [
-        "Follow usual safety habits and stay aware of your surroundings.",
-        "Lock vehicles and homes and keep valuables secure.",
-        "Report anything suspicious to the local police.",
+        "Cover the cell by request only.",
+        "Recheck its tier after the next grid build.",
+        "Use its free patrol hours for neighbouring cells of a higher tier.",
     ],
 }
 

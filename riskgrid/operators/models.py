@@ -35,6 +35,10 @@ MODEL_SEED = 42
 TREE_DEPTH = 6
 # Smallest leaf of the leaf-bounded boosters: the usual default minimum of
 # training rows per leaf for leaf-wise boosting.
+# Split candidates per feature; MLlib's own 32 are too coarse for long-tailed counts.
+MAX_BINS = 256
+# Boosting saves its running predictions after this many trees, so a lost executor costs at most as many.
+CHECKPOINT_TREES = 50
 LEAF_BOUNDED_MIN_ROWS = 20
 SEARCH_SEED = 42
 REGRESSOR_SAMPLES = 6
@@ -168,14 +172,14 @@ def first_argmax(probs):
 
 def fit_model(name: str, setting: dict, df: DataFrame, n_classes: int) -> FittedModel:
     """Fit model kind ``name`` with ``setting`` on rows with ``features`` and ``label``."""
-    common = dict(featuresCol="features", labelCol="label")
+    common = dict(featuresCol="features", labelCol="label", maxBins=MAX_BINS)
     if name == "tree_regressor":
         return FittedModel(name, DecisionTreeRegressor(maxDepth=TREE_DEPTH, seed=MODEL_SEED, **common).fit(df))
     if name == "tree_classifier":
         est = DecisionTreeClassifier(maxDepth=TREE_DEPTH, seed=MODEL_SEED, **common)
         return FittedModel(name, est.fit(df), n_classes)
     depth = setting.get("depth") or depth_for_leaves(setting["leaves"])
-    params = dict(maxIter=setting["trees"], maxDepth=depth, stepSize=setting["rate"], checkpointInterval=-1)
+    params = dict(maxIter=setting["trees"], maxDepth=depth, stepSize=setting["rate"], checkpointInterval=CHECKPOINT_TREES)
     if "leaves" in setting:
         params["minInstancesPerNode"] = LEAF_BOUNDED_MIN_ROWS
     if name in ("boosted_regressor", "leaf_bounded_regressor"):
@@ -183,7 +187,7 @@ def fit_model(name: str, setting: dict, df: DataFrame, n_classes: int) -> Fitted
             params["subsamplingRate"] = setting["subsample"]
         est = GBTRegressor(seed=MODEL_SEED, lossType="squared", **common, **params)
         return FittedModel(name, est.fit(df))
-    return FittedModel(name, OneVsRestBoosted.fit(df, n_classes, featuresCol="features", **params), n_classes)
+    return FittedModel(name, OneVsRestBoosted.fit(df, n_classes, featuresCol="features", maxBins=MAX_BINS, **params), n_classes)
 
 
 def score(name: str, predictions: DataFrame) -> float:

@@ -8,11 +8,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskgrid.functions.display import score_band
 from riskgrid.operators import features as feat
 from riskgrid.operators import shapley
 from riskgrid.operators.ranking import global_row_number
 from riskgrid.plans import training as tr
 from riskgrid.plans.dashboard import published
+from riskgrid.plans.scoring import scored_points
 
 EXPLAINED = "boosted_regressor"
 SWEEP_POINTS = 100
@@ -49,6 +51,32 @@ def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapley.shapley_table(rows, _trees(spark, bundle), names=_names(bundle))
 
 
+#: The slot of each model input in the explanation of a scored point.
+POINT_SLOTS = ["total_crimes", "unique_crime_types", "hour", "std_hour", "night_prop", "category"]
+
+
+def explain_patrol_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature contributed to every patrol point's predicted score, with the gauge
+    figures shown beside it: the score out of 100, its distance from 50 and its colour."""
+    bundle = _bundle(spark, data_dir)
+    points = scored_points(spark, data_dir).checkpoint()
+    scaled = [((F.col(f"x{i}") - bundle.means[i]) / bundle.scales[i]).alias(f"s{i}") for i in range(5)]
+    inputs = points.select("point_id", *scaled, F.col("x5").alias("s5"))
+    parts = shapley.shapley_table(inputs, _trees(spark, bundle), id_col="point_id", names=POINT_SLOTS)
+    wide = parts.groupBy("point_id").agg(
+        F.first("base_value").alias("base_value"),
+        *[F.max(F.when(F.col("feature") == n, F.col("contribution"))).alias(f"contribution_{n}") for n in POINT_SLOTS],
+    )
+    scores = points.select("point_id", "lat_grid", "lon_grid", F.col("prediction").alias("risk_score"))
+    return scores.join(wide, "point_id").withColumns(
+        {
+            "score_100": 100 * F.col("risk_score"),
+            "from_50": 100 * F.col("risk_score") - 50,
+            "score_colour": score_band(F.col("risk_score")),
+        }
+    )
+
+
 def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute contribution per feature over all grid rows (category code set to 0)."""
     bundle = _bundle(spark, data_dir)

@@ -36,7 +36,9 @@ from riskgrid.sources.store import SnapshotTable, create_text, fresh_folder, rea
 log = logging.getLogger("riskgrid")
 
 SERVED = ("boosted_regressor", "boosted_classifier")
-ROWS_PER_TRAINING_PARTITION = 500_000
+# Partitions of the training frames.  MLlib draws row subsamples per partition, so this
+# number is part of a model's recipe; raise it for grids of many millions of rows.
+TRAINING_PARTITIONS = 2
 
 
 @dataclass
@@ -100,9 +102,9 @@ def train_bundle(
     commit_dir = bundle_dir
     bundle_dir = fresh_folder(commit_dir, "attempt")
     frame = feat.seeded_split(feat.raw_features(grid, encoding))
-    n_rows = frame.count()
-    parts = max(1, n_rows // ROWS_PER_TRAINING_PARTITION)
+    parts = TRAINING_PARTITIONS
     frame = _write_read(frame, os.path.join(bundle_dir, "frame"), parts)
+    n_rows = frame.count()
     labels_tbl = _write_read(code_table(grid, "risk_type"), os.path.join(bundle_dir, "labels"), 1)
     labels = [r["risk_type"] for r in labels_tbl.orderBy("code").collect()]  # a handful of tier labels
     _write_read(code_table(grid, "top_crime_type"), os.path.join(bundle_dir, "dictionary"), 1)
@@ -217,8 +219,22 @@ def load_bundle(spark: SparkSession, bundle_dir: str, models: tuple[str, ...] |
     return Bundle(bundle_dir, manifest, means, scales, labels, loaded)
 
 
+def fingerprint(df: DataFrame) -> str:
+    """The number of rows and the sum of their hashes: it changes when any value does."""
+    row = df.select(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("decimal(38,0)").alias("h"))
+    return "-".join(map(str, row.agg(F.count("h"), F.sum("h")).first()))
+
+
 def bundle_dir_for(spark: SparkSession, data_dir: str, source: str, encoding: str, models: tuple[str, ...]) -> str:
-    key = hashlib.sha1(f"{os.path.abspath(data_dir)}|{source}|{encoding}|{','.join(models)}".encode()).hexdigest()[:16]
+    """Where the bundle for the present content of the grid source belongs."""
+    if source == "published":
+        table = published(spark, data_dir)
+    else:
+        from riskgrid.plans.station_grid import read_station_reports
+
+        table = read_station_reports(spark, data_dir)
+    key = f"{os.path.abspath(data_dir)}|{source}|{fingerprint(table)}|{encoding}|{','.join(models)}"
+    key = hashlib.sha1(key.encode()).hexdigest()[:16]
     return work_path(spark, "bundles", key)
 
 
@@ -237,7 +253,7 @@ def ensure_bundle(
     encoding: str = "linear",
     models: tuple[str, ...] = tuple(mdl.MODEL_NAMES),
 ) -> str:
-    """The folder of the committed bundle for a grid source, trained once and then reused."""
+    """The folder of the committed bundle for a grid source, reused until the source's content changes."""
     path = bundle_dir_for(spark, data_dir, source, encoding, models)
     commit = SnapshotTable(spark, path).commit()
     if commit is not None and "bundle" in commit.paths:
@@ -374,7 +390,7 @@ _STATION_MODEL_NAMES = {
 def rebuild_and_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full batch run: build and save the grid from station counts, then train
     and save the six models on it and report their held-out metrics."""
-    path = ensure_bundle(spark, data_dir, source="stations")
-    m = _metrics(spark, path)
+    place = bundle_dir_for(spark, data_dir, "stations", "linear", tuple(mdl.MODEL_NAMES))
+    m = _metrics(spark, train_bundle(spark, grid_source(spark, data_dir, "stations"), place))
     name = F.create_map(*[x for k, v in _STATION_MODEL_NAMES.items() for x in (F.lit(k), F.lit(v))])
     return m.select(name[F.col("model")].alias("model"), "task", "rmse", "r2", "accuracy", "test_rows")

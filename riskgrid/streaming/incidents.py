@@ -39,7 +39,7 @@ from riskgrid.operators import gridding
 from riskgrid.operators import incidents as inc
 from riskgrid.sources.store import SnapshotTable, complete_attempt, fresh_folder, list_names
 from riskgrid.streaming import latest
-from riskgrid.streaming.source import read_stream
+from riskgrid.streaming.source import read_stream, run_once
 
 _CELL_SUMS = [gridding._cat_col(c) for c in CATEGORIES] + ["h_n", "h_sum", "h_sumsq", "h_night"]
 
@@ -89,6 +89,7 @@ def apply_changes(store: SnapshotTable, changes: DataFrame, batch_id: int) -> No
     spark = changes.sparkSession
     commit = store.commit()
     if commit is not None and batch_id <= commit.batch:
+        run_once(changes)
         return  # already applied before a restart
     batch_dir = os.path.join(store.root, "log", f"b{batch_id:010d}")
     log_path = complete_attempt(spark, batch_dir)
@@ -97,6 +98,8 @@ def apply_changes(store: SnapshotTable, changes: DataFrame, batch_id: int) -> No
         _as_records(changes).withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode(
             "errorifexists"
         ).parquet(log_path)
+    else:
+        run_once(changes)
     logged = spark.read.parquet(log_path).drop("batch")
     new = logged.where(F.col("version") == "new").drop("version")
     old = logged.where(F.col("version") == "old").drop("version")

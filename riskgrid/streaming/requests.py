@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskgrid import schemas
 from riskgrid.operators import requests as rq
 from riskgrid.sources.store import complete_attempt, create_text, fresh_folder, list_names
-from riskgrid.streaming.source import read_stream
+from riskgrid.streaming.source import read_stream, run_once
 
 DONE = "_DONE"
 
@@ -29,6 +29,7 @@ def run(spark: SparkSession, requests_path: str, grid: DataFrame, bundle, root:
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch_dir = os.path.join(root, "batches", f"b{batch_id:010d}")
         if complete_attempt(spark, batch_dir, DONE) is not None:
+            run_once(batch)
             return  # answered before a restart
         attempt = fresh_folder(batch_dir, "a")
         # Answers and quarantine both read the batch; keep it so the stream's

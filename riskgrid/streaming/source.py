@@ -31,3 +31,9 @@ def read_stream(
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+
+
+def run_once(batch: DataFrame) -> None:
+    """Run a replayed micro-batch whose output already exists.  Its state must still be saved:
+    the stream cannot go on from a batch whose stateful steps never ran."""
+    batch.write.format("noop").mode("overwrite").save()
