@@ -19,13 +19,24 @@ al como con del el es las lo los no para por se su una y
 """.split()
 
 
+def one_of(words: list[str]) -> str:
+    """A pattern for any of ``words`` that tries only those with the right first letter."""
+    rest: dict[str, list[str]] = {}
+    for word in sorted(set(words)):
+        rest.setdefault(word[0], []).append(word[1:])
+    return "|".join(f"{letter}(?:{'|'.join(ends)})" for letter, ends in rest.items())
+
+
 def spots(text: Column) -> Column:
-    """The sorted set of hashed chains; a text without any has its own hash as its only member."""
-    plain = F.concat(F.lit(" "), F.translate(F.lower(text), "\t\n\x0b\x0c\r", "     "))
-    common = "|".join(sorted(set(COMMON)))
-    chains = F.regexp_extract_all(plain, F.lit(rf" (?:{common})(?: +(?!(?:{common})(?: |$))[^ ]+){{1,3}}"), F.lit(0))
-    found = F.array_sort(F.array_distinct(F.transform(chains, lambda chain: F.hash(chain))))
-    return F.when(F.size(found) > 0, found).otherwise(F.array(F.hash(text)))
+    """The sorted set of hashed chains; a text without any has its own hash as its only member.
+    Which kind of white space parts two words does not matter."""
+    common = rf"(?:{one_of(COMMON)})(?![^ \t-\r])"
+    chain = rf"(?<![^ \t-\r]){common}(?:[ \t-\r]++(?!{common})[^ \t-\r]++){{1,3}}+"
+    chains = F.regexp_extract_all(F.lower(text), F.lit(chain), F.lit(0))
+    found = F.transform(chains, lambda c: F.hash(F.translate(c, "\t\n\x0b\x0c\r", "     ")))
+    # Named once through a lambda, the set is worked out once a row, not once a use.
+    named = F.transform(F.array(F.sort_array(F.array_distinct(found))), lambda s: F.when(F.size(s) > 0, s).otherwise(F.array(F.hash(text))))
+    return F.get(named, F.lit(0))
 
 
 def fingerprint(members: Column) -> Column:
