@@ -32,27 +32,38 @@ def current_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return inc.current_valid(current_records(feed(spark, data_dir)))
 
 
-def merge_into_store(store: SnapshotTable, new_records: DataFrame, batch: int = -1) -> None:
+def merge_into_store(store: SnapshotTable, new_records: DataFrame, batch: int = -1, attempts: int = 5) -> None:
     """Upsert feed records into the current-version snapshot by incident_id.
 
     The stored snapshot holds the latest record of every incident seen so far,
     valid or not; merging keeps, per id, the record with the latest
-    recorded_at, so older or repeated deliveries change nothing.
+    recorded_at, so older or repeated deliveries change nothing.  When another
+    writer commits first, the records are merged again into its version.
     """
+    for _ in range(attempts):
+        base = store.commit()
+        paths = write_merged(store, store.read_version(base, "records"), new_records)
+        try:
+            store.commit_on(base, paths, batch)
+            return
+        except FileExistsError:
+            continue
+    raise FileExistsError(f"other writers kept committing under {store.root}")
+
+
+def write_merged(store: SnapshotTable, previous: DataFrame | None, new_records: DataFrame) -> dict[str, str]:
+    """Write ``previous`` merged with the new records, and its views; return their folders."""
     cols = inc.RECORD_COLUMNS
     incoming = new_records.select(*cols)
-    previous = store.read("records")
     combined = incoming if previous is None else previous.select(*cols).unionByName(incoming)
     latest = inc.with_reason(inc.latest_versions(combined))
-    spark = new_records.sparkSession
     # Cut the lineage: the records are written once, then the views derive from them.
-    records_path = store.new_path("records")
-    latest.write.mode("errorifexists").parquet(records_path)
-    latest = spark.read.parquet(records_path)
-    current_path, quarantine_path = store.new_path("current"), store.new_path("quarantine")
-    inc.current_valid(latest).write.mode("errorifexists").parquet(current_path)
-    inc.quarantined(latest).write.mode("errorifexists").parquet(quarantine_path)
-    store.commit_paths({"records": records_path, "current": current_path, "quarantine": quarantine_path}, batch)
+    paths = {name: store.new_path(name) for name in ("records", "current", "quarantine")}
+    latest.write.mode("errorifexists").parquet(paths["records"])
+    latest = new_records.sparkSession.read.parquet(paths["records"])
+    inc.current_valid(latest).write.mode("errorifexists").parquet(paths["current"])
+    inc.quarantined(latest).write.mode("errorifexists").parquet(paths["quarantine"])
+    return paths
 
 
 def incident_store(spark: SparkSession, data_dir: str) -> SnapshotTable:

@@ -22,6 +22,13 @@ STATION_REPORTS = T.StructType(
     ]
 )
 
+# Column headers of the police's own station file, as spelt there, and their names here.
+STATION_FILE_HEADERS = {
+    "assualt murders": "assault_murders",
+    "sexual harassement": "sexual_harassment",
+    "crime/area": "crime_per_area",
+}
+
 INCIDENT_LOG = T.StructType(
     [
         T.StructField("incident_id", T.LongType()),

@@ -119,7 +119,10 @@ class SnapshotTable:
         return Commit(int(d["version"]), int(d["batch"]), dict(d["paths"]))
 
     def read(self, table: str) -> DataFrame | None:
-        c = self.commit()
+        return self.read_version(self.commit(), table)
+
+    def read_version(self, c: Commit | None, table: str) -> DataFrame | None:
+        """``table`` as of commit ``c``, or None where it did not exist yet."""
         if c is None or table not in c.paths:
             return None
         return self.spark.read.parquet(c.paths[table])
@@ -138,24 +141,27 @@ class SnapshotTable:
             paths[name] = path
         return self.commit_paths(paths, batch)
 
+    def commit_on(self, base: Commit | None, paths: dict[str, str], batch: int = -1) -> int:
+        """Commit written table folders as the version that follows ``base``.
+
+        Raises ``FileExistsError`` when another writer has committed since ``base``
+        was read; a job that merged into ``base`` must then merge again.
+        """
+        version = 0 if base is None else base.version + 1
+        merged = ({} if base is None else base.paths) | paths
+        text = json.dumps({"version": version, "batch": batch, "paths": merged})
+        create_text(self.spark, f"{self._commits}/{version:010d}.json", text)
+        return version
+
     def commit_paths(self, paths: dict[str, str], batch: int = -1, attempts: int = 5) -> int:
-        """Commit already written table folders as the next version.
+        """Commit written table folders as the next version, whatever the newest is.
 
-        When another writer takes the same version number first, the commit is
-        retried on top of theirs.
+        For tables that are replaced as a whole: their content must not depend on an
+        earlier version, or another writer's changes would be lost (see ``commit_on``).
         """
         for _ in range(attempts):
-            c = self.commit()
-            version = 0 if c is None else c.version + 1
-            merged = dict(c.paths) if c is not None else {}
-            merged.update(paths)
             try:
-                create_text(
-                    self.spark,
-                    f"{self._commits}/{version:010d}.json",
-                    json.dumps({"version": version, "batch": batch, "paths": merged}),
-                )
-                return version
+                return self.commit_on(self.commit(), paths, batch)
             except FileExistsError:
                 continue
         raise FileExistsError(f"could not commit a new version under {self.root}")

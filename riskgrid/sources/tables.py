@@ -46,14 +46,11 @@ def read_declared(
         return spark.read.schema(declared).parquet(path)
     if fmt == "csv":
         header = spark.read.option("header", True).csv(path).columns
-        present = set(header)
-        declared = T.StructType([f for f in schema.fields if f.name in present])
-        return (
-            spark.read.schema(declared)
-            .option("header", True)
-            .option("enforceSchema", False)
-            .csv(path)
-        )
+        names = [schemas.STATION_FILE_HEADERS.get(h, h) for h in header]
+        types = {f.name: f.dataType for f in schema.fields}
+        stored = T.StructType([T.StructField(h, types.get(n, T.StringType())) for h, n in zip(header, names, strict=True)])
+        rows = spark.read.schema(stored).option("header", True).option("enforceSchema", False).csv(path)
+        return rows.toDF(*names).select(*[f.name for f in schema.fields if f.name in names])
     raise ValueError(f"unsupported format {fmt!r}")
 
 
@@ -67,9 +64,13 @@ def read_station_reports(spark: SparkSession, path: str, fmt: str = "parquet") -
 
     Output: report_id, nm_pol (exactly as stored), the seven count columns
     that exist in the file, lat, and lon (from the source column ``long``).
-    A missing file raises ``FileNotFoundError``.
+    A missing file raises ``FileNotFoundError``.  The police's own station file has no
+    report_id; there a hash of the row stands in, so equal rows share an id and every
+    read gives the same ones.
     """
     raw = read_declared(spark, path, schemas.STATION_REPORTS, fmt)
+    if "report_id" not in raw.columns:
+        raw = raw.withColumn("report_id", F.xxhash64(*raw.columns))
     cols = [F.col("report_id"), F.col("nm_pol")]
     cols += [F.col(c) for c in COUNT_COLUMNS if c in raw.columns]
     cols += [F.col("lat"), F.col("long").alias("lon")]
