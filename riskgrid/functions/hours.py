@@ -14,11 +14,6 @@ DEFAULT_HOUR = 12
 # Seed of the synthetic hours.
 HOUR_SEED = 42
 
-# Sums over one full block of the 24 hours 0..23.
-_BLOCK_SUM = sum(range(24))
-_BLOCK_SUMSQ = sum(h * h for h in range(24))
-_BLOCK_NIGHT = NIGHT_LAST_HOUR + 1
-
 
 def daypart(hour: Column) -> Column:
     """Dashboard daypart bands: 0-6 Night, 7-11 Morning, 12-17 Afternoon, 18-20 Evening, else Night."""
@@ -45,54 +40,41 @@ def is_night(hour: Column) -> Column:
 
 # Synthetic hours.
 #
-# A station count stands for ``w`` incidents without times.  Each incident gets
-# an hour that depends only on (seed, report_id, category, seq).  Incidents are
-# taken in blocks of 24: block b = (seq - 1) div 24 holds a pseudo-random
-# permutation of the hours 0..23, drawn by sorting 24 seeded hashes.  Every
-# hour is uniform, and the hour statistics of a count follow in closed form
-# from its complete blocks plus at most 23 explicit hours, so the grid build
-# never has to materialise one row per incident.
-
-
-def block_permutation(report_id: Column, category: Column, block: Column, seed: int = HOUR_SEED) -> Column:
-    """array<int> of the 24 hours of one block in their pseudo-random order."""
-    keyed = F.transform(
-        F.sequence(F.lit(0), F.lit(23)),
-        lambda h: F.struct(
-            F.xxhash64(F.lit(seed), report_id, category, block, h).alias("k"), h.alias("h")
-        ),
-    )
-    return F.transform(F.array_sort(keyed), lambda s: s["h"])
+# A station count stands for ``w`` incidents without times.  Each incident draws
+# an hour of its own that depends only on (seed, report_id, category, seq), so
+# the hours do not change with the partitioning.
 
 
 def synthetic_hour(report_id: Column, category: Column, seq: Column, seed: int = HOUR_SEED) -> Column:
     """Hour of incident ``seq`` (1-based) of a station count."""
-    block = F.floor((seq - 1) / 24).cast("bigint")
-    pos = ((seq - 1) % 24).cast("int")
-    return F.element_at(block_permutation(report_id, category, block, seed), pos + 1)
+    return F.pmod(F.xxhash64(F.lit(seed), report_id, category, seq.cast("bigint")), F.lit(24)).cast("int")
 
 
-def synthetic_hour_sums(report_id: Column, category: Column, w: Column, seed: int = HOUR_SEED) -> dict[str, Column]:
-    """Count, sum, sum of squares and night count of the hours of ``w`` incidents.
+def synthetic_hour_sums(report_id: Column, category: Column, w: Column, seed: int = HOUR_SEED, chunk: int = 4096) -> Column:
+    """struct<n, sum, sumsq, night> of the hours of ``w`` incidents; zeros where ``w`` is null or below 1.
 
-    Equals aggregating ``synthetic_hour`` over seq = 1..w, without expanding.
+    Equals aggregating ``synthetic_hour`` over seq = 1..w without a row per incident.
+    At most ``chunk`` incidents are listed at a time, however large the count.
     """
-    full = F.floor(w / 24).cast("bigint")
-    rest = (w % 24).cast("int")
-    tail = F.slice(block_permutation(report_id, category, full, seed), 1, rest)
-    tail_sum = F.aggregate(tail, F.lit(0).cast("bigint"), lambda acc, h: acc + h)
-    tail_sumsq = F.aggregate(tail, F.lit(0).cast("bigint"), lambda acc, h: acc + h * h)
-    tail_night = F.aggregate(
-        tail, F.lit(0).cast("bigint"), lambda acc, h: acc + F.when(is_night(h), 1).otherwise(0)
-    )
-    positive = w > 0
+    count = F.greatest(F.coalesce(w.cast("bigint"), F.lit(0)), F.lit(0)).cast("bigint")
     zero = F.lit(0).cast("bigint")
-    return {
-        "n": F.when(positive, w.cast("bigint")).otherwise(zero),
-        "sum": F.when(positive, full * _BLOCK_SUM + tail_sum).otherwise(zero),
-        "sumsq": F.when(positive, full * _BLOCK_SUMSQ + tail_sumsq).otherwise(zero),
-        "night": F.when(positive, full * _BLOCK_NIGHT + tail_night).otherwise(zero),
-    }
+
+    start = F.struct(count.alias("n"), zero.alias("sum"), zero.alias("sumsq"), zero.alias("night"))
+
+    def add_hour(sums: Column, hour: Column) -> Column:
+        return F.struct(
+            sums["n"].alias("n"),
+            (sums["sum"] + hour).alias("sum"),
+            (sums["sumsq"] + hour * hour).alias("sumsq"),
+            (sums["night"] + is_night(hour).cast("bigint")).alias("night"),
+        )
+
+    def add_chunk(sums: Column, first: Column) -> Column:
+        seqs = F.sequence(first, F.least(first + F.lit(chunk - 1), count))
+        return F.aggregate(F.transform(seqs, lambda seq: synthetic_hour(report_id, category, seq, seed)), sums, add_hour)
+
+    firsts = F.sequence(F.lit(1).cast("bigint"), F.greatest(count, F.lit(1).cast("bigint")), F.lit(chunk).cast("bigint"))
+    return F.when(count > 0, F.aggregate(firsts, start, add_chunk)).otherwise(start)
 
 
 def hour_stats_from_sums(n: Column, total: Column, total_sq: Column, night: Column) -> dict[str, Column]:

@@ -9,6 +9,9 @@ of categories and the hour statistics all follow row-wise from those sums.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,20 +79,10 @@ def station_category_weights(stations: DataFrame, overrides: dict[str, float] |
 
 def _hour_sum_columns(df: DataFrame) -> DataFrame:
     """Add h_n, h_sum, h_sumsq, h_night: synthetic hour sums over all categories of a station row."""
-    parts = [
-        synthetic_hour_sums(F.col("report_id"), F.lit(cat), F.col(_cat_col(cat))) for cat in CATEGORIES
-    ]
-    def total(key):
-        expr = parts[0][key]
-        for p in parts[1:]:
-            expr = expr + p[key]
-        return expr
-    return (
-        df.withColumn("h_n", total("n"))
-        .withColumn("h_sum", total("sum"))
-        .withColumn("h_sumsq", total("sumsq"))
-        .withColumn("h_night", total("night"))
-    )
+    # Each category's sums are a column of their own first, so they are worked out once, not once a field.
+    sums = {f"_h_{_cat_col(c)}": synthetic_hour_sums(F.col("report_id"), F.lit(c), F.col(_cat_col(c))) for c in CATEGORIES}
+    totals = {f"h_{k}": reduce(add, [F.col(h)[k] for h in sums]) for k in ("n", "sum", "sumsq", "night")}
+    return df.withColumns(sums).withColumns(totals).drop(*sums)
 
 
 def aggregate_cells(rows: DataFrame, with_hours: bool = True) -> DataFrame:

@@ -15,7 +15,7 @@ from riskgrid.functions.categories import (
     weight_of,
     weighted_count,
 )
-from riskgrid.functions.hours import block_permutation
+from riskgrid.functions.hours import synthetic_hour
 
 
 def present_count_columns(stations: DataFrame, wanted: list[str] | None = None) -> list[str]:
@@ -107,31 +107,20 @@ def weighted_counts(long: DataFrame, overrides: dict[str, float] | None = None)
     )
 
 
-def expand_incidents(weighted: DataFrame, chunk_blocks: int = 170) -> DataFrame:
+def expand_incidents(weighted: DataFrame, chunk: int = 4096) -> DataFrame:
     """One synthetic incident per weighted count, seq = 1..weighted, with its hour.
 
-    Incidents come in blocks of 24 whose hours are one seeded permutation, so
-    the permutation is computed once per block and its first entries are
-    exploded.  Large counts are first cut into chunks of ``chunk_blocks``
-    blocks and the chunks are spread over the cluster before exploding, so one
-    big count does not become one huge task.
+    Counts are first cut into chunks of at most ``chunk`` incidents and the chunks are
+    spread over the cluster, so one big count does not become one huge task.
     """
-    w = F.col("weighted")
-    n_blocks = F.floor((w + F.lit(23)) / F.lit(24)).cast("bigint")
-    n_chunks = F.floor((n_blocks + F.lit(chunk_blocks - 1)) / F.lit(chunk_blocks)).cast("bigint")
+    w, size = F.col("weighted").cast("bigint"), F.lit(chunk).cast("bigint")
     chunks = (
         weighted.where(w > 0)
-        .withColumn("_nb", n_blocks)
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), n_chunks - 1)))
+        .withColumn("_first", F.explode(F.sequence(F.lit(1).cast("bigint"), w, size)))
         .repartition(weighted.sparkSession.sparkContext.defaultParallelism)
     )
-    first = F.col("_chunk") * F.lit(chunk_blocks)
-    last = F.least(first + F.lit(chunk_blocks - 1), F.col("_nb") - 1)
-    blocks = chunks.withColumn("_block", F.explode(F.sequence(first, last)))
-    in_block = F.least(F.lit(24).cast("bigint"), w - F.col("_block") * 24).cast("int")
-    perm = block_permutation(F.col("report_id"), F.col("category"), F.col("_block"))
-    return (
-        blocks.select("*", F.posexplode(F.slice(perm, 1, in_block)).alias("_pos", "hour"))
-        .withColumn("seq", F.col("_block") * 24 + F.col("_pos") + 1)
-        .select("report_id", "category", "seq", "nm_pol", "lat", "lon", F.col("hour").cast("int"))
+    seqs = F.sequence(F.col("_first"), F.least(F.col("_first") + size - 1, w))
+    hour = synthetic_hour(F.col("report_id"), F.col("category"), F.col("seq"))
+    return chunks.withColumn("seq", F.explode(seqs)).select(
+        "report_id", "category", "seq", "nm_pol", "lat", "lon", hour.alias("hour")
     )

@@ -143,12 +143,12 @@ def test_hexagon_miss_takes_the_first_grid_row(spark):
     assert not got[2]["matched"] and got[2]["m_nm_pol"] is None and got[2]["m_total_crimes"] == 1
 
 
-def test_closed_form_hour_sums_equal_expanded_hours(spark):
+def test_summed_hours_equal_expanded_hours(spark):
     rows = spark.createDataFrame(
         [(r, c, w) for r, c, w in [(1, "theft", 1), (2, "murder", 23), (3, "rape", 24), (4, "theft", 25), (5, "robbery", 97), (6, "theft", 0)]],
         "report_id long, category string, weighted long",
     ).withColumn("nm_pol", F.lit("X")).withColumn("lat", F.lit(1.0)).withColumn("lon", F.lit(1.0))
-    expanded = weighting.expand_incidents(rows, chunk_blocks=2)
+    expanded = weighting.expand_incidents(rows, chunk=48)
     by_expansion = {
         r["report_id"]: (r["n"], r["s"], r["q"], r["night"])
         for r in expanded.groupBy("report_id")
@@ -160,7 +160,7 @@ def test_closed_form_hour_sums_equal_expanded_hours(spark):
         )
         .collect()
     }
-    sums = hours.synthetic_hour_sums(F.col("report_id"), F.col("category"), F.col("weighted"))
+    sums = hours.synthetic_hour_sums(F.col("report_id"), F.col("category"), F.col("weighted"), chunk=10)
     closed = {
         r["report_id"]: (r["n"], r["s"], r["q"], r["night"])
         for r in rows.select("report_id", sums["n"].alias("n"), sums["sum"].alias("s"), sums["sumsq"].alias("q"), sums["night"].alias("night")).collect()
@@ -175,6 +175,14 @@ def test_closed_form_hour_sums_equal_expanded_hours(spark):
     assert per_row.where(F.col("h2") != F.col("hour")).count() == 0
 
 
+def test_hours_are_drawn_independently(spark):
+    hour = hours.synthetic_hour(F.lit(1), F.lit("theft"), F.col("id"))
+    counts = [r["count"] for r in spark.range(1, 24001).groupBy(hour.alias("h")).count().collect()]
+    # Independent draws: 24 counts near 1000 whose squared distances add up to about 23 * 1000.
+    assert len(counts) == 24
+    assert 8 < sum((c - 1000) ** 2 for c in counts) / 1000 < 50
+
+
 def test_expansion_count_equals_weighted_total(spark, sf0001):
     from riskgrid.plans import station_grid as sg
 
