@@ -4,7 +4,8 @@ A text is a weighted set of five-word sequences: how often each occurs, times th
 inverse document frequency of its words.  Weighted samples of two texts agree with
 probability equal to their weighted Jaccard similarity.  Texts whose samples agree in a
 whole band meet in a bucket; there each is compared with one centre, word for word, and
-those unlike it meet again under a longer key, so no bucket ever compares all its pairs.
+those unlike it meet again under longer keys, with another centre for each, so no bucket
+ever compares all its pairs.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 10, 3
 SAMPLES = BANDS * ROWS
+DEEPER = 4  # longer keys that texts unlike their centre try in one round
 WORD_BUCKETS = 1 << 16
 _SEEDS = words.mix(np.arange(1, SAMPLES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _UNIT = np.float32(2.0**-24)
@@ -144,27 +146,31 @@ def links(texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
     idf = inverse_frequencies(texts)
     signed = written(signatures(texts, idf), "samples")
     band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))
-    members = signed.select(F.struct(*KEY).alias("id"), "samples", band.alias("band")).withColumn(
-        "bucket", F.xxhash64("band", F.slice("samples", F.col("band") * ROWS + 1, ROWS))
+    members = signed.select(F.struct(*KEY).alias("id"), "samples", band.alias("band")).withColumns(
+        {"bucket": F.xxhash64("band", F.slice("samples", F.col("band") * ROWS + 1, ROWS)), "order": F.lit(0).cast("long"), "last": F.lit(True)}
     )
     by_key = texts.select(*KEY, "text")
     found = None
-    for extra in range(SAMPLES - ROWS):
-        centres = members.groupBy("bucket").agg(F.min(F.struct("id", "samples")).alias("centre"), F.count(F.lit(1)).alias("n"))
+    for extra in range(0, SAMPLES - ROWS + 1, DEEPER):
+        centres = members.groupBy("bucket").agg(F.min(F.struct("order", "id", "samples")).alias("centre"), F.count(F.lit(1)).alias("n"))
         met = members.join(centres.where("n > 1"), "bucket").where("id != centre.id")
         # Samples of texts that are 0.8 alike agree in 24 of 30 on average, and in fewer than 12 once in millions.
         agree = F.size(F.filter(F.zip_with("samples", "centre.samples", lambda x, y: x == y), lambda same: same))
-        met = written(met.select("id", "samples", "band", "bucket", F.col("centre.id").alias("centre"), (agree >= 0.4 * SAMPLES).alias("likely")), "met")
+        met = written(met.select("id", "samples", "band", "bucket", "last", F.col("centre.id").alias("centre"), (agree >= 0.4 * SAMPLES).alias("likely")), "met")
         pairs = met.where("likely").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
         pairs = pairs.select("a", "b", "a.*").join(by_key.withColumnRenamed("text", "text_a"), KEY)
         pairs = pairs.select("a", "b", "text_a", "b.*").join(by_key.withColumnRenamed("text", "text_b"), KEY)
         near = written(similar(pairs, idf, least), "near")
         found = near if found is None else found.union(near)
-        unlike = met.join(near.select(F.col("a").alias("id"), F.col("b").alias("centre")), ["id", "centre"], "left_anti")
-        following = F.element_at("samples", (F.col("band") * ROWS + ROWS + extra) % SAMPLES + 1)
-        members = written(unlike.select("id", "samples", "band", F.xxhash64("bucket", following).alias("bucket")), "unlike")
-        if members.isEmpty():
+        unlike = met.where("last").join(near.select(F.col("a").alias("id"), F.col("b").alias("centre")), ["id", "centre"], "left_anti")
+        unlike = written(unlike.select("id", "samples", "band", "bucket"), "unlike")
+        if unlike.isEmpty():
             break
+        key, keys = F.col("bucket"), []
+        for i in range(extra, extra + DEEPER):
+            key = F.xxhash64(key, F.element_at("samples", (F.col("band") * ROWS + ROWS + i) % SAMPLES + 1))
+            keys.append(F.struct(key.alias("bucket"), F.xxhash64(key, "id").alias("order"), F.lit(i == extra + DEEPER - 1).alias("last")))
+        members = unlike.select("id", "samples", "band", F.inline(F.array(*keys)))
     return found
 
 
