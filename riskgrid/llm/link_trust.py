@@ -63,8 +63,9 @@ def judge(pages: DataFrame, links: DataFrame, rules: Sequence[tuple[str, str]],
     Without a fitting rule, a page is blocked if its host's distrust is over ``tolerance`` times
     its trust, so hosts that no seed reaches are allowed.  A url that is null or has no
     ``://`` has an empty host and path.  Repeated pages are judged alike.
+    Columns of these names that ``pages`` brings along give way.
     """
-    pages = with_rule(pages.withColumns({"host": host(F.col("url")), "path": path(F.col("url"))}), rules)
+    pages = with_rule(pages.drop("trust", "distrust").withColumns({"host": host(F.col("url")), "path": path(F.col("url"))}), rules)
     seeded = pages.where("rule is not null").groupBy("verdict", "host").count()
     kind = F.when(F.col("verdict") == "allow", "trust").otherwise("distrust")
     totals = seeded.groupBy("verdict").agg(F.sum("count").alias("all"))

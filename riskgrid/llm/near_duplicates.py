@@ -180,11 +180,12 @@ def classes(docs: DataFrame, least: float = SIMILARITY, key: str = "doc_id") ->
 
     Equal texts share a class, null and empty ones too (both count as empty).  A text
     without words is like no other.  A class where every key is null has a null id.
+    A ``class_id`` that ``docs`` brings along gives way.
     """
-    keyed = text_key(docs)
+    keyed = text_key(docs.drop("class_id"))
     texts = distinct_texts(keyed.select(*KEY, "text"))
-    tops = components(links(texts, least)).select("id.*", "top")
-    rows = keyed.drop("text").join(tops, KEY, "left").withColumn("_class", F.coalesce("top", F.struct(*KEY))).drop("top", *KEY)
+    tops = components(links(texts, least)).select("id.*", F.col("top").alias("_top"))
+    rows = keyed.drop("text").join(tops, KEY, "left").withColumn("_class", F.coalesce("_top", F.struct(*KEY))).drop("_top", *KEY)
     names = rows.groupBy("_class").agg(F.min(key).alias("class_id"))
     return rows.join(names, "_class").drop("_class")
 

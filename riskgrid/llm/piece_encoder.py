@@ -122,10 +122,11 @@ class Encoder:
 def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
     """Replace ``text`` by ``pieces`` (ids), ``n_pieces`` and ``exact`` (decoding gives the text back).
 
-    A null text counts as empty and has no pieces.  Every other column stays as it is.
+    A null text counts as empty and has no pieces.  Every other column stays as it is,
+    unless it has the name of a new one; then it gives way.
     The vocabulary is the only thing that each task needs besides its own texts.
     """
-    kept = [f for f in docs.schema.fields if f.name != "text"]
+    kept = [f for f in docs.schema.fields if f.name not in ("text", "pieces", "n_pieces", "exact")]
     names = [*[f.name for f in kept], "pieces", "n_pieces", "exact"]
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept]
 

@@ -193,10 +193,11 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, core: int = CORE, wit
     input, so all copies go.  A null text counts as empty; texts shorter than ``length``
     bytes stay whole.  ``with_text`` also replaces ``text`` by the bytes kept, less any
     characters that a cut has split.  ``core`` must be at least two thirds of ``length``.
+    Columns of the new names that ``docs`` brings along give way.
     """
     if 3 * core < 2 * length:
         raise ValueError("core must be at least two thirds of length")
-    keyed = text_key(docs)
+    keyed = text_key(docs.drop("n_bytes", "n_removed", "n_spans", "kept_sha256"))
     texts = distinct_texts(keyed.select(*KEY, "text"))
     spans = (
         repeated_starts(texts, length, core)

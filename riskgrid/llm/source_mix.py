@@ -129,7 +129,9 @@ def mix_by_weight(docs: DataFrame, most_repeats: int = 3, seed: int = 17, key: s
     order, null last, weigh 1, 2, 3, 1, 2, 3 and so on, and share the sum of all sizes.
 
     Adds ``source_size``, ``target`` and ``taken``.  An empty table gives an empty table.
+    Columns of these names that ``docs`` brings along, or one named ``sources``, give way.
     """
+    docs = docs.drop("source_size", "target", "taken")
     sizes = {r["source"]: r["size"] for r in docs.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
     targets = capped_targets(sizes, {s: i % 3 + 1 for i, s in enumerate(names)}, most_repeats)

@@ -53,7 +53,7 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
 
 
 def with_following(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Add ``next_text`` and ``next_spots``: those of the next row in descending ``key``, and for
+    """Add ``_next_text`` and ``_next_spots``: those of the next row in descending ``key``, and for
     the last row those of the first.  Rows without a key come last; equal keys follow a hash
     of the text.
 
@@ -76,9 +76,9 @@ def with_following(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     rows = docs.withColumn("_guest", F.lit(False)).unionByName(guests.drop("_host", "_first").withColumn("_guest", F.lit(True)))
     order = Window.partitionBy("_range").orderBy("_guest", F.desc_nulls_last(key), F.desc("_tie"))
     return (
-        rows.withColumn("spots", spots(F.col("text")))
-        .withColumn("next_text", F.lead("text").over(order))
-        .withColumn("next_spots", F.lead("spots").over(order))
+        rows.withColumn("_spots", spots(F.col("text")))
+        .withColumn("_next_text", F.lead("text").over(order))
+        .withColumn("_next_spots", F.lead("_spots").over(order))
         .where(~F.col("_guest"))
         .drop("_range", "_tie", "_guest")
     )
@@ -89,24 +89,26 @@ def fingerprints(docs: DataFrame, key: str = "doc_id") -> DataFrame:
 
     Adds ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``, and the likeness of
     the text's fingerprint to the edited text's (``near_edited``) and to the next text's
-    (``near_next``).  A null text counts as empty; a lone row follows itself.
+    (``near_next``).  A null text counts as empty; a lone row follows itself.  Columns of
+    these names that ``docs`` brings along give way.
     """
+    docs = docs.drop("n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next")
     text = F.coalesce("text", F.lit(""))
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(
-        F.substr("text", F.lit(1), F.length("text") - half), F.substr("next_text", F.lit(1), half)
+        F.substr("text", F.lit(1), F.length("text") - half), F.substr("_next_text", F.lit(1), half)
     )
     return (
         with_following(docs.withColumn("text", text), key)
-        .withColumn("edited", edited)
-        .withColumn("edited_spots", spots(F.col("edited")))
+        .withColumn("_edited", edited)
+        .withColumn("_edited_spots", spots(F.col("_edited")))
         .select(
             *[F.col(f"`{c}`") for c in docs.columns if c != "text"],
             F.length("text").cast("long").alias("n_chars"),
-            F.sha2("edited", 256).alias("edited_sha256"),
-            fingerprint(F.col("spots")).alias("fingerprint"),
-            fingerprint(F.col("edited_spots")).alias("edited_fingerprint"),
-            likeness(F.col("spots"), F.col("edited_spots")).alias("near_edited"),
-            likeness(F.col("spots"), F.col("next_spots")).alias("near_next"),
+            F.sha2("_edited", 256).alias("edited_sha256"),
+            fingerprint(F.col("_spots")).alias("fingerprint"),
+            fingerprint(F.col("_edited_spots")).alias("edited_fingerprint"),
+            likeness(F.col("_spots"), F.col("_edited_spots")).alias("near_edited"),
+            likeness(F.col("_spots"), F.col("_next_spots")).alias("near_next"),
         )
     )

@@ -120,8 +120,10 @@ def classify(docs: DataFrame, sample: int = 4000, lowest: float = 0.5) -> DataFr
     The votes of all texts are counted; the scorer is fitted on about ``sample`` texts, taken
     by a hash of the text.  Texts below ``lowest`` are not kept.  Null and empty texts show
     nothing bad: they get the scorer's chance for a text without features.  Equal texts get
-    equal results.
+    equal results.  Columns of these names that ``docs`` brings along give way.
     """
+    docs = docs.drop("label_chance", "good_chance", "kept")
+
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, block in words.blocks(batch.column(0).to_pylist()):

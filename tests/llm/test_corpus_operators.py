@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from riskgrid.llm import (
     components,
@@ -78,6 +79,36 @@ def test_every_operator_takes_an_empty_table(spark, nothing):
     assert [r.count() for r in results] == [0] * len(results)
 
 
+def test_columns_named_like_results_give_way(spark):
+    """Input columns may have the names of results or of steps in between."""
+    rows = [(1, "a b c", 3, "x", "http://a.com/b"), (2, None, 0, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, size long, source string, url string")
+    extra = (
+        "top id class_id bucket band samples copies spans kept label_chance good_chance pieces n_pieces exact source_size target taken "
+        "sources n_chars edited_sha256 fingerprint edited_fingerprint near_edited near_next spots edited next_text n_bytes n_removed "
+        "n_spans kept_sha256 host path rule verdict trust distrust kind score n hash block key n_words ratio base_failed"
+    ).split()
+    docs = docs.withColumns({name: F.lit("own") for name in extra})
+    results = {
+        "class_id": near_duplicates.classes(docs),
+        "text": near_duplicates.one_of_each(docs),
+        "kept": weak_labels.classify(docs),
+        "n_pieces": piece_encoder.encode(docs, small_pieces()),
+        "taken": source_mix.mix_by_weight(docs),
+        "near_next": spot_signatures.fingerprints(docs),
+        "n_removed": repeated_spans.without_repeats(docs),
+        "distrust": link_trust.judge(docs, spark.createDataFrame([], "source string, target string"), [("allow", "com/")]),
+        "ratio": target_likelihood.judge(docs, docs.select("doc_id")),
+        "score": hidden_markov.score(docs),
+    }
+    for name, result in results.items():
+        assert len(set(result.columns)) == len(result.columns)
+        found = result.collect()
+        assert len(found) == 2 and all(r[name] != "own" for r in found), name
+        if "spots" in result.columns:
+            assert all(r.spots == r.top == "own" for r in found), name
+
+
 @given(st.lists(st.integers(1, 3), max_size=40))
 def test_suffixes_are_in_order(text):
     order = suffixes.suffix_array(text, 4)
