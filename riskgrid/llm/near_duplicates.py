@@ -3,9 +3,9 @@
 A text is a weighted set of five-word sequences: how often each occurs, times the mean
 inverse document frequency of its words.  Weighted samples of two texts agree with
 probability equal to their weighted Jaccard similarity.  Texts whose samples agree in a
-whole band meet in a bucket; there each is compared with one centre, word for word, and
-those unlike it meet again under longer keys, with another centre for each, so no bucket
-ever compares all its pairs.
+whole band meet in a bucket.  There each is first compared, word for word, with one centre,
+which joins large groups at little cost; then texts of different classes are compared with
+each other, so that every similar pair that meets ends up in one class.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskgrid.llm import words
@@ -24,10 +24,9 @@ from riskgrid.llm.storage import KEY, distinct_texts, text_key, written
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 10, 3
-SAMPLES = BANDS * ROWS
-DEEPER = 4  # longer keys that texts unlike their centre try in one round
+SKETCHED = 256  # samples that a sketch keeps at most
 WORD_BUCKETS = 1 << 16
-_SEEDS = words.mix(np.arange(1, SAMPLES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 _UNIT = np.float32(2.0**-24)
 _24 = np.uint64(2**24 - 1)
 
@@ -70,15 +69,15 @@ def sequences(block: list[bytes], idf: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
 
 
-def sample(hashes: np.ndarray, log_weight: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """SAMPLES consistent samples of each weighted set; the sets begin at ``starts``.
+def sample(hashes: np.ndarray, log_weight: np.ndarray, starts: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """One consistent sample a seed of each weighted set; the sets begin at ``starts``.
 
     Per sample and member: r and c follow Gamma(2, 1) and b is uniform, all drawn from the
     member's hash; the member with the least c / (y e^r) wins, where ln y = r (t - b) and
     t = floor(ln w / r + b).  A sample is a hash of the winner and its t.
     """
-    out = np.empty((SAMPLES, len(starts)), np.uint32)
-    for k, seed in enumerate(_SEEDS):
+    out = np.empty((len(seeds), len(starts)), np.uint32)
+    for k, seed in enumerate(seeds):
         one = words.mix(hashes ^ seed)
         two = words.mix(one + seed)
         draw = [((x >> np.uint64(s)) & _24).astype(np.float32) * _UNIT + _UNIT / 2 for x, s in ((one, 40), (one, 16), (two, 40), (two, 16))]
@@ -88,13 +87,33 @@ def sample(hashes: np.ndarray, log_weight: np.ndarray, starts: np.ndarray) -> np
         value = np.log(-np.log(draw[2] * draw[3])) - r * (t - b + 1)
         bits = value.view(np.int32)
         rank = (bits ^ ((bits >> 31) | np.int32(-(2**31)))).view(np.uint32).astype(np.uint64)
-        name = (one + t.astype(np.int64).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
+        name = (one + t.astype(np.int64).astype(np.uint64) * _ODD) >> np.uint64(32)
         out[k] = np.minimum.reduceat(rank << np.uint64(32) | name, starts) & np.uint64(2**32 - 1)
     return out.T
 
 
-def signatures(texts: DataFrame, idf: np.ndarray) -> DataFrame:
-    """The samples of every text that has words."""
+def sketch(samples: np.ndarray) -> np.ndarray:
+    """Four bits of each of a text's first SKETCHED samples, as one number for each bit of 64 samples."""
+    some = samples[:, :SKETCHED].astype(np.uint64)
+    some = np.pad(some, ((0, 0), (0, -some.shape[1] % 64))).reshape(len(some), -1, 1, 64)
+    bits = some >> np.arange(4, dtype=np.uint64)[:, None] & np.uint64(1)
+    return np.bitwise_or.reduce(bits << np.arange(64, dtype=np.uint64), axis=3).reshape(len(some), -1)
+
+
+def likely(a: str, b: str, samples: int, least: float) -> Column:
+    """Whether two sketches agree as often as those of texts ``least`` alike do, save once in some hundred thousand pairs."""
+    samples = min(samples, SKETCHED)
+    differ = F.lit(0)
+    for i in range(0, -(-samples // 64) * 4, 4):
+        bits = [F.get(a, F.lit(j)).bitwiseXOR(F.get(b, F.lit(j))) for j in range(i, i + 4)]
+        differ += F.bit_count(bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2]).bitwiseOR(bits[3]))
+    chance = (1 - least) * 15 / 16
+    return differ <= samples * chance + 5 * (samples * chance * (1 - chance)) ** 0.5
+
+
+def buckets(texts: DataFrame, idf: np.ndarray, rows: int, bands: int) -> DataFrame:
+    """``id``, ``sketch`` and ``bucket`` of every text that has words, once for each band of ``rows`` samples."""
+    seeds = words.mix((np.arange(1, rows * bands + 1, dtype=np.uint64) + np.uint64((rows - ROWS) << 32)) * _ODD)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,13 +127,16 @@ def signatures(texts: DataFrame, idf: np.ndarray) -> DataFrame:
                 often = np.diff(np.append(new, len(text)))
                 text, hashes, weight = text[new], hashes[new], weight[new] * often
                 starts = np.flatnonzero(np.concatenate(([True], text[1:] != text[:-1])))
-                samples = sample(hashes, np.log(weight).astype(np.float32), starts)
-                rows = pa.array(first + text[starts])
-                flat = pa.array(samples.astype(np.uint32).view(np.int32).ravel())
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, SAMPLES), pa.int32()), flat)
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), lists], [*KEY, "samples"])
+                samples = sample(hashes, np.log(weight).astype(np.float32), starts, seeds)
+                keys = np.broadcast_to(np.arange(bands, dtype=np.uint64), (len(samples), bands))
+                for i in range(rows):
+                    keys = words.mix(keys * _ODD + samples[:, i::rows] + np.uint64(1))
+                at = pa.array(first + text[starts])
+                lists = [pa.FixedSizeListArray.from_arrays(pa.array(x.view(np.int64).ravel()), x.shape[1]).cast(pa.list_(pa.int64())) for x in (sketch(samples), keys)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), *lists], [*KEY, "sketch", "keys"])
 
-    return texts.select(*KEY, "text").mapInArrow(sign, "_k1 long, _k2 long, samples array<int>")
+    signed = texts.select(*KEY, "text").mapInArrow(sign, "_k1 long, _k2 long, sketch array<long>, keys array<long>")
+    return written(signed, "signed").select(F.struct(*KEY).alias("id"), "sketch", F.explode("keys").alias("bucket"))
 
 
 def similar(pairs: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
@@ -144,34 +166,27 @@ def similar(pairs: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
 def links(texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """Similar pairs of different texts, enough of them to connect every group."""
     idf = inverse_frequencies(texts)
-    signed = written(signatures(texts, idf), "samples")
-    band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))
-    members = signed.select(F.struct(*KEY).alias("id"), "samples", band.alias("band")).withColumns(
-        {"bucket": F.xxhash64("band", F.slice("samples", F.col("band") * ROWS + 1, ROWS)), "order": F.lit(0).cast("long"), "last": F.lit(True)}
-    )
     by_key = texts.select(*KEY, "text")
-    found = None
-    for extra in range(0, SAMPLES - ROWS + 1, DEEPER):
-        centres = members.groupBy("bucket").agg(F.min(F.struct("order", "id", "samples")).alias("centre"), F.count(F.lit(1)).alias("n"))
-        met = members.join(centres.where("n > 1"), "bucket").where("id != centre.id")
-        # Samples of texts that are 0.8 alike agree in 24 of 30 on average, and in fewer than 12 once in millions.
-        agree = F.size(F.filter(F.zip_with("samples", "centre.samples", lambda x, y: x == y), lambda same: same))
-        met = written(met.select("id", "samples", "band", "bucket", "last", F.col("centre.id").alias("centre"), (agree >= 0.4 * SAMPLES).alias("likely")), "met")
-        pairs = met.where("likely").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
+
+    def near(members: DataFrame, others: DataFrame, fit: Column) -> DataFrame:
+        """The similar pairs of ``members`` and ``others`` that share a bucket and ``fit``."""
+        pairs = members.join(others, "bucket").where(fit & likely("sketch", "_sketch", ROWS * BANDS, least))
+        pairs = pairs.select(F.least("id", "_id").alias("a"), F.greatest("id", "_id").alias("b")).distinct()
         pairs = pairs.select("a", "b", "a.*").join(by_key.withColumnRenamed("text", "text_a"), KEY)
         pairs = pairs.select("a", "b", "text_a", "b.*").join(by_key.withColumnRenamed("text", "text_b"), KEY)
-        near = written(similar(pairs, idf, least), "near")
-        found = near if found is None else found.union(near)
-        unlike = met.where("last").join(near.select(F.col("a").alias("id"), F.col("b").alias("centre")), ["id", "centre"], "left_anti")
-        unlike = written(unlike.select("id", "samples", "band", "bucket"), "unlike")
-        if unlike.isEmpty():
-            break
-        key, keys = F.col("bucket"), []
-        for i in range(extra, extra + DEEPER):
-            key = F.xxhash64(key, F.element_at("samples", (F.col("band") * ROWS + ROWS + i) % SAMPLES + 1))
-            keys.append(F.struct(key.alias("bucket"), F.xxhash64(key, "id").alias("order"), F.lit(i == extra + DEEPER - 1).alias("last")))
-        members = unlike.select("id", "samples", "band", F.inline(F.array(*keys)))
-    return found
+        return written(similar(pairs, idf, least), "near")
+
+    members = buckets(texts, idf, ROWS, BANDS)
+    centres = members.groupBy("bucket").agg(F.min(F.struct("id", "sketch")).alias("centre"), F.count(F.lit(1)).alias("n"))
+    found = near(members, centres.where("n > 1").select("bucket", F.col("centre.id").alias("_id"), F.col("centre.sketch").alias("_sketch")), F.col("id") != F.col("_id"))
+    members = members.join(components(found), "id", "left").withColumn("top", F.coalesce("top", "id"))
+    parts = members.groupBy("bucket", "top").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket")
+    parts = parts.agg(F.max(F.struct("n", "top")).alias("largest"), F.sum("n").alias("n")).where("n > largest.n")
+    mixed = written(members.join(parts.select("bucket", F.col("largest.top").alias("largest")), "bucket"), "mixed")
+    others = mixed.where("top != largest").select("bucket", F.col("id").alias("_id"), F.col("sketch").alias("_sketch"), F.col("top").alias("_top"))
+    # Two texts outside the largest class would meet twice.
+    across = (F.col("top") != F.col("_top")) & ((F.col("top") == F.col("largest")) | (F.col("id") < F.col("_id")))
+    return found.union(near(mixed, others, across))
 
 
 def classes(docs: DataFrame, least: float = SIMILARITY, key: str = "doc_id") -> DataFrame:

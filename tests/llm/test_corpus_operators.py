@@ -155,6 +155,19 @@ def test_near_duplicates_share_a_class(docs):
     assert kept.count() == 6
 
 
+def one_word_edits(seed: int, count: int) -> list[str]:
+    """An 82-word text and edits of it, made up for the test, each with another word changed."""
+    original = [f"w{seed}x{i}" for i in range(82)]
+    return [" ".join(original)] + [" ".join([*original[:at], f"edit{at}", *original[at + 1 :]]) for at in range(5, 5 + 6 * count, 6)]
+
+
+def test_separate_edits_join_through_their_original(spark):
+    """The edits are unlike each other, so only the original connects them."""
+    rows = [(100 * seed + i, text, None, None) for seed in range(30) for i, text in enumerate(one_word_edits(seed, 12))]
+    found = near_duplicates.classes(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.class_id for r in found} == {r[0]: r[0] // 100 * 100 for r in rows}
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.id: r.top for r in components.components(links).collect()}
