@@ -5,11 +5,14 @@ inverse document frequency of its words.  Weighted samples of two texts agree wi
 probability equal to their weighted Jaccard similarity.  Texts whose samples agree in a
 whole band meet in a bucket.  There each is first compared, word for word, with one centre,
 which joins large groups at little cost; then texts of different classes are compared with
-each other, so that every similar pair that meets ends up in one class.
+each other, so that every similar pair that meets ends up in one class.  Where too many
+unlike texts meet, as pages of one template do, they are dealt out again by longer keys from
+fresh samples, in so many more bands that similar texts meet as surely as before.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +27,8 @@ from riskgrid.llm.storage import KEY, distinct_texts, text_key, written
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 10, 3
-SKETCHED = 256  # samples that a sketch keeps at most
+CROWD = 32  # texts outside a bucket's largest class, beyond which longer keys split it; more as keys cost more
+SKETCHED = 512  # samples that a sketch keeps at most
 WORD_BUCKETS = 1 << 16
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _UNIT = np.float32(2.0**-24)
@@ -168,25 +172,37 @@ def links(texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
     idf = inverse_frequencies(texts)
     by_key = texts.select(*KEY, "text")
 
-    def near(members: DataFrame, others: DataFrame, fit: Column) -> DataFrame:
+    def near(members: DataFrame, others: DataFrame, fit: Column, samples: int) -> DataFrame:
         """The similar pairs of ``members`` and ``others`` that share a bucket and ``fit``."""
-        pairs = members.join(others, "bucket").where(fit & likely("sketch", "_sketch", ROWS * BANDS, least))
+        pairs = members.join(others, "bucket").where(fit & likely("sketch", "_sketch", samples, least))
         pairs = pairs.select(F.least("id", "_id").alias("a"), F.greatest("id", "_id").alias("b")).distinct()
         pairs = pairs.select("a", "b", "a.*").join(by_key.withColumnRenamed("text", "text_a"), KEY)
         pairs = pairs.select("a", "b", "text_a", "b.*").join(by_key.withColumnRenamed("text", "text_b"), KEY)
         return written(similar(pairs, idf, least), "near")
 
-    members = buckets(texts, idf, ROWS, BANDS)
+    rows, bands = ROWS, BANDS
+    members = buckets(texts, idf, rows, bands)
     centres = members.groupBy("bucket").agg(F.min(F.struct("id", "sketch")).alias("centre"), F.count(F.lit(1)).alias("n"))
-    found = near(members, centres.where("n > 1").select("bucket", F.col("centre.id").alias("_id"), F.col("centre.sketch").alias("_sketch")), F.col("id") != F.col("_id"))
-    members = members.join(components(found), "id", "left").withColumn("top", F.coalesce("top", "id"))
-    parts = members.groupBy("bucket", "top").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket")
-    parts = parts.agg(F.max(F.struct("n", "top")).alias("largest"), F.sum("n").alias("n")).where("n > largest.n")
-    mixed = written(members.join(parts.select("bucket", F.col("largest.top").alias("largest")), "bucket"), "mixed")
-    others = mixed.where("top != largest").select("bucket", F.col("id").alias("_id"), F.col("sketch").alias("_sketch"), F.col("top").alias("_top"))
-    # Two texts outside the largest class would meet twice.
-    across = (F.col("top") != F.col("_top")) & ((F.col("top") == F.col("largest")) | (F.col("id") < F.col("_id")))
-    return found.union(near(mixed, others, across))
+    centres = centres.where("n > 1").select("bucket", F.col("centre.id").alias("_id"), F.col("centre.sketch").alias("_sketch"))
+    found = near(members, centres, F.col("id") != F.col("_id"), rows * bands)
+    while True:
+        members = members.join(components(found), "id", "left").withColumn("top", F.coalesce("top", "id"))
+        parts = members.groupBy("bucket", "top").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket")
+        parts = parts.agg(F.max(F.struct("n", "top")).alias("largest"), F.sum("n").alias("n"))
+        parts = parts.select("bucket", F.col("largest.top").alias("largest"), (F.col("n") - F.col("largest.n")).alias("rest")).where("rest > 0")
+        mixed = written(members.join(parts, "bucket"), "mixed")
+        most = CROWD * bands // BANDS
+        # A crowded bucket tries about two texts as centres, which joins most of a loose group before the next keys.
+        tried = (F.col("rest") <= most) | (F.pmod(F.xxhash64("bucket", "id"), F.col("rest")) < 2)
+        others = mixed.where((F.col("top") != F.col("largest")) & tried)
+        others = others.select("bucket", F.col("id").alias("_id"), F.col("sketch").alias("_sketch"), F.col("top").alias("_top"))
+        found = found.union(near(mixed, others, F.col("top") != F.col("_top"), rows * bands))
+        crowded = written(mixed.where(F.col("rest") > most).select("id.*").distinct(), "crowded")
+        if crowded.isEmpty():
+            return found
+        rows += ROWS
+        bands = math.ceil(BANDS * math.log1p(-(SIMILARITY**ROWS)) / math.log1p(-(SIMILARITY**rows)))
+        members = buckets(by_key.join(crowded, KEY, "left_semi"), idf, rows, bands)
 
 
 def classes(docs: DataFrame, least: float = SIMILARITY, key: str = "doc_id") -> DataFrame:

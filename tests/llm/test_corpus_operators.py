@@ -168,6 +168,23 @@ def test_separate_edits_join_through_their_original(spark):
     assert {r.doc_id: r.class_id for r in found} == {r[0]: r[0] // 100 * 100 for r in rows}
 
 
+def templated_pages(count: int, template: int = 330, own: int = 60) -> list[str]:
+    """Pairs of near copies that share a long template, made up for the test."""
+    shared = [f"menu{i}" for i in range(template)]
+    pages = []
+    for page in range(count):
+        text = shared + [f"p{page}x{i}" for i in range(own)]
+        edited = [f"edit{page}" if i % 80 == 40 else word for i, word in enumerate(text)]
+        pages += [" ".join(text), " ".join(edited)]
+    return pages
+
+
+def test_near_copies_meet_among_pages_of_one_template(spark):
+    rows = [(i, text, None, None) for i, text in enumerate(templated_pages(300))]
+    found = near_duplicates.classes(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.class_id for r in found} == {r[0]: r[0] // 2 * 2 for r in rows}
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.id: r.top for r in components.components(links).collect()}
