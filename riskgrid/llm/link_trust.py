@@ -45,16 +45,24 @@ def with_rule(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     return pages.withColumn("_fit", F.coalesce(*fits)).withColumns({"rule": F.col("_fit.rule"), "verdict": F.col("_fit.verdict")}).drop("_fit")
 
 
-def spread(seeds: DataFrame, edges: DataFrame, rounds: int = 12, damping: float = 0.85) -> DataFrame:
+def spread(seeds: DataFrame, edges: DataFrame, settled: float = 1e-6, damping: float = 0.85) -> DataFrame:
     """Personalised PageRank for each ``kind``: ``seeds`` has ``kind``, ``host`` and ``seed`` (summing to
-    1), ``edges`` has ``kind``, ``source``, ``target`` and ``share`` of the source's score."""
+    1), ``edges`` has ``kind``, ``source``, ``target`` and ``share`` of the source's score.
+
+    Scores spread until a round changes them by less than ``settled`` in all, summed over hosts
+    and kinds.  Each round's change is at most ``damping`` times the last one's, so this ends.
+    """
     ranks = seeds.withColumnRenamed("seed", "score")
-    start = seeds.select("kind", "host", (F.col("seed") * (1 - damping)).alias("score"))
-    for _ in range(rounds):
+    none = F.lit(0.0)
+    start = seeds.select("kind", "host", (F.col("seed") * (1 - damping)).alias("score"), none.alias("before"))
+    while True:
         moved = ranks.withColumnRenamed("host", "source").join(edges, ["kind", "source"])
-        moved = moved.select("kind", F.col("target").alias("host"), (F.col("score") * F.col("share") * damping).alias("score"))
-        ranks = written(moved.union(start).groupBy("kind", "host").agg(F.sum("score").alias("score")), "ranks")
-    return ranks
+        moved = moved.select("kind", F.col("target").alias("host"), (F.col("score") * F.col("share") * damping).alias("score"), none.alias("before"))
+        before = ranks.select("kind", "host", none.alias("score"), F.col("score").alias("before"))
+        both = moved.union(start).union(before).groupBy("kind", "host").agg(F.sum("score").alias("score"), F.sum("before").alias("before"))
+        ranks = written(both, "ranks")
+        if (ranks.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0] or 0.0) < settled:
+            return ranks.drop("before")
 
 
 def judge(pages: DataFrame, links: DataFrame, rules: Sequence[tuple[str, str]], tolerance: float = 1.0) -> DataFrame:

@@ -306,3 +306,10 @@ def test_rules_and_distrust(spark):
         2: ("notexample.com", "/en/", "com/", "allow"), 3: ("bad.net", "/1", "bad.net/", "block"),
         4: ("near.org", "/", None, "block"), 5: ("far.org", "/a", None, "allow"), 6: ("", "", None, "allow"), 7: ("", "", None, "allow"),
     }
+
+
+def test_distrust_reaches_far_hosts(spark):
+    urls = ["x://bad.net/", *[f"x://h{i}.org/" for i in range(1, 16)]]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    links = spark.createDataFrame(list(zip(urls[1:], urls, strict=False)), "source string, target string")
+    assert {r.verdict for r in link_trust.judge(pages, links, [("block", "bad.net/")]).collect()} == {"block"}
