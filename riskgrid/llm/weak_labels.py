@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskgrid.llm import words
+from riskgrid.llm.storage import KEY, text_key
 
 #: Each labeller reads one measure: up to the first bound it votes good, from the second on bad.
 LABELLERS = {
@@ -93,8 +94,9 @@ def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.
     return chance
 
 
-def fit(rows: list[tuple[np.ndarray, float]], rounds: int = 150) -> np.ndarray:
-    """Weights of a logistic scorer over mean feature counts, the last one for all texts alike."""
+def fit(rows: list[tuple[np.ndarray, float, float]], rounds: int = 150) -> np.ndarray:
+    """Weights of a logistic scorer over mean feature counts, the last one for all texts alike.
+    Each row has a text's features, its chance to be good and how many texts it stands for."""
     size = HASHED + SHAPES
     rows = [r for r in rows if len(r[0])]
     weights = np.zeros(size + 1)
@@ -103,11 +105,12 @@ def fit(rows: list[tuple[np.ndarray, float]], rounds: int = 150) -> np.ndarray:
     number = np.concatenate([r[0] for r in rows])
     counts = np.array([len(r[0]) for r in rows])
     starts, chance = np.concatenate(([0], np.cumsum(counts)[:-1])), np.array([r[1] for r in rows])
+    part = np.array([r[2] for r in rows]) / sum(r[2] for r in rows)
     share = np.repeat(2 / counts, counts)
     squares = np.full(size + 1, 1e-8)
     for _ in range(rounds):
         score = np.add.reduceat(weights[number] * share, starts) + weights[-1]
-        error = (1 / (1 + np.exp(-np.clip(score, -50, 50))) - chance) / len(rows)
+        error = (1 / (1 + np.exp(-np.clip(score, -50, 50))) - chance) * part
         slope = np.append(np.bincount(number, np.repeat(error, counts) * share, size), error.sum()) + 1e-6 * weights
         squares += slope**2
         weights -= 0.5 * slope / np.sqrt(squares)
@@ -117,10 +120,11 @@ def fit(rows: list[tuple[np.ndarray, float]], rounds: int = 150) -> np.ndarray:
 def classify(docs: DataFrame, sample: int = 4000, lowest: float = 0.5) -> DataFrame:
     """Add ``label_chance`` (from the votes alone), ``good_chance`` (the scorer's) and ``kept``.
 
-    The votes of all texts are counted; the scorer is fitted on about ``sample`` texts, taken
-    by a hash of the text.  Texts below ``lowest`` are not kept.  Null and empty texts show
-    nothing bad: they get the scorer's chance for a text without features.  Equal texts get
-    equal results.  Columns of these names that ``docs`` brings along give way.
+    The votes of all texts are counted; the scorer is fitted on at most about ``sample`` different
+    texts, taken by a hash of the text.  A text with n copies is n times as likely to be taken;
+    one that is sure to be taken counts by its copies instead.  Texts below ``lowest`` are not
+    kept.  Null and empty texts show nothing bad: they get the scorer's chance for a text
+    without features.  Equal texts get equal results.  Columns of these names that ``docs`` brings along give way.
     """
     docs = docs.drop("label_chance", "good_chance", "kept")
 
@@ -138,16 +142,22 @@ def classify(docs: DataFrame, sample: int = 4000, lowest: float = 0.5) -> DataFr
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, block in words.blocks(batch.column(0).to_pylist()):
+            for first, block in words.blocks(batch.column(0).to_pylist()):
                 found = words.split(block, fold_case=False)
                 number, _ = features(found)
                 parts = [x.astype(np.int32).tobytes() for x in np.split(number, 2 * found.first[1:-1])]
-                yield pa.RecordBatch.from_arrays([pa.array(parts, pa.binary()), pa.array(chances[votes(found) @ powers])], ["numbers", "chance"])
+                stands_for = batch.column(1).slice(first, len(block))
+                yield pa.RecordBatch.from_arrays([pa.array(parts, pa.binary()), pa.array(chances[votes(found) @ powers]), stands_for], ["numbers", "chance", "stands_for"])
 
     share = min(1.0, sample / max(int(patterns.n.sum()), 1))
-    chosen = docs.select("text").where(F.pmod(F.xxhash64(F.lit(5), "text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = chosen.mapInArrow(describe, "numbers binary, chance double").collect()
-    weights = fit([(np.frombuffer(r.numbers, np.int32), r.chance) for r in rows])
+    keyed = text_key(docs.select("text"))
+    expected = F.count(F.lit(1)) * F.lit(share)  # how many copies a sample of rows would have
+    place = F.pmod(F.xxhash64(F.lit(5), "_k1", "_k2"), F.lit(1 << 40)) / (1 << 40)
+    taken = keyed.groupBy(*KEY).agg(expected.alias("expected")).where(place < F.col("expected"))
+    taken = taken.select(*KEY, F.greatest("expected", F.lit(1.0)).alias("stands_for"))
+    chosen = keyed.join(F.broadcast(taken), KEY).groupBy(*KEY).agg(F.first("text").alias("text"), F.first("stands_for").alias("stands_for"))
+    rows = chosen.select("text", "stands_for").mapInArrow(describe, "numbers binary, chance double, stands_for double").collect()
+    weights = fit([(np.frombuffer(r.numbers, np.int32), r.chance, r.stands_for) for r in sorted(rows)])
     kept = [f for f in docs.schema.fields]
     names = [f.name for f in kept] + ["label_chance", "good_chance"]
 

@@ -210,6 +210,16 @@ def test_weak_labels_find_junk(spark):
     assert not any(v for k, v in found.items() if 1000 <= k < 3000)
 
 
+def test_copies_are_drawn_once_with_their_weight(spark, monkeypatch):
+    """However many copies a text has, the fit gets it once, and it counts by its share of the rows."""
+    rows = [(i, prose(i, 60), None, None) for i in range(300)] + [(1000 + i, prose(999, 60), None, None) for i in range(300)]
+    seen, fit = [], weak_labels.fit
+    monkeypatch.setattr(weak_labels, "fit", lambda rows: seen.extend(rows) or fit(rows))
+    weak_labels.classify(spark.createDataFrame(rows, SCHEMA), sample=60)
+    assert len(seen) == len({r[0].tobytes() for r in seen}) < 60
+    assert max(r[2] for r in seen) == pytest.approx(30)
+
+
 def test_sources_meet_their_targets(spark):
     pick = random.Random(2)
     rows = [(i, pick.randint(0, 50), pick.choice(["a", "a", "a", "a", "b", "c", None])) for i in range(900)]
