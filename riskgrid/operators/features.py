@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,75 +12,79 @@ SPLIT_SEED = 42
 TEST_FRACTION = 0.2
 N_FOLDS = 3
 
-# The five numeric features of each encoding, in slot order; slot 5 is the
-# unscaled category code.
+CODE_FEATURE = "top_crime_code"
+# Named feature lists, in the order in which the models see them.
 ENCODINGS = {
-    "linear": ["total_crimes", "unique_crime_types", "mean_hour", "std_hour", "night_prop"],
-    "cyclical": ["total_crimes", "unique_crime_types", "hour_sin", "hour_cos", "night_prop"],
+    "linear": ("total_crimes", "unique_crime_types", "mean_hour", "std_hour", "night_prop", CODE_FEATURE),
+    "cyclical": ("total_crimes", "unique_crime_types", "hour_sin", "hour_cos", "night_prop", CODE_FEATURE),
 }
-CODE_FEATURE = "top_crime_code"
+LINEAR, CYCLICAL = ENCODINGS["linear"], ENCODINGS["cyclical"]
 
 
 def _zero_if_missing(c: Column) -> Column:
     return F.when(c.isNull() | F.isnan(c), F.lit(0.0)).otherwise(c)
 
 
-def raw_features(grid: DataFrame, encoding: str = "linear") -> DataFrame:
-    """Grid rows with x0..x4 (nulls and NaN as 0) and x5 = the category code.
+def slots(values: dict[str, Column], features: tuple[str, ...]) -> list[Column]:
+    """x0, x1, ...: the chosen ``features``, in order, from the columns that hold them."""
+    unknown = [n for n in features if n not in values]
+    if unknown or not features:
+        raise ValueError(f"features must come from {sorted(values)}, not {unknown}")
+    return [values[n].cast("double").alias(f"x{i}") for i, n in enumerate(features)]
+
 
-    In the cyclical encoding the mean hour (null or NaN read as 12) is replaced
-    by its sine and cosine in slots 2 and 3.
+def raw_features(grid: DataFrame, features: tuple[str, ...] = LINEAR) -> DataFrame:
+    """Grid rows with the chosen features as x0, x1, ...; nulls and NaN count as 0.
+
+    For the sine and cosine of the mean hour, a missing hour is read as 12 first.
     """
-    names = ENCODINGS[encoding]
     mean_hour = F.col("mean_hour").cast("double")
-    exprs = {
-        "total_crimes": F.col("total_crimes").cast("double"),
-        "unique_crime_types": F.col("unique_crime_types").cast("double"),
-        "mean_hour": mean_hour,
-        "std_hour": F.col("std_hour").cast("double"),
-        "night_prop": F.col("night_prop").cast("double"),
-    }
-    defaulted = F.when(mean_hour.isNull() | F.isnan(mean_hour), F.lit(float(DEFAULT_HOUR))).otherwise(mean_hour)
-    exprs["hour_sin"] = hour_sin(defaulted)
-    exprs["hour_cos"] = hour_cos(defaulted)
-    cols = [_zero_if_missing(exprs[n]).alias(f"x{i}") for i, n in enumerate(names)]
-    cols.append(F.coalesce(F.col(CODE_FEATURE).cast("double"), F.lit(0.0)).alias("x5"))
-    return grid.select("*", *cols)
-
-
-def feature_stats(df: DataFrame, encoding: str = "linear") -> DataFrame:
-    """position, feature, mean, population std and scale (std, or 1 when 0) of x0..x4."""
-    names = ENCODINGS[encoding]
-    aggs = []
-    for i in range(5):
-        aggs += [F.avg(f"x{i}").alias(f"m{i}"), F.stddev_pop(f"x{i}").alias(f"s{i}")]
-    row = df.agg(*aggs)
+    hour = F.when(mean_hour.isNull() | F.isnan(mean_hour), F.lit(float(DEFAULT_HOUR))).otherwise(mean_hour)
+    names = ("total_crimes", "unique_crime_types", "mean_hour", "std_hour", "night_prop", CODE_FEATURE)
+    values = {n: _zero_if_missing(F.col(n).cast("double")) for n in names}
+    values |= {"hour_sin": hour_sin(hour), "hour_cos": hour_cos(hour)}
+    return grid.select("*", *slots(values, features))
+
+
+def feature_stats(df: DataFrame, features: tuple[str, ...] = LINEAR) -> DataFrame:
+    """position, feature, mean, population std and scale (std, or 1 when 0) of every number.
+
+    The category code has no row: it is a label, not a quantity, and is never scaled.
+    """
+    numbers = [(i, n) for i, n in enumerate(features) if n != CODE_FEATURE]
+    if not numbers:
+        schema = "position int, feature string, mean double, std double, scale double"
+        return df.sparkSession.createDataFrame([], schema)
+    aggs = [f(f"x{i}").alias(f"{a}{i}") for i, _ in numbers for a, f in (("m", F.avg), ("s", F.stddev_pop))]
     items = F.array(
         *[
             F.struct(
                 F.lit(i).alias("position"),
-                F.lit(names[i]).alias("feature"),
+                F.lit(n).alias("feature"),
                 F.col(f"m{i}").alias("mean"),
                 F.col(f"s{i}").alias("std"),
             )
-            for i in range(5)
+            for i, n in numbers
         ]
     )
-    out = row.select(F.inline(items))
+    out = df.agg(*aggs).select(F.inline(items))
     return out.withColumn("scale", F.when(F.col("std") == 0, F.lit(1.0)).otherwise(F.col("std")))
 
 
-def stats_literals(stats_rows: list) -> tuple[list[float], list[float]]:
-    """Means and scales in slot order from collected statistics rows (five rows)."""
-    rows = sorted(stats_rows, key=lambda r: r["position"])
-    return [float(r["mean"]) for r in rows], [float(r["scale"]) for r in rows]
+def stats_literals(stats_rows: list, features: tuple[str, ...] = LINEAR) -> tuple[list[float], list[float]]:
+    """Mean and scale of every slot from collected statistics (one row a number); 0 and 1 for the code."""
+    by_slot = {r["position"]: r for r in stats_rows}
+    pairs = [(by_slot[i]["mean"], by_slot[i]["scale"]) if i in by_slot else (0.0, 1.0) for i in range(len(features))]
+    return [float(m) for m, _ in pairs], [float(s) for _, s in pairs]
+
 
+def scaled_columns(means: list[float], scales: list[float]) -> list[Column]:
+    return [(F.col(f"x{i}") - F.lit(m)) / F.lit(s) for i, (m, s) in enumerate(zip(means, scales))]
 
-def scaled_vector(means: list[float], scales: list[float], prefix: str = "x") -> Column:
-    """array<double>: (x_i - mean_i) / scale_i for the five numbers, then the code."""
-    items = [(F.col(f"{prefix}{i}") - F.lit(means[i])) / F.lit(scales[i]) for i in range(5)]
-    items.append(F.col(f"{prefix}5"))
-    return F.array(*items)
+
+def scaled_vector(means: list[float], scales: list[float]) -> Column:
+    """array<double> of the model inputs: (x - mean) / scale of every slot."""
+    return F.array(*scaled_columns(means, scales))
 
 
 def seeded_split(df: DataFrame, seed: int = SPLIT_SEED, test_fraction: float = TEST_FRACTION) -> DataFrame:
@@ -111,7 +113,3 @@ def with_folds(train: DataFrame, stratify_col: str | None = None, seed: int = SP
     order = ([F.col(stratify_col).asc()] if stratify_col else []) + [h.asc(), F.col("row_id").asc()]
     ranked = global_row_number(train, order, "_fold_rank")
     return ranked.withColumn("fold", ((F.col("_fold_rank") - 1) % k).cast("int")).drop("_fold_rank")
-
-
-def test_rows(n: int, test_fraction: float = TEST_FRACTION) -> int:
-    return int(math.ceil(n * test_fraction))

@@ -1,4 +1,4 @@
-"""The six MLlib tree models, a multiclass wrapper for boosting, and random search.
+"""The six MLlib tree models, a multiclass wrapper for boosting, and their search spaces.
 
 Models read ``features`` (a vector) and produce uniform outputs: regressors a
 ``prediction`` column; classifiers ``probabilities`` (array<double>, one per
@@ -31,14 +31,16 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskgrid.operators.trials import fold_scores
+
 MODEL_SEED = 42
 TREE_DEPTH = 6
-# Smallest leaf of the leaf-bounded boosters: the usual default minimum of
-# training rows per leaf for leaf-wise boosting.
 # Split candidates per feature; MLlib's own 32 are too coarse for long-tailed counts.
 MAX_BINS = 256
 # Boosting saves its running predictions after this many trees, so a lost executor costs at most as many.
 CHECKPOINT_TREES = 50
+# Smallest leaf of the leaf-bounded boosters: the usual default minimum of
+# training rows per leaf for leaf-wise boosting.
 LEAF_BOUNDED_MIN_ROWS = 20
 SEARCH_SEED = 42
 REGRESSOR_SAMPLES = 6
@@ -96,12 +98,13 @@ class OneVsRestBoosted:
 
     @staticmethod
     def fit(df: DataFrame, n_classes: int, **params) -> "OneVsRestBoosted":
-        models = []
-        for k in range(n_classes):
+        def fit_class(k: int) -> GBTClassificationModel:
             binary = df.withColumn("_bin", (F.col("label") == F.lit(float(k))).cast("double"))
-            est = GBTClassifier(labelCol="_bin", seed=MODEL_SEED, **params)
-            models.append(est.fit(binary))
-        return OneVsRestBoosted(models)
+            return GBTClassifier(labelCol="_bin", seed=MODEL_SEED, **params).fit(binary)
+
+        # Side by side: a fit on few rows waits for the scheduler, not for the cores.
+        with ThreadPoolExecutor(max_workers=max(1, n_classes)) as pool:
+            return OneVsRestBoosted(list(pool.map(fit_class, range(n_classes))))
 
     def transform(self, df: DataFrame) -> DataFrame:
         out = df
@@ -170,59 +173,44 @@ def first_argmax(probs):
     return (F.array_position(probs, F.array_max(probs)) - 1).cast("int")
 
 
+def boosting(setting: dict) -> dict:
+    """A sampled setting as trees, depth, rate, min_rows and subsample."""
+    bounded = "leaves" in setting
+    return {
+        "trees": setting["trees"],
+        "depth": depth_for_leaves(setting["leaves"]) if bounded else setting["depth"],
+        "rate": setting["rate"],
+        "min_rows": LEAF_BOUNDED_MIN_ROWS if bounded else 1,
+        "subsample": setting.get("subsample", 1.0),
+    }
+
+
 def fit_model(name: str, setting: dict, df: DataFrame, n_classes: int) -> FittedModel:
     """Fit model kind ``name`` with ``setting`` on rows with ``features`` and ``label``."""
-    common = dict(featuresCol="features", labelCol="label", maxBins=MAX_BINS)
+    common = dict(featuresCol="features", maxBins=MAX_BINS)
     if name == "tree_regressor":
         return FittedModel(name, DecisionTreeRegressor(maxDepth=TREE_DEPTH, seed=MODEL_SEED, **common).fit(df))
     if name == "tree_classifier":
         est = DecisionTreeClassifier(maxDepth=TREE_DEPTH, seed=MODEL_SEED, **common)
         return FittedModel(name, est.fit(df), n_classes)
-    depth = setting.get("depth") or depth_for_leaves(setting["leaves"])
-    params = dict(maxIter=setting["trees"], maxDepth=depth, stepSize=setting["rate"], checkpointInterval=CHECKPOINT_TREES)
-    if "leaves" in setting:
-        params["minInstancesPerNode"] = LEAF_BOUNDED_MIN_ROWS
-    if name in ("boosted_regressor", "leaf_bounded_regressor"):
-        if "subsample" in setting:
-            params["subsamplingRate"] = setting["subsample"]
-        est = GBTRegressor(seed=MODEL_SEED, lossType="squared", **common, **params)
-        return FittedModel(name, est.fit(df))
-    return FittedModel(name, OneVsRestBoosted.fit(df, n_classes, featuresCol="features", maxBins=MAX_BINS, **params), n_classes)
-
-
-def score(name: str, predictions: DataFrame) -> float:
-    """Mean squared error (regressors) or accuracy (classifiers) of ``predictions``."""
+    b = boosting(setting)
+    common |= dict(
+        maxIter=b["trees"], maxDepth=b["depth"], stepSize=b["rate"], minInstancesPerNode=b["min_rows"],
+        subsamplingRate=b["subsample"], checkpointInterval=CHECKPOINT_TREES,
+    )
     if TASK[name] == "regression":
-        return predictions.select(F.avg((F.col("prediction") - F.col("label")) ** 2)).first()[0]
-    return predictions.select(F.avg((F.col("predicted_code").cast("double") == F.col("label")).cast("double"))).first()[0]
+        return FittedModel(name, GBTRegressor(seed=MODEL_SEED, lossType="squared", **common).fit(df))
+    return FittedModel(name, OneVsRestBoosted.fit(df, n_classes, **common), n_classes)
 
 
-def random_search(
-    name: str, train: DataFrame, n_classes: int, parallelism: int = 8
-) -> tuple[dict, list[tuple[dict, float]]]:
-    """Cross-validate each sampled setting over the ``fold`` column.
+def random_search(name: str, sample: DataFrame, n_classes: int) -> list[tuple[dict, float, bool]]:
+    """(setting, mean fold score, chosen) of every sampled setting of ``name``.
 
-    Returns the chosen setting (lowest mean squared error or highest accuracy;
-    ties go to the first sampled) and every (setting, mean fold score).
+    Chosen is the lowest squared error or the highest accuracy; ties go to the first
+    sampled.  ``sample`` has features (array), label and fold; see ``trials``.
     """
     settings = sample_settings(name)
-    folds = sorted(r[0] for r in train.select("fold").distinct().collect())
-    jobs = [(i, f) for i in range(len(settings)) for f in folds]
-
-    def run(job):
-        i, f = job
-        fitted = fit_model(name, settings[i], train.where(F.col("fold") != f), n_classes)
-        return i, score(name, fitted.transform(train.where(F.col("fold") == f)))
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(run, jobs))
-    means = []
-    for i, s in enumerate(settings):
-        vals = [v for j, v in results if j == i and v is not None]
-        means.append((s, sum(vals) / len(vals)))
-    better = (lambda a, b: a < b) if TASK[name] == "regression" else (lambda a, b: a > b)
-    best = 0
-    for i in range(1, len(means)):
-        if better(means[i][1], means[best][1]):
-            best = i
-    return means[best][0], means
+    classes = 0 if TASK[name] == "regression" else n_classes
+    scores = fold_scores(sample, [boosting(s) for s in settings], classes, MAX_BINS)
+    best = scores.index(max(scores) if classes else min(scores))
+    return [(s, v, i == best) for i, (s, v) in enumerate(zip(settings, scores))]

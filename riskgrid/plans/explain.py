@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import os
-
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskgrid.functions.display import score_band
 from riskgrid.operators import features as feat
-from riskgrid.operators import shapley
+from riskgrid.operators import trees
 from riskgrid.operators.ranking import global_row_number
 from riskgrid.plans import training as tr
 from riskgrid.plans.dashboard import published
@@ -22,37 +19,27 @@ SWEEP_LOW, SWEEP_HIGH = 0.05, 0.95
 
 
 def _bundle(spark: SparkSession, data_dir: str) -> tr.Bundle:
-    return tr.load_bundle(spark, tr.ensure_bundle(spark, data_dir), (EXPLAINED,))
+    return tr.ready_bundle(spark, data_dir, (EXPLAINED,))
 
 
-def scaled_rows(spark: SparkSession, data_dir: str, bundle: tr.Bundle, code_zero: bool = False) -> DataFrame:
-    """row_id and the six model inputs s0..s5 of every grid row, scaled as in training."""
-    frame = spark.read.parquet(os.path.join(bundle.path, "frame"))
-    cols = [
-        ((F.col(f"x{i}") - F.lit(bundle.means[i])) / F.lit(bundle.scales[i])).alias(f"s{i}") for i in range(5)
+def scaled_rows(spark: SparkSession, bundle: tr.Bundle, code_zero: bool = False) -> DataFrame:
+    """row_id and the model inputs s0, s1, ... of every grid row, scaled as in training."""
+    inputs = [
+        (F.lit(0.0) if code_zero and name == feat.CODE_FEATURE else c).alias(f"s{i}")
+        for i, (name, c) in enumerate(zip(bundle.features, bundle.scaled()))
     ]
-    cols.append((F.lit(0.0) if code_zero else F.col("x5")).alias("s5"))
-    return frame.select("row_id", *cols)
-
-
-def _trees(spark: SparkSession, bundle: tr.Bundle) -> list[dict]:
-    model = bundle.models[EXPLAINED].model
-    return shapley.load_trees(spark, os.path.join(bundle.path, "models", EXPLAINED), list(model.treeWeights))
-
-
-def _names(bundle: tr.Bundle) -> list[str]:
-    return list(bundle.manifest["features"])
+    return bundle.table(spark, "frame").select("row_id", *inputs)
 
 
 def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact path-dependent Shapley contributions of every feature for every grid row."""
     bundle = _bundle(spark, data_dir)
-    rows = scaled_rows(spark, data_dir, bundle)
-    return shapley.shapley_table(rows, _trees(spark, bundle), names=_names(bundle))
+    leaves = tr.bundle_leaves(spark, bundle, EXPLAINED)
+    return trees.shapley_table(scaled_rows(spark, bundle), leaves, list(bundle.features))
 
 
-#: The slot of each model input in the explanation of a scored point.
-POINT_SLOTS = ["total_crimes", "unique_crime_types", "hour", "std_hour", "night_prop", "category"]
+#: What a model input is called in the explanation of a scored point, where that differs.
+POINT_NAMES = {"mean_hour": "hour", feat.CODE_FEATURE: "category"}
 
 
 def explain_patrol_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,12 +47,12 @@ def explain_patrol_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     figures shown beside it: the score out of 100, its distance from 50 and its colour."""
     bundle = _bundle(spark, data_dir)
     points = scored_points(spark, data_dir).checkpoint()
-    scaled = [((F.col(f"x{i}") - bundle.means[i]) / bundle.scales[i]).alias(f"s{i}") for i in range(5)]
-    inputs = points.select("point_id", *scaled, F.col("x5").alias("s5"))
-    parts = shapley.shapley_table(inputs, _trees(spark, bundle), id_col="point_id", names=POINT_SLOTS)
+    inputs = points.select("point_id", *[c.alias(f"s{i}") for i, c in enumerate(bundle.scaled())])
+    names = [POINT_NAMES.get(n, n) for n in bundle.features]
+    parts = trees.shapley_table(inputs, tr.bundle_leaves(spark, bundle, EXPLAINED), names, "point_id")
     wide = parts.groupBy("point_id").agg(
         F.first("base_value").alias("base_value"),
-        *[F.max(F.when(F.col("feature") == n, F.col("contribution"))).alias(f"contribution_{n}") for n in POINT_SLOTS],
+        *[F.max(F.when(F.col("feature") == n, F.col("contribution"))).alias(f"contribution_{n}") for n in names],
     )
     scores = points.select("point_id", "lat_grid", "lon_grid", F.col("prediction").alias("risk_score"))
     return scores.join(wide, "point_id").withColumns(
@@ -80,9 +67,9 @@ def explain_patrol_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute contribution per feature over all grid rows (category code set to 0)."""
     bundle = _bundle(spark, data_dir)
-    rows = scaled_rows(spark, data_dir, bundle, code_zero=True)
-    contrib = shapley.shapley_table(rows, _trees(spark, bundle), names=_names(bundle))
-    names = _names(bundle)
+    names = list(bundle.features)
+    rows = scaled_rows(spark, bundle, code_zero=True)
+    contrib = trees.shapley_table(rows, tr.bundle_leaves(spark, bundle, EXPLAINED), names)
     pos = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("feature"))
     agg = contrib.groupBy("feature").agg(F.avg(F.abs("contribution")).alias("mean_abs_contribution"))
     ranked = agg.withColumn(
@@ -115,25 +102,11 @@ def sweep_values(df: DataFrame, col: str, points: int = SWEEP_POINTS) -> list[fl
 def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean prediction as each of the first three features sweeps its range (category code 0)."""
     bundle = _bundle(spark, data_dir)
-    rows = scaled_rows(spark, data_dir, bundle, code_zero=True)
-    names = _names(bundle)
-    model = bundle.models[EXPLAINED]
-    parts = []
-    for j in range(3):
-        values = sweep_values(rows, f"s{j}")
-        sweep = F.array(*[F.struct(F.lit(i).alias("point"), F.lit(float(v)).alias("v")) for i, v in enumerate(values)])
-        swept = rows.select("*", F.inline(sweep))
-        inputs = [F.col("v") if i == j else F.col(f"s{i}") for i in range(6)]
-        pred = model.transform(swept.withColumn("features", array_to_vector(F.array(*inputs))))
-        parts.append(
-            pred.groupBy("point")
-            .agg(F.first("v").alias("value"), F.avg("prediction").alias("average_prediction"))
-            .select(F.lit(names[j]).alias("feature"), F.col("point").cast("int"), "value", "average_prediction")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows = scaled_rows(spark, bundle, code_zero=True)
+    sweeps = {slot: sweep_values(rows, f"s{slot}") for slot in range(min(3, len(bundle.features)))}
+    means = trees.sweep_means(rows, tr.bundle_leaves(spark, bundle, EXPLAINED), sweeps, len(bundle.features))
+    names = F.array(*[F.lit(n) for n in bundle.features])
+    return means.select(F.get(names, F.col("slot")).alias("feature"), "point", "value", "average_prediction")
 
 
 def approx_feature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,8 +114,8 @@ def approx_feature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = feat.raw_features(published(spark, data_dir))
     stats = feat.feature_stats(raw).collect()  # five rows
     means, scales = feat.stats_literals(stats)
-    names = feat.ENCODINGS["linear"]
-    scaled = raw.select(*[((F.col(f"x{i}") - F.lit(means[i])) / F.lit(scales[i])).alias(f"s{i}") for i in range(5)])
+    names = feat.LINEAR
+    scaled = raw.select(*[c.alias(f"s{i}") for i, c in enumerate(feat.scaled_columns(means, scales))])
     aggs = []
     for i in range(5):
         q = F.percentile_approx(f"s{i}", [SWEEP_LOW, SWEEP_HIGH], 10000)

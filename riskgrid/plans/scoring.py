@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgrid.functions.display import decode_label
+from riskgrid.functions.hours import hour_cos, hour_sin
 from riskgrid.operators import requests as rq
+from riskgrid.operators import trees
+from riskgrid.operators.features import CODE_FEATURE, slots
 from riskgrid.plans import training as tr
 from riskgrid.plans.dashboard import published
 from riskgrid.plans.matching import patrol_points, point_features
@@ -23,17 +26,20 @@ from riskgrid.sources.store import fresh_folder
 from riskgrid.sources.tables import read_table
 
 
-def _raw_columns(f: DataFrame, hour_col: str = "hour_feature") -> DataFrame:
-    """Rename unscaled point features to the x0..x5 slots of the linear encoding."""
-    return f.select(
-        "*",
-        F.col("f_total_crimes").alias("x0"),
-        F.col("f_unique_crime_types").alias("x1"),
-        F.col(hour_col).alias("x2"),
-        F.col("f_std_hour").alias("x3"),
-        F.col("f_night_prop").alias("x4"),
-        F.col("f_category_code").alias("x5"),
-    )
+def _raw_columns(f: DataFrame, bundle: tr.Bundle) -> DataFrame:
+    """Point features as the columns x0, x1, ... that the bundle's models were trained on."""
+    hour = F.col("hour_feature")
+    values = {
+        "total_crimes": F.col("f_total_crimes"),
+        "unique_crime_types": F.col("f_unique_crime_types"),
+        "mean_hour": hour,
+        "hour_sin": hour_sin(hour),
+        "hour_cos": hour_cos(hour),
+        "std_hour": F.col("f_std_hour"),
+        "night_prop": F.col("f_night_prop"),
+        CODE_FEATURE: F.col("f_category_code"),
+    }
+    return f.select("*", *slots(values, bundle.features))
 
 
 def score_features(features: DataFrame, bundle: tr.Bundle) -> DataFrame:
@@ -47,13 +53,13 @@ def score_features(features: DataFrame, bundle: tr.Bundle) -> DataFrame:
 
 
 def served_bundle(spark: SparkSession, data_dir: str) -> tr.Bundle:
-    return tr.load_bundle(spark, tr.ensure_bundle(spark, data_dir), tr.SERVED)
+    return tr.ready_bundle(spark, data_dir, tr.SERVED)
 
 
 def scored_points(spark: SparkSession, data_dir: str) -> DataFrame:
     bundle = served_bundle(spark, data_dir)
     f = point_features(patrol_points(spark, data_dir), published(spark, data_dir), "point_id")
-    return score_features(_raw_columns(f), bundle)
+    return score_features(_raw_columns(f, bundle), bundle)
 
 
 def score_patrol_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +81,7 @@ def score_patrol_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_requests(valid: DataFrame, grid: DataFrame, bundle: tr.Bundle) -> DataFrame:
     """Answers of typed valid requests: echoed input, matched grid row and prediction."""
     f = point_features(valid, grid, "request_id")
-    s = score_features(_raw_columns(f), bundle)
+    s = score_features(_raw_columns(f, bundle), bundle)
     return s.join(valid.select("request_id", F.col("lat").alias("q_lat"), F.col("lon").alias("q_lon"),
                                F.col("hour").alias("q_hour"), F.col("top_crime_type").alias("q_type")), "request_id").select(
         "request_id",
@@ -131,11 +137,15 @@ def score_risk_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hour_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted risk score at each hour 0-23 for every located patrol point."""
-    bundle = served_bundle(spark, data_dir)
+    """Predicted risk score at each hour 0-23 for every located patrol point.
+
+    All 24 hours of a point are read off the trees' leaves at once; see ``operators.trees``.
+    """
+    name = "boosted_regressor"
+    bundle = tr.ready_bundle(spark, data_dir, (name,))
     f = point_features(patrol_points(spark, data_dir), published(spark, data_dir), "point_id")
-    swept = f.withColumn("curve_hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
-    raw = _raw_columns(swept.withColumn("curve_hour_d", F.col("curve_hour").cast("double")), "curve_hour_d")
-    vec = raw.withColumn("features", bundle.vector())
-    pred = bundle.models["boosted_regressor"].transform(vec)
-    return pred.select("point_id", F.col("curve_hour").cast("int").alias("hour"), F.col("prediction").alias("risk_score"))
+    inputs = _raw_columns(f, bundle).select("point_id", *[c.alias(f"s{i}") for i, c in enumerate(bundle.scaled())])
+    slot = bundle.features.index("mean_hour")
+    hours = [(h - bundle.manifest["means"][slot]) / bundle.manifest["scales"][slot] for h in range(24)]
+    curve = trees.sweep_rows(inputs, tr.bundle_leaves(spark, bundle, name), slot, hours, "point_id", len(bundle.features))
+    return curve.select("point_id", F.col("point").alias("hour"), F.col("prediction").alias("risk_score"))

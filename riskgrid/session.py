@@ -8,8 +8,11 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> SparkSession:
-    """A local session tuned like the cluster profile: AQE on, UI off, Arrow on."""
+def local_session(cores: int = 8, shuffle_partitions: int | None = None, memory: str = "4g") -> SparkSession:
+    """A local session tuned like the cluster profile: AQE on, UI off, Arrow on.
+
+    ``memory`` is the JVM's heap; Python workers need room beside it.
+    """
     parts = shuffle_partitions or cores
     return (
         SparkSession.builder.master(f"local[{cores}]")
@@ -23,7 +26,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .config("spark.driver.memory", "16g")
+        .config("spark.driver.memory", memory)
         # Let Spark remove the lineage checkpoints of this run once unused.
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
