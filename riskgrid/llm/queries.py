@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgrid.llm import (
+    fill_in_middle,
     hidden_markov,
     near_duplicates,
     piece_encoder,
@@ -16,6 +17,7 @@ from riskgrid.llm import (
     spot_signatures,
     storage,
     target_likelihood,
+    target_resampling,
     weak_labels,
     zip_archives,
 )
@@ -79,3 +81,19 @@ def score_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page written to ZIP-packed web archives and read back from them."""
     return zip_archives.archived(table(spark, data_dir, "pages")).drop("url")
+
+
+def resample_to_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of those drawn for it."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return target_resampling.resample(docs, table(spark, data_dir, "benchmark"))
+
+
+def rearrange_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's fill-in-middle form and of the text rebuilt from it."""
+    out = fill_in_middle.transform(table(spark, data_dir, "documents").select("doc_id", "text"))
+    back = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return out.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"),
+    )
