@@ -12,6 +12,7 @@ from riskgrid.llm import (
     hidden_markov,
     near_duplicates,
     piece_encoder,
+    prefix_tree_join,
     repeated_spans,
     source_mix,
     spot_signatures,
@@ -97,3 +98,8 @@ def rearrange_middles(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n", "form", "prefix_chars", "middle_chars",
         F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"),
     )
+
+
+def link_alike_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component of every document among those with 85 percent of four-word sequences in common."""
+    return prefix_tree_join.join(table(spark, data_dir, "documents").select("doc_id", "text"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,3 +49,20 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
         .saveAsTable(table)
     )
     return spark.table(table)
+
+
+@contextmanager
+def in_buckets(df: DataFrame, name: str, *keys: str) -> Iterator[DataFrame]:
+    """``df`` saved in buckets of ``keys``, so that joins on them leave its rows in place.
+
+    The catalog knows the table until the end of the ``with`` block; its files stay.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, name)
+    table = f"{name}_{path.rpartition('-')[2]}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, *keys).option("path", path).format("parquet").saveAsTable(table)
+    try:
+        yield spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
