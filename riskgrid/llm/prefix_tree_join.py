@@ -267,11 +267,11 @@ def join(docs: DataFrame, alike: Alike = Alike()) -> DataFrame:
         if not new.isEmpty():
             joined = written(components(links), "components")
             tops = sets.select("key").join(joined, F.col("key") == F.col("id"), "left").select("key", F.coalesce("top", "key").alias("top"))
-    named = every.join(tops, "key", "left")
-    names = named.where("top is not null").groupBy("top").agg(F.min("doc_id").alias("name"))
-    return named.join(names, "top", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("name", "doc_id").alias("component_id")
-    )
+    # Most documents can have no partner; they stay where they are.
+    lone = every.where("key is null").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
+    named = every.where("key is not null").join(tops, "key")
+    names = named.groupBy("top").agg(F.min("doc_id").alias("name"))
+    return lone.union(named.join(names, "top").select("doc_id", "n", "name"))
 
 
 def candidates(found: DataFrame, tops: DataFrame, alike: Alike, tried: int | None) -> DataFrame:
