@@ -45,9 +45,9 @@ def patrol_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "patrol_points")
 
 
-def match_to_grid(points: DataFrame, grid: DataFrame, id_col: str) -> DataFrame:
-    """Nearest published row of each located point, with all its columns."""
-    return nearest.nearest_rows(points, grid, id_col, row_tie_order(), ROW_PAYLOAD)
+def match_to_grid(points: DataFrame, grid: DataFrame, *carry: str) -> DataFrame:
+    """Nearest published row of each located point: the point's ``carry`` columns and all of the row's."""
+    return nearest.nearest_rows(points, grid, row_tie_order(), ROW_PAYLOAD, list(carry))
 
 
 def nearest_grid_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,20 +59,15 @@ def nearest_grid_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def snap_incidents_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current valid incident moved to its nearest published grid row."""
     current = ingest_incident_log(spark, data_dir)
-    m = match_to_grid(current, published(spark, data_dir), "incident_id")
-    return m.join(current.select("incident_id", "crime_type"), "incident_id").select(
-        "incident_id", "crime_type", "lat_grid", "lon_grid", "nm_pol", "distance"
-    )
+    m = match_to_grid(current, published(spark, data_dir), "incident_id", "crime_type")
+    return m.select("incident_id", "crime_type", "lat_grid", "lon_grid", "nm_pol", "distance")
 
 
 def request_demand_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid requests answered by each published grid row, per client channel."""
     valid = rq.valid_requests(read_table(spark, data_dir, "risk_requests"))
-    m = match_to_grid(valid, published(spark, data_dir), "request_id")
-    joined = m.select("request_id", "lat_grid", "lon_grid", "nm_pol").join(
-        valid.select("request_id", "client", "hour"), "request_id"
-    )
-    return joined.groupBy("lat_grid", "lon_grid", "nm_pol", "client").agg(
+    m = match_to_grid(valid, published(spark, data_dir), "client", "hour")
+    return m.groupBy("lat_grid", "lon_grid", "nm_pol", "client").agg(
         F.count(F.lit(1)).cast("bigint").alias("requests"),
         F.count_if(~F.col("hour").between(0, 23)).cast("bigint").alias("out_of_range_hours"),
     )
@@ -97,9 +92,8 @@ def hour_used(hour: Column, row_mean: Column, fallback: str = "row_mean") -> Col
 def resolve_hour(spark: SparkSession, data_dir: str, fallback: str = "row_mean") -> DataFrame:
     """Hour used for each located patrol point."""
     points = patrol_points(spark, data_dir)
-    m = match_to_grid(points, published(spark, data_dir), "point_id")
-    joined = m.select("point_id", "mean_hour").join(points.select("point_id", "hour"), "point_id")
-    return joined.select("point_id", "hour", hour_used(F.col("hour"), F.col("mean_hour"), fallback).alias("hour_used"))
+    m = match_to_grid(points, published(spark, data_dir), "point_id", "hour")
+    return m.select("point_id", "hour", hour_used(F.col("hour"), F.col("mean_hour"), fallback).alias("hour_used"))
 
 
 def with_category_code(df: DataFrame, grid: DataFrame, col: str = "top_crime_type") -> DataFrame:
@@ -138,15 +132,14 @@ def cyclical_query_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 FEATURE_COLUMNS = ["total_crimes", "unique_crime_types", "hour_feature", "std_hour", "night_prop", "category_code"]
 
 
-def point_features(points: DataFrame, grid: DataFrame, id_col: str, fallback: str = "row_mean") -> DataFrame:
-    """The six unscaled model features of each located point, plus the matched row.
+def point_features(points: DataFrame, grid: DataFrame, *carry: str, fallback: str = "row_mean") -> DataFrame:
+    """The six unscaled model features of each located point, plus its ``carry`` columns and the matched row.
 
     The query's hour sits in the slot trained on the row's mean hour.
     """
-    m = match_to_grid(points, grid, id_col)
     coded = with_category_code(points, grid)
-    joined = m.join(coded.select(id_col, "hour", "category_code", "category_used", "known"), id_col)
-    return joined.select(
+    m = match_to_grid(coded, grid, *carry, "hour", "category_code", "category_used", "known")
+    return m.select(
         "*",
         F.col("total_crimes").cast("double").alias("f_total_crimes"),
         F.col("unique_crime_types").cast("double").alias("f_unique_crime_types"),

@@ -80,10 +80,9 @@ def score_patrol_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_requests(valid: DataFrame, grid: DataFrame, bundle: tr.Bundle) -> DataFrame:
     """Answers of typed valid requests: echoed input, matched grid row and prediction."""
-    f = point_features(valid, grid, "request_id")
-    s = score_features(_raw_columns(f, bundle), bundle)
-    return s.join(valid.select("request_id", F.col("lat").alias("q_lat"), F.col("lon").alias("q_lon"),
-                               F.col("hour").alias("q_hour"), F.col("top_crime_type").alias("q_type")), "request_id").select(
+    asked = {"q_lat": F.col("lat"), "q_lon": F.col("lon"), "q_hour": F.col("hour"), "q_type": F.col("top_crime_type")}
+    f = point_features(valid.withColumns(asked), grid, "request_id", *asked)
+    return score_features(_raw_columns(f, bundle), bundle).select(
         "request_id",
         F.col("q_lat").alias("lat"),
         F.col("q_lon").alias("lon"),

@@ -1,4 +1,4 @@
-"""Point matching: bucketed nearest search against brute force and reference SQL."""
+"""Point matching: nearest search against brute force and reference SQL."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ def test_matching_job_matches_sql_on_odd_rows(spark, odd_dir, name):
     assert_same(getattr(mt, name)(spark, odd_dir), odd_dir, reference_sql(name))
 
 
-def test_bucketed_nearest_equals_brute_force_with_ties(spark):
+def test_nearest_equals_brute_force_with_ties(spark):
     # Two rows equally near the point (0.5, 0.5); the first in key order wins.
     grid = spark.createDataFrame(
         [(0.0, 0.0, "B", 5), (1.0, 1.0, "A", 1), (0.0, 1.0, None, 3), (0.0, 1.0, "C", 2), (40.0, 40.0, "F", 9)],
@@ -42,7 +42,7 @@ def test_bucketed_nearest_equals_brute_force_with_ties(spark):
         "id long, lat double, lon double",
     )
     order = [F.col("nm_pol"), F.col("total_crimes")]
-    got = nearest.nearest_rows(pts, grid, "id", order, ["nm_pol", "total_crimes"]).collect()
+    got = nearest.nearest_rows(pts, grid, order, ["nm_pol", "total_crimes"], ["id"]).collect()
     want = brute_force_nearest(pts, grid, "id", order, ["nm_pol", "total_crimes"]).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
     by_id = {r["id"]: r for r in got}
@@ -80,7 +80,7 @@ def brute_force_nearest(points, grid, id_col, tie_order, payload):
     return best.select(id_col, "_b.distance", "_b.lat_grid", "_b.lon_grid", *[F.col(f"_b.{c}") for c in payload])
 
 
-def test_far_points_use_the_frontier_and_match_brute_force(spark):
+def test_near_and_far_points_match_brute_force(spark):
     import random
 
     rng = random.Random(7)
@@ -94,21 +94,27 @@ def test_far_points_use_the_frontier_and_match_brute_force(spark):
     grid = spark.createDataFrame(rows, "lat_grid double, lon_grid double, nm_pol string, total_crimes long")
     pts = [(k, rng.uniform(-80, 80), rng.uniform(-180, 180)) for k in range(300)]
     pts += [(1000 + k, 20.4 + rng.uniform(-0.5, 0.5), 80.4 + rng.uniform(-0.5, 0.5)) for k in range(100)]
-    pts += [(2000, 60.0, 80.39), (2001, 20.39, -100.0), (2002, -30.0, 200.0), (2003, 20.39, 80.39)]
+    pts += [(2000, 60.0, 80.39), (2001, 20.39, -100.0), (2002, -30.0, 200.0), (2004, 5000.0, -7000.0), (2003, 20.39, 80.39)]
     points = spark.createDataFrame(pts, "id long, lat double, lon double")
     order = [F.col("nm_pol"), F.col("total_crimes")]
-    got = nearest.nearest_rows(points, grid, "id", order, ["nm_pol", "total_crimes"]).collect()
+    got = nearest.nearest_rows(points, grid, order, ["nm_pol", "total_crimes"], ["id"]).collect()
     want = brute_force_nearest(points, grid, "id", order, ["nm_pol", "total_crimes"]).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
 
 
-def test_frontier_is_much_smaller_than_the_area(spark):
-    rows = [(20 + i * 0.02, 80 + j * 0.02, None, 1) for i in range(60) for j in range(60)]
+def test_few_candidates_in_dense_areas_gaps_and_far_away(spark):
+    # A made-up area of 10,000 positions with a gap of one degree in the middle.
+    rows = [(20 + i * 0.02, 80 + j * 0.02, None, 1) for i in range(125) for j in range(125)]
+    rows = [r for r in rows if not (20.7 < r[0] < 21.7 and 80.7 < r[1] < 81.7)]
     grid = spark.createDataFrame(rows, "lat_grid double, lon_grid double, nm_pol string, total_crimes long")
     positions = nearest.representatives(grid, [F.col("nm_pol")], ["nm_pol"])
-    sizes = {r[0]: r[1] for r in nearest.frontiers(positions).groupBy("_dir").count().collect()}
-    assert set(sizes) == {"north", "south", "east", "west"}
-    assert all(n < 3600 / 5 for n in sizes.values())
+    places = {"dense": (20.313, 80.417), "gap": (21.1, 81.3), "north": (60.0, 81.111), "corner": (-50.0, -120.0)}
+    for lat, lon in places.values():
+        point = spark.createDataFrame([(lat, lon)], "lat double, lon double")
+        assert nearest.candidates(point, positions).select(F.max(F.size("near"))).first()[0] <= 4
+    # Many points at once share the lists of their squares.
+    spread = spark.range(2000).select((19 + F.rand(1) * 4).alias("lat"), (79 + F.rand(2) * 4).alias("lon"))
+    assert nearest.candidates(spread.checkpoint(), positions).select(F.max(F.size("near"))).first()[0] <= 60
 
 
 def test_patrol_coverage_small_case(spark, tmp_path):
