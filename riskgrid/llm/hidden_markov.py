@@ -35,6 +35,35 @@ def held_out(key: object) -> bool:
     return zlib.crc32(str(key).encode()) % 5 == 1
 
 
+def word_classes(found: words.Words) -> np.ndarray:
+    """The class of every word, from its last three bytes."""
+    size = found.end - found.start
+    last = [np.where(size > i, found.data[found.end - 1 - i], 0).astype(np.uint64) for i in range(3)]
+    mixed = words.mix((last[2] << np.uint64(16) | last[1] << np.uint64(8) | last[0]) + np.uint64(1))
+    return (mixed % np.uint64(CLASSES)).astype(np.int32)
+
+
+def spell(block: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and class of every word of a block, and each text's number of words.
+
+    A megabyte at a time is split, so that only these three arrays are ever as long as the block.
+    """
+    parts = [split_part(block[first : first + count]) for first, count in parts_of(block)]
+    return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
+
+
+def parts_of(block: list[bytes], most: int = words.BLOCK_BYTES) -> Iterator[tuple[int, int]]:
+    """First text and number of texts of each part of a block; a part ends once it holds ``most`` bytes."""
+    part = np.cumsum([0] + [len(b) for b in block])[:-1] // most
+    starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
+    yield from zip(starts.tolist(), np.diff(np.append(starts, len(block))).tolist())
+
+
+def split_part(part: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    found = words.split(part)
+    return found.hash, word_classes(found), found.counts
+
+
 def encode(docs: DataFrame, key: str) -> DataFrame:
     """Blocks of texts: keys, word counts, tokens as numbers of the block's different words, and
     per word its hash, its class and how often training texts have it."""
@@ -43,19 +72,16 @@ def encode(docs: DataFrame, key: str) -> DataFrame:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             keys = batch.column(0).to_pylist()
-            for first, block in words.blocks(batch.column(1).to_pylist(), BLOCK):
-                found = words.split(block)
-                hashes, one, tokens = np.unique(found.hash, return_index=True, return_inverse=True)
-                end, size = found.end[one], (found.end - found.start)[one]
-                last = [np.where(size > i, found.data[end - 1 - i], 0).astype(np.uint64) for i in range(3)]
-                kinds = words.mix((last[2] << np.uint64(16) | last[1] << np.uint64(8) | last[0]) + np.uint64(1)) % np.uint64(CLASSES)
+            for first, block in words.blocks((t.as_py() for t in batch.column(1)), BLOCK):
+                every, kinds, counts = spell(block)
+                hashes, one, tokens = np.unique(every, return_index=True, return_inverse=True)
                 own = keys[first : first + len(block)]
-                train = np.repeat([not held_out(k) for k in own], found.counts)
+                train = np.repeat([not held_out(k) for k in own], counts)
                 trained = np.bincount(tokens[train], minlength=len(hashes))
                 row = {
-                    "block": [number], "keys": [own], "counts": [found.counts.astype(np.int32).tobytes()],
+                    "block": [number], "keys": [own], "counts": [counts.astype(np.int32).tobytes()],
                     "tokens": [tokens.astype(np.int32).tobytes()], "hashes": [hashes.view(np.int64)],
-                    "classes": [kinds.astype(np.int32)], "trained": [trained],
+                    "classes": [kinds[one]], "trained": [trained],
                 }
                 yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row.values(), types, strict=True)], list(row))
                 number += 1

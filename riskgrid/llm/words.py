@@ -7,7 +7,7 @@ bytes of a block of texts, so the cost per word is a few array operations.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -53,7 +53,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> _HALF)
 
 
-def blocks(texts: Sequence[str | None], most: int = BLOCK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+def blocks(texts: Iterable[str | None], most: int = BLOCK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
     """Consecutive texts as UTF-8 (null: empty), ``most`` bytes or one text at a time."""
     first, size, block = 0, 0, []
     for i, text in enumerate(texts):
