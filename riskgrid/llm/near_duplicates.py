@@ -12,11 +12,13 @@ fresh samples, in so many more bands that similar texts meet as surely as before
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -148,11 +150,14 @@ def similar(pairs: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            both = [t for pair in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True) for t in pair]
             near = np.zeros(batch.num_rows, bool)
-            step = 400  # pairs at a time
-            for at in range(0, len(both), 2 * step):
-                text, hashes, weight = sequences([t.encode("utf-8", "surrogatepass") for t in both[at : at + 2 * step]], idf)
+            sizes = np.cumsum(pc.add(pc.binary_length(batch.column(2)), pc.binary_length(batch.column(3))).to_numpy(False), dtype=np.int64)
+            # About a megabyte of pairs at a time.
+            cuts = [0, *(np.flatnonzero(np.diff(sizes // words.BLOCK_BYTES)) + 1).tolist(), batch.num_rows]
+            for at, end in itertools.pairwise(cuts if batch.num_rows else []):
+                some = batch.slice(at, end - at)
+                both = [t.as_py().encode("utf-8", "surrogatepass") for pair in zip(some.column(2), some.column(3)) for t in pair]
+                text, hashes, weight = sequences(both, idf)
                 order = np.lexsort((hashes, text // 2))
                 text, hashes, weight = text[order], hashes[order], weight[order]
                 new = np.concatenate(([True], (hashes[1:] != hashes[:-1]) | (text[1:] // 2 != text[:-1] // 2)))
@@ -160,7 +165,7 @@ def similar(pairs: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
                 left, right = (np.bincount(member, text % 2 == side) for side in (0, 1))
                 pair, weight = text[new] // 2, weight[new]
                 shared = np.bincount(pair, np.minimum(left, right) * weight)
-                near[at // 2 : at // 2 + len(shared)] = shared >= least * np.bincount(pair, np.maximum(left, right) * weight)
+                near[at : at + len(shared)] = shared >= least * np.bincount(pair, np.maximum(left, right) * weight)
             yield pa.RecordBatch.from_arrays(batch.filter(pa.array(near)).columns[:2], ["a", "b"])
 
     kind = pairs.schema["a"].dataType.simpleString()

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from riskgrid.llm import words
 
 BLANK = "▁"
-CACHED_WORDS = 300_000
+CACHED_WORDS = 50_000
 _WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 
 
@@ -133,9 +133,8 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(pieces)
         for batch in batches:
-            texts = batch.column(batch.num_columns - 1).to_pylist()
-            for first, block in words.blocks(texts):
-                own = [t or "" for t in texts[first : first + len(block)]]
+            for first, block in words.blocks(t.as_py() for t in batch.column(batch.num_columns - 1)):
+                own = [b.decode("utf-8", "surrogatepass") for b in block]
                 ids = [encoder.encode(t) for t in own]
                 sizes = np.array([len(x) for x in ids])
                 lists = pa.ListArray.from_arrays(
