@@ -16,9 +16,20 @@ from riskgrid.llm.queries import WORD
 from riskgrid.llm.storage import written
 
 
+def folded(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` as its text, the ``used`` columns and one column that holds all others and these,
+    so that no result of an operator takes the place of a document's own column."""
+    own = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("_own")
+    return docs.select(*used, own, "text")
+
+
+def unfolded(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select("_own.*", "text").select(*[f"`{c}`" for c in columns])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the weak-label classifier rejects."""
-    return weak_labels.classify(docs).where("kept").select(docs.columns)
+    return unfolded(weak_labels.classify(folded(docs)).where("kept"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,15 +39,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeated_spans(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut long strings that occur more than once out of the texts."""
-    cut = repeated_spans.without_repeats(docs, with_text=True)
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cut = unfolded(repeated_spans.without_repeats(folded(docs, "doc_id"), with_text=True), docs.columns)
+    return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Bring the sources to their target weights; a document that is taken n times has n rows."""
-    sized = docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
+    sized = folded(docs, "doc_id", "source").withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
     times = (F.col("taken") / F.col("size")).cast("int")
-    return source_mix.mix_by_weight(sized).where("taken > 0").withColumn("_n", F.explode(F.sequence(F.lit(1), times))).select(docs.columns)
+    taken = source_mix.mix_by_weight(sized).where("taken > 0")
+    return unfolded(taken.withColumn("_n", F.explode(F.sequence(F.lit(1), times))), docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
