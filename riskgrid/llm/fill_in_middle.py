@@ -97,7 +97,7 @@ def transform(docs: DataFrame, recipe: Recipe = Recipe(), key: str = "doc_id") -
 
     def arrange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, block in words.blocks(batch.column(text_at).to_pylist()):
+            for at, block in words.blocks(words.texts(batch.column(text_at))):
                 rows = batch.slice(at, len(block))
                 h = [rows.column(rows.num_columns - 4 + i).to_numpy(zero_copy_only=False) for i in range(4)]
                 pieces = units(block, recipe.unit)

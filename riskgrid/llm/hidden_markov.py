@@ -72,7 +72,7 @@ def encode(docs: DataFrame, key: str) -> DataFrame:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             keys = batch.column(0).to_pylist()
-            for first, block in words.blocks((t.as_py() for t in batch.column(1)), BLOCK):
+            for first, block in words.blocks(words.texts(batch.column(1)), BLOCK):
                 every, kinds, counts = spell(block)
                 hashes, one, tokens = np.unique(every, return_index=True, return_inverse=True)
                 own = keys[first : first + len(block)]

@@ -45,7 +45,7 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
         for batch in batches:
             copies = batch.column(0).to_numpy()
             total[-1] += copies.sum()
-            for first, block in words.blocks(batch.column(1).to_pylist()):
+            for first, block in words.blocks(words.texts(batch.column(1))):
                 found = words.split(block)
                 each = np.unique(found.text * WORD_BUCKETS + (found.hash % np.uint64(WORD_BUCKETS)).astype(np.int64))
                 total += np.bincount(each % WORD_BUCKETS, copies[first + each // WORD_BUCKETS], WORD_BUCKETS + 1).astype(np.int64)
@@ -123,7 +123,7 @@ def buckets(texts: DataFrame, idf: np.ndarray, rows: int, bands: int) -> DataFra
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, block in words.blocks(batch.column(2).to_pylist()):
+            for first, block in words.blocks(words.texts(batch.column(2))):
                 if not any(b.strip(words.SPACES) for b in block):
                     continue
                 text, hashes, weight = sequences(block, idf)

@@ -133,7 +133,7 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(pieces)
         for batch in batches:
-            for first, block in words.blocks(t.as_py() for t in batch.column(batch.num_columns - 1)):
+            for first, block in words.blocks(words.texts(batch.column(batch.num_columns - 1))):
                 own = [b.decode("utf-8", "surrogatepass") for b in block]
                 ids = [encoder.encode(t) for t in own]
                 sizes = np.array([len(x) for x in ids])

@@ -80,7 +80,7 @@ def text_blocks(docs: DataFrame, alike: Alike) -> DataFrame:
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, block in words.blocks(batch.column(1).to_pylist(), BLOCK_BYTES):
+            for at, block in words.blocks(words.texts(batch.column(1)), BLOCK_BYTES):
                 text, cells = shingles(block, alike.words)
                 sizes = np.bincount(text, minlength=len(block)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskgrid.llm import words
 from riskgrid.llm.storage import KEY, distinct_texts, text_key, written
 from riskgrid.llm.suffixes import common_prefixes, suffix_array
 from riskgrid.llm.words import mix
@@ -68,7 +69,7 @@ def all_segments(texts: DataFrame, length: int, core: int) -> DataFrame:
         for batch in batches:
             keys = [batch.column(i).to_numpy() for i in (0, 1)]
             found, rows = [], []
-            for i, text in enumerate(batch.column(2).to_pylist()):
+            for i, text in enumerate(words.texts(batch.column(2))):
                 raw = text.encode("utf-8", "surrogatepass")
                 if len(raw) >= length:
                     found.append(segments(raw, length, core))
@@ -210,7 +211,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, core: int = CORE, wit
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, copies, found in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)), strict=True):
+            for text, copies, found in zip(*(words.texts(batch.column(i)) for i in (2, 3, 4)), strict=True):
                 raw = text.encode("utf-8", "surrogatepass")
                 if copies > 1 and len(raw) >= length:
                     found = [{"first": 0, "last": len(raw) - length}]

@@ -38,7 +38,7 @@ def sequence_counts(docs: DataFrame, trusted: str, count: int = BUCKETS) -> np.n
         total = np.zeros((2, count), np.int64)
         for batch in batches:
             good = np.array([bool(x) for x in batch.column(1).to_pylist()])
-            for first, block in words.blocks(batch.column(0).to_pylist()):
+            for first, block in words.blocks(words.texts(batch.column(0))):
                 found = words.split(block, fold_case=False)
                 bucket, at = buckets(found, count)
                 total[0] += np.bincount(bucket, minlength=count)

@@ -106,7 +106,7 @@ def bucket_counts(texts: DataFrame, recipe: Recipe) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(recipe.buckets, np.int64)
         for batch in batches:
-            for _, block in words.blocks(batch.column(0).to_pylist()):
+            for _, block in words.blocks(words.texts(batch.column(0))):
                 total += np.bincount(features(block, recipe)[0], minlength=recipe.buckets)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
@@ -136,7 +136,7 @@ def weigh(docs: DataFrame, gain: np.ndarray, recipe: Recipe) -> DataFrame:
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, block in words.blocks(batch.column(batch.num_columns - 1).to_pylist()):
+            for at, block in words.blocks(words.texts(batch.column(batch.num_columns - 1))):
                 bucket, text, n_words = features(block, recipe)
                 total = np.zeros(len(block), np.int64)
                 np.add.at(total, text, gain[bucket])

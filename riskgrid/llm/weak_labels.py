@@ -130,7 +130,7 @@ def classify(docs: DataFrame, sample: int = 4000, lowest: float = 0.5) -> DataFr
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, block in words.blocks(batch.column(0).to_pylist()):
+            for _, block in words.blocks(words.texts(batch.column(0))):
                 rows = votes(words.split(block, fold_case=False)) @ powers
                 kinds, counts = np.unique(rows, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(counts)], ["pattern", "n"])
@@ -142,7 +142,7 @@ def classify(docs: DataFrame, sample: int = 4000, lowest: float = 0.5) -> DataFr
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, block in words.blocks(batch.column(0).to_pylist()):
+            for first, block in words.blocks(words.texts(batch.column(0))):
                 found = words.split(block, fold_case=False)
                 number, _ = features(found)
                 parts = [x.astype(np.int32).tobytes() for x in np.split(number, 2 * found.first[1:-1])]
@@ -163,7 +163,7 @@ def classify(docs: DataFrame, sample: int = 4000, lowest: float = 0.5) -> DataFr
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, block in words.blocks(batch.column(at).to_pylist()):
+            for first, block in words.blocks(words.texts(batch.column(at))):
                 found = words.split(block, fold_case=False)
                 number, text = features(found)
                 total = np.bincount(text, weights[number], len(block)) / np.maximum(found.counts, 1) + weights[-1]

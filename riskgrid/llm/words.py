@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
 SPACES = b" \t\n\x0b\x0c\r"
@@ -53,6 +54,11 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> _HALF)
 
 
+def texts(column: pa.Array) -> Iterator[str | None]:
+    """The values of an Arrow column one by one, so that a batch is never held twice."""
+    return (value.as_py() for value in column)
+
+
 def blocks(texts: Iterable[str | None], most: int = BLOCK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
     """Consecutive texts as UTF-8 (null: empty), ``most`` bytes or one text at a time."""
     first, size, block = 0, 0, []
