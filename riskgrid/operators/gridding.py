@@ -25,7 +25,7 @@ from riskgrid.functions.categories import (
 )
 from riskgrid.functions.geo import CELL_SIZE, cell_centre, cell_index
 from riskgrid.functions.hours import hour_stats_from_sums, synthetic_hour_sums
-from riskgrid.operators.ranking import score_rank_tier
+from riskgrid.operators.ranking import global_row_number, rank_tier, score_rank_tier
 from riskgrid.operators.weighting import present_count_columns
 from riskgrid.session import shared_dir
 
@@ -230,3 +230,42 @@ def build_station_grid(
 ) -> DataFrame:
     """The risk grid from station counts: one row per (cell, station name)."""
     return finish_grid(station_cells(stations, with_hours, overrides), with_hours)
+
+
+LEVEL_COLUMNS = ["level", *KEY, "total_crimes", "unique_crime_types", "top_crime_type", "risk_score", "risk_type"]
+
+
+def build_grid_levels(stations: DataFrame, size: float = CELL_SIZE, coarse: float = 0.1) -> DataFrame:
+    """The risk grid per station within a cell (level ``station``), per cell (``cell``) and per
+    larger cell (``coarse``), from one pass over the reports.
+
+    Scores, ranks and tiers are those of a build of each level alone.
+    """
+    rows = station_category_weights(snap(stations, size=size))
+    rows = rows.withColumns({"_li": cell_index(F.col("lat"), coarse), "_lj": cell_index(F.col("lon"), coarse)})
+    fine, name, large = [F.col("lat_index"), F.col("lon_index")], F.col("nm_pol"), [F.col("_li"), F.col("_lj")]
+    # Columns in the order of their bits in the grouping id: 1 where a level leaves one out.
+    level = F.when(F.grouping_id() == 0b00011, "station").when(F.grouping_id() == 0b00111, "cell").otherwise("coarse")
+    sums = [F.sum(_cat_col(c)).cast("bigint").alias(_cat_col(c)) for c in CATEGORIES]
+    cells = rows.groupingSets([[*fine, name], fine, large], *fine, name, *large).agg(level.alias("level"), *sums)
+    total = reduce(add, [F.col(_cat_col(c)) for c in CATEGORIES])
+    side = F.when(F.col("level") == "coarse", F.lit(float(coarse))).otherwise(F.lit(float(size)))
+    cells = cells.withColumns(
+        {
+            "total_crimes": total,
+            "_i": F.coalesce("lat_index", "_li"),
+            "_j": F.coalesce("lon_index", "_lj"),
+            "lat_grid": F.coalesce("lat_index", "_li").cast("double") * side,
+            "lon_grid": F.coalesce("lon_index", "_lj").cast("double") * side,
+        }
+    ).where("total_crimes > 0")
+    shared_dir(cells.sparkSession)
+    cells = with_top_category(cells.checkpoint())
+    per_level = cells.groupBy("level").agg(F.max("total_crimes").alias("_largest"), F.count(F.lit(1)).alias("_n"))  # three rows
+    scored = cells.join(F.broadcast(per_level), "level").withColumn("risk_score", F.col("total_crimes") / F.col("_largest"))
+    order = [F.col("level"), F.col("risk_score"), F.col("_i"), F.col("_j"), F.col("nm_pol").asc_nulls_first()]
+    ranked = global_row_number(scored, order, "_rank").checkpoint()
+    # Ranks run on from level to level; each level counts from its own first.
+    first = ranked.groupBy("level").agg(F.min("_rank").alias("_first"))  # three rows
+    ranked = ranked.join(F.broadcast(first), "level")
+    return ranked.withColumn("risk_type", rank_tier(F.col("_rank") - F.col("_first") + 1, F.col("_n"))).select(*LEVEL_COLUMNS)

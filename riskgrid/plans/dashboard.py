@@ -23,9 +23,25 @@ def grid_key_order() -> list[Column]:
     return [F.col("lat_grid").asc(), F.col("lon_grid").asc(), F.col("nm_pol").asc_nulls_first()]
 
 
+# What a column that a saved grid lacks reads as; for the hour statistics also a missing value.
+GRID_DEFAULTS = {
+    "mean_hour": float(DEFAULT_HOUR),
+    "std_hour": 0.0,
+    "night_prop": 0.0,
+    "risk_type": "unknown",
+    "nm_pol": "Unknown",
+    "top_crime_type": "Unknown",
+}
+
+
 def published(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published grid as stored."""
-    return read_table(spark, data_dir, "published_grid")
+    """The published grid as stored, from its Parquet table or else its CSV export.
+
+    A column that the file lacks is filled with the default for a missing one.
+    """
+    stored = read_table(spark, data_dir, "published_grid")
+    lacking = [f for f in schemas.PUBLISHED_GRID.fields if f.name not in stored.columns]
+    return stored.withColumns({f.name: F.lit(GRID_DEFAULTS.get(f.name)).cast(f.dataType) for f in lacking}) if lacking else stored
 
 
 def _nan_or_null(c: Column) -> Column:
@@ -35,14 +51,7 @@ def _nan_or_null(c: Column) -> Column:
 def prepare_grid(raw: DataFrame) -> DataFrame:
     """Declared types, string categories, defaults for missing hour statistics and
     for absent columns, plus the cyclical encoding of the mean hour."""
-    defaults = {
-        "mean_hour": F.lit(float(DEFAULT_HOUR)),
-        "std_hour": F.lit(0.0),
-        "night_prop": F.lit(0.0),
-        "risk_type": F.lit("unknown"),
-        "nm_pol": F.lit("Unknown"),
-        "top_crime_type": F.lit("Unknown"),
-    }
+    defaults = {name: F.lit(value) for name, value in GRID_DEFAULTS.items()}
     cols = []
     for field in schemas.PUBLISHED_GRID.fields:
         name = field.name

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskgrid.functions.categories import CATEGORIES, COUNT_COLUMNS, MIN_TOP_DIVERSITY
+from riskgrid.functions.geo import CELL_SIZE
 from riskgrid.operators import gridding, weighting
 from riskgrid.operators.ranking import global_row_number
 from riskgrid.session import work_path
 from riskgrid.sources.store import SnapshotTable
-from riskgrid.sources.tables import read_table, read_station_reports as _read_station_file, table_path
+from riskgrid.sources.tables import CSV_OPTIONS, read_table, split_station_file, read_station_reports as _read_station_file, table_path
 
 log = logging.getLogger("riskgrid")
 
@@ -201,7 +202,7 @@ def save_grid(grid: DataFrame, out_dir: str) -> DataFrame:
     grid.write.mode("errorifexists").parquet(parquet_dir)
     saved = spark.read.parquet(parquet_dir)
     csv_dir = table.new_path("grid_csv")
-    saved.write.mode("errorifexists").option("header", True).csv(csv_dir)
+    saved.write.mode("errorifexists").options(**CSV_OPTIONS).csv(csv_dir)
     table.commit_paths({"grid": parquet_dir, "grid_csv": csv_dir})
     return saved
 
@@ -233,6 +234,24 @@ def build_risk_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_grid_build(spark, table_path(data_dir, "station_reports"), work_path(spark, "station_grid"))
 
 
+def load_station_file(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Load the station file at ``path`` into the station table under ``out_dir`` and return
+    the malformed records, which go to a quarantine table beside it."""
+    good, bad = split_station_file(spark, path)
+    table = SnapshotTable(spark, out_dir)
+    table.write({"stations": good, "quarantine": bad})
+    return table.read("quarantine")
+
+
+def risk_grid_levels(spark: SparkSession, data_dir: str, size: float = CELL_SIZE, coarse: float = 0.1) -> DataFrame:
+    """The risk grid for every map zoom: per station within a cell of ``size`` degrees, per
+    cell, and per ``coarse`` cell, each level scored and tiered on its own."""
+    levels = gridding.build_grid_levels(stations(spark, data_dir), size, coarse)
+    table = SnapshotTable(spark, work_path(spark, "grid_levels"))
+    table.write({"levels": levels})
+    return table.read("levels")
+
+
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows at each stage of the station grid build."""
     st = stations(spark, data_dir)
