@@ -1,62 +1,88 @@
 """Incremental incident jobs over the feed read as a stream.
 
-1. A keyed stateful step (``applyInPandasWithState`` on incident_id) keeps
-   each incident's latest record in the stream's state store.  For every
-   incident a micro-batch changes, it emits the previous latest record
-   (``old``) and the new one (``new``); older or repeated deliveries emit
-   nothing.  The state store checkpoints only changed keys, so the cost of a
-   batch follows the batch, not the size of the feed.
-2. ``foreachBatch`` validates both records with the ingestion rules and turns
-   them into signed contributions (-1 for the old, +1 for the new version,
-   when valid) to two small state tables:
-
-   * ``daily``  incidents per (cell, day of occurrence), so late and corrected
-     reports revise past days;
-   * ``cells``  per (cell, station name) category counts and hour sums, from
-     which the incident-based risk grid is finished after every batch.
-
-   Those tables are committed together with the batch id, so a batch replayed
-   after a restart finds its id committed and changes nothing.  The new
-   records go to a change log under the batch id (overwritten on replay); the
-   current-incidents table is the latest logged record of each incident.
-3. Compaction folds the logged batches the stream has committed into one base
-   snapshot (the latest record per incident, with its batch), committed with
-   the last batch it covers.  Readers take the base plus only the batches
-   logged after it, so a read does not grow with the stream's history.
+1. A streaming ``max_by`` keeps each incident's latest record in the stream's state store,
+   inside the JVM, and hands every micro-batch the records of the incidents it touched.
+2. ``foreachBatch`` looks up what these records replace, only for the ids in the batch, and
+   turns old and new versions into signed contributions (-1 and +1, when valid):
+
+   * ``daily``  incidents per (cell, day of occurrence), so late and corrected reports
+     revise past days;
+   * ``cells``  per (cell, station name) category counts and hour sums, from which the
+     incident-based risk grid is finished when it is read.
+
+   Records and contributions go to the batch's own folder, and a marker written last makes
+   them count.  So a batch costs what it brings, no table is rewritten, and a batch replayed
+   after a stop finds its marker and changes nothing.
+3. Compaction folds finished batches into one base: the latest record per incident, and the
+   sums.  Readers take the base and the few batches after it.
+
+Records are kept in folders by ranges of incident ids.  Ids are given out in order, so most
+batches concern few ranges, and a lookup opens only those.
 """
 
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from riskgrid import schemas
 from riskgrid.functions.categories import CATEGORIES
 from riskgrid.operators import gridding
 from riskgrid.operators import incidents as inc
-from riskgrid.sources.store import SnapshotTable, complete_attempt, fresh_folder, list_names
-from riskgrid.streaming import latest
+from riskgrid.session import shared_dir
+from riskgrid.sources.store import SnapshotTable, complete_attempt, create_text, fresh_folder, list_names
 from riskgrid.streaming.source import read_stream, run_once
 
+DONE = "_DONE"
+# Ids per range of incident ids, as a power of two.
+ID_RANGE_BITS = 20
 _CELL_SUMS = [gridding._cat_col(c) for c in CATEGORIES] + ["h_n", "h_sum", "h_sumsq", "h_night"]
-
-
-def _as_records(df: DataFrame) -> DataFrame:
-    """Back from the text form to typed feed records."""
-    return df.select(
-        *([F.col("version")] if "version" in df.columns else []),
-        "incident_id",
-        "nm_pol",
-        "crime_type",
-        "lat",
-        "lon",
-        F.col("occurred_at").cast("timestamp_ntz").alias("occurred_at"),
-        F.col("reported_at").cast("timestamp_ntz").alias("reported_at"),
-        F.col("recorded_at").cast("timestamp_ntz").alias("recorded_at"),
-    )
+_RECORD = (
+    "incident_id long, nm_pol string, crime_type string, lat double, lon double, "
+    "occurred_at timestamp_ntz, reported_at timestamp_ntz, recorded_at timestamp_ntz, batch long, id_range long"
+)
+# Stored tables: schema, and for sums the columns that are added up.
+_TABLES = {
+    "records": _RECORD,
+    "daily": "lat_index long, lon_index long, day date, incidents long",
+    "cells": "lat_index long, lon_index long, nm_pol string, " + ", ".join(f"{c} long" for c in _CELL_SUMS),
+}
+_SUMS = {"daily": (["lat_index", "lon_index", "day"], ["incidents"]), "cells": (["lat_index", "lon_index", "nm_pol"], _CELL_SUMS)}
+
+
+@dataclass(frozen=True)
+class IncidentState:
+    """The tables that the incident stream keeps below ``root``."""
+
+    spark: SparkSession
+    root: str
+
+    @property
+    def base(self) -> SnapshotTable:
+        return SnapshotTable(self.spark, os.path.join(self.root, "base"))
+
+    def batch_folder(self, batch: int) -> str:
+        return os.path.join(self.root, "log", f"b{batch:010d}")
+
+    def finished(self, after: int = -1) -> list[tuple[int, str]]:
+        """(batch id, folder) of every finished batch after ``after``."""
+        names = [n for n in list_names(self.spark, os.path.join(self.root, "log")) if int(n[1:]) > after]
+        found = [(int(n[1:]), complete_attempt(self.spark, os.path.join(self.root, "log", n), DONE)) for n in names]
+        return sorted((b, p) for b, p in found if p)
+
+    def read(self, table: str, before: int | None = None) -> DataFrame:
+        """The stored rows of ``table``: those of the base and of the finished batches (``before`` one)."""
+        base = self.base.commit()
+        paths = [p for b, p in self.finished(-1 if base is None else base.batch) if before is None or b < before]
+        parts = ([base.paths[table]] if base else []) + [os.path.join(p, table) for p in paths]
+        frames = [self.spark.read.schema(_TABLES[table]).parquet(p) for p in parts]
+        out = self.spark.createDataFrame([], _TABLES[table])
+        for frame in frames:
+            out = out.unionByName(frame)
+        return out
 
 
 def _contributions(valid: DataFrame, sign: int) -> tuple[DataFrame, DataFrame]:
@@ -79,204 +105,122 @@ def _contributions(valid: DataFrame, sign: int) -> tuple[DataFrame, DataFrame]:
     return daily, cells
 
 
-def apply_changes(store: SnapshotTable, changes: DataFrame, batch_id: int) -> None:
-    """Apply one micro-batch of (old, new) record pairs to the log and state tables.
+def _latest_by_batch(records: DataFrame) -> DataFrame:
+    """The record of the latest batch per incident (one record per incident and batch)."""
+    cols = [c for c in inc.RECORD_COLUMNS if c != "incident_id"] + ["batch", "id_range"]
+    latest = records.groupBy("incident_id").agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_r"))
+    return latest.select("incident_id", "_r.*")
 
-    The pairs are written once to the change log under the batch id and read
-    back, so the stateful step of the stream runs once per batch.  A batch
-    replayed after a stop reuses its complete log attempt, if one exists.
-    """
-    spark = changes.sparkSession
-    commit = store.commit()
-    if commit is not None and batch_id <= commit.batch:
-        run_once(changes)
-        return  # already applied before a restart
-    batch_dir = os.path.join(store.root, "log", f"b{batch_id:010d}")
-    log_path = complete_attempt(spark, batch_dir)
-    if log_path is None:
-        log_path = fresh_folder(batch_dir, "a")
-        _as_records(changes).withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode(
-            "errorifexists"
-        ).parquet(log_path)
-    else:
-        run_once(changes)
-    logged = spark.read.parquet(log_path).drop("batch")
-    new = logged.where(F.col("version") == "new").drop("version")
-    old = logged.where(F.col("version") == "old").drop("version")
-    plus_daily, plus_cells = _contributions(inc.current_valid(inc.with_reason(new)), 1)
-    minus_daily, minus_cells = _contributions(inc.current_valid(inc.with_reason(old)), -1)
-    daily_delta = plus_daily.unionByName(minus_daily)
-    cells_delta = plus_cells.unionByName(minus_cells)
-    prev_daily, prev_cells = store.read("daily"), store.read("cells")
-    if prev_daily is not None:
-        daily_delta = daily_delta.unionByName(prev_daily)
-        cells_delta = cells_delta.unionByName(prev_cells)
-    daily = (
-        daily_delta.groupBy("lat_index", "lon_index", "day")
-        .agg(F.sum("incidents").cast("bigint").alias("incidents"))
-        .where(F.col("incidents") != 0)
-    )
-    cells = (
-        cells_delta.groupBy("lat_index", "lon_index", "nm_pol")
-        .agg(*[F.sum(c).cast("bigint").alias(c) for c in _CELL_SUMS])
-        .where(F.col("h_n") != 0)
-    )
-    daily_path, cells_path, grid_path = store.new_path("daily"), store.new_path("cells"), store.new_path("grid")
-    daily.write.mode("errorifexists").parquet(daily_path)
-    cells.write.mode("errorifexists").parquet(cells_path)
-    # The grid depends on the largest total, so it is re-finished from the
-    # (small) cell state after every batch.
-    grid_from_cells(spark.read.parquet(cells_path)).write.mode("errorifexists").parquet(grid_path)
-    store.commit_paths({"daily": daily_path, "cells": cells_path, "grid": grid_path}, batch_id)
 
+def _summed(rows: DataFrame, table: str) -> DataFrame:
+    keys, sums = _SUMS[table]
+    return rows.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])
 
-def grid_from_cells(cells: DataFrame) -> DataFrame:
-    """The incident-based risk grid from per-cell sums."""
-    agg = gridding.aggregate_cells(cells, with_hours=True)
-    return gridding.finish_grid(agg, with_hours=True)
 
+def _added_up(rows: DataFrame, table: str) -> DataFrame:
+    """The sums over everything so far, without groups that no incident is left in."""
+    return _summed(rows, table).where(F.col("incidents" if table == "daily" else "h_n") != 0)
 
-def changes_stream(stream: DataFrame) -> DataFrame:
-    """(old, new) latest-record pairs of the incidents each micro-batch changes."""
-    text = stream.select(
-        "incident_id",
-        "nm_pol",
-        "crime_type",
-        "lat",
-        "lon",
-        F.col("occurred_at").cast("string").alias("occurred_at"),
-        F.col("reported_at").cast("string").alias("reported_at"),
-        F.col("recorded_at").cast("string").alias("recorded_at"),
-        F.date_format("recorded_at", "yyyyMMddHHmmssSSSSSS").alias("order_key"),
-    )
-    # Timestamps travel as their wall-clock text (exact, independent of the
-    # session time zone) with a fixed-width sort key of recorded_at.
-    return text.groupBy("incident_id").applyInPandasWithState(
-        latest.latest_per_incident, latest.OUTPUT_SCHEMA, latest.STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+
+def replaced(state: IncidentState, records: DataFrame, batch_id: int) -> DataFrame:
+    """The batch's records that are news, each with the record it replaces as ``old`` (or null)."""
+    # One number a range; a batch of new incidents has a few, late corrections add some.
+    ranges = [r[0] for r in records.select("id_range").distinct().collect()]
+    known = state.read("records", before=batch_id).where(F.col("id_range").isin(ranges))
+    known = _latest_by_batch(known.join(records.select("incident_id"), "incident_id", "left_semi"))
+    old = known.select(F.col("incident_id").alias("_id"), F.struct(*inc.RECORD_COLUMNS).alias("old"))
+    both = records.join(old, F.col("incident_id") == F.col("_id"), "left")
+    return both.where(F.col("old").isNull() | (F.col("recorded_at") > F.col("old.recorded_at")))
+
+
+def apply_changes(state: IncidentState, newest: DataFrame, batch_id: int) -> None:
+    """Apply one micro-batch: the latest record of every incident that it touched."""
+    spark = newest.sparkSession
+    if complete_attempt(spark, state.batch_folder(batch_id), DONE) is not None:
+        run_once(newest)
+        return  # already applied before a restart
+    attempt = fresh_folder(state.batch_folder(batch_id), "a")
+    records_path = os.path.join(attempt, "records")
+    keyed = newest.withColumns(
+        {"batch": F.lit(batch_id).cast("bigint"), "id_range": F.shiftright("incident_id", ID_RANGE_BITS)}
     )
+    keyed.write.partitionBy("id_range").parquet(records_path)
+    shared_dir(spark)
+    news = replaced(state, spark.read.schema(_RECORD).parquet(records_path), batch_id).checkpoint()
+    new, old = news.select(*inc.RECORD_COLUMNS), news.where("old is not null").select("old.*")
+    plus = _contributions(inc.current_valid(inc.with_reason(new)), 1)
+    minus = _contributions(inc.current_valid(inc.with_reason(old)), -1)
+    for table, added, taken in zip(_SUMS, plus, minus):
+        _summed(added.unionByName(taken), table).write.parquet(os.path.join(attempt, table))
+    create_text(spark, os.path.join(attempt, DONE), "")
+
+
+def changes_stream(stream: DataFrame) -> DataFrame:
+    """The latest record of every incident that a micro-batch touches."""
+    return inc.latest_versions(stream)
 
 
 def run(spark: SparkSession, feed_path: str, root: str, max_files_per_trigger: int | None = None,
-        available_now: bool = True, compact_after: int = 20) -> SnapshotTable:
+        available_now: bool = True, compact_after: int = 20) -> IncidentState:
     """Consume the incident feed at ``feed_path`` into the state under ``root``.
 
-    With ``available_now`` the stream processes what has arrived and stops,
-    then compacts the change log once ``compact_after`` committed batches have
-    been logged since the last compaction; otherwise it keeps running in the
-    background and ``compact_log`` is run on a schedule of the user's choosing.
+    With ``available_now`` the stream processes what has arrived and stops, then folds
+    finished batches into the base once ``compact_after`` of them are waiting; otherwise it
+    keeps running in the background and ``compact_log`` is run on a schedule of the user's
+    choosing.
     """
-    store = SnapshotTable(spark, os.path.join(root, "state"))
+    state = IncidentState(spark, root)
     stream = read_stream(spark, feed_path, schemas.INCIDENT_LOG, max_files_per_trigger)
     writer = (
         changes_stream(stream)
-        .writeStream.foreachBatch(lambda df, bid: apply_changes(store, df, bid))
+        .writeStream.foreachBatch(lambda df, batch_id: apply_changes(state, df, batch_id))
         .outputMode("update")
         .option("checkpointLocation", os.path.join(root, "checkpoint"))
     )
     if available_now:
         writer.trigger(availableNow=True).start().awaitTermination()
-        compact_log(store, min_batches=compact_after)
+        compact_log(state, min_batches=compact_after)
     else:
         writer.start()
-    return store
-
-
-# Columns of a logged latest record and of the compacted base.
-_LOGGED_SCHEMA = (
-    "incident_id long, nm_pol string, crime_type string, lat double, lon double, "
-    "occurred_at timestamp_ntz, reported_at timestamp_ntz, recorded_at timestamp_ntz, batch long"
-)
-
-
-def _logged_batches(store: SnapshotTable, after: int = -1) -> list[tuple[int, str]]:
-    """(batch id, folder) of every batch after ``after`` whose change log was
-    written completely; folders of earlier batches are not opened."""
-    log_root = os.path.join(store.root, "log")
-    found = []
-    for name in list_names(store.spark, log_root):
-        batch = int(name[1:])
-        if batch <= after:
-            continue
-        path = complete_attempt(store.spark, os.path.join(log_root, name))
-        if path:
-            found.append((batch, path))
-    return sorted(found)
-
+    return state
 
-def _base_store(store: SnapshotTable) -> SnapshotTable:
-    return SnapshotTable(store.spark, os.path.join(store.root, "compacted"))
 
+def compact_log(state: IncidentState, min_batches: int = 1) -> int:
+    """Fold finished batches into the base; return the last batch that it covers (-1: none).
 
-def _new_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return spark.read.parquet(*paths).where(F.col("version") == "new").drop("version")
-
-
-def _latest_by_batch(records: DataFrame) -> DataFrame:
-    """The record of the latest batch per incident (one record per incident and batch)."""
-    cols = [c for c in inc.RECORD_COLUMNS if c != "incident_id"] + ["batch"]
-    latest = records.groupBy("incident_id").agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_r"))
-    return latest.select("incident_id", *[F.col(f"_r.{c}").alias(c) for c in cols])
-
-
-def compact_log(store: SnapshotTable, min_batches: int = 1) -> int:
-    """Fold committed change-log batches into the base snapshot; return the last
-    batch the base covers (-1 when there is none).
-
-    Only batches the stream has committed are folded, so a batch that may still
-    be replayed is never part of the base.  The new base is written to a fresh
-    folder and committed with its last batch; a compaction stopped half-way
-    leaves the previous base current.  Nothing is folded while fewer than
-    ``min_batches`` committed batches wait.
+    The new base is written to fresh folders and committed with its last batch, so a
+    compaction stopped half-way leaves the previous one current.  Nothing is folded while
+    fewer than ``min_batches`` wait.
     """
-    spark = store.spark
-    applied = store.commit()
-    base_store = _base_store(store)
-    base = base_store.commit()
+    base = state.base.commit()
     upto = -1 if base is None else base.batch
-    if applied is None:
-        return upto
-    waiting = [(b, p) for b, p in _logged_batches(store, upto) if b <= applied.batch]
+    waiting = state.finished(upto)
     if not waiting or len(waiting) < min_batches:
         return upto
-    merged = _new_records(spark, [p for _, p in waiting])
-    if base is not None:
-        merged = base_store.read("latest").unionByName(merged)
-    path = base_store.new_path("latest")
-    _latest_by_batch(merged).write.mode("errorifexists").parquet(path)
     last = waiting[-1][0]
-    base_store.commit_paths({"latest": path}, last)
+    paths = {table: state.base.new_path(table) for table in _TABLES}
+    _latest_by_batch(state.read("records", before=last + 1)).write.partitionBy("id_range").parquet(paths["records"])
+    for table in _SUMS:
+        _added_up(state.read(table, before=last + 1), table).write.parquet(paths[table])
+    state.base.commit_paths(paths, last)
     return last
 
 
-def _latest_logged(store: SnapshotTable) -> DataFrame:
-    spark = store.spark
-    base_store = _base_store(store)
-    base = base_store.commit()
-    upto = -1 if base is None else base.batch
-    frames = [] if base is None else [base_store.read("latest")]
-    paths = [p for _, p in _logged_batches(store, upto)]
-    if paths:
-        frames.append(_new_records(spark, paths))
-    if not frames:
-        frames.append(spark.createDataFrame([], _LOGGED_SCHEMA))
-    records = frames[0]
-    for more in frames[1:]:
-        records = records.unionByName(more)
-    return inc.with_reason(_latest_by_batch(records).drop("batch"))
+def _latest_records(state: IncidentState) -> DataFrame:
+    return inc.with_reason(_latest_by_batch(state.read("records")).select(*inc.RECORD_COLUMNS))
 
 
-def current_table(store: SnapshotTable) -> DataFrame:
-    """Current valid incidents: the latest logged record of each incident, when valid."""
-    return inc.current_valid(_latest_logged(store)).select(*inc.CURRENT_COLUMNS)
+def current_table(state: IncidentState) -> DataFrame:
+    """Current valid incidents: the latest record of each incident, when valid."""
+    return inc.current_valid(_latest_records(state)).select(*inc.CURRENT_COLUMNS)
 
 
-def quarantine_table(store: SnapshotTable) -> DataFrame:
-    return inc.quarantined(_latest_logged(store))
+def quarantine_table(state: IncidentState) -> DataFrame:
+    return inc.quarantined(_latest_records(state))
 
 
-def daily_table(store: SnapshotTable) -> DataFrame:
-    d = store.read("daily")
-    return d.select(
+def daily_table(state: IncidentState) -> DataFrame:
+    return _added_up(state.read("daily"), "daily").select(
         gridding.cell_centre(F.col("lat_index")).alias("lat_grid"),
         gridding.cell_centre(F.col("lon_index")).alias("lon_grid"),
         "day",
@@ -284,5 +228,6 @@ def daily_table(store: SnapshotTable) -> DataFrame:
     )
 
 
-def grid_table(store: SnapshotTable) -> DataFrame:
-    return store.read("grid")
+def grid_table(state: IncidentState) -> DataFrame:
+    """The incident-based risk grid, finished from the per-cell sums."""
+    return gridding.finish_grid(gridding.aggregate_cells(_added_up(state.read("cells"), "cells"), with_hours=True), with_hours=True)

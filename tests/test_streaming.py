@@ -48,7 +48,7 @@ def test_stream_in_batches_with_restart_equals_batch(spark, odd_dir, feed_parts)
         for j, f in enumerate(_files_of(part)):
             os.link(f, os.path.join(landing, f"f{i}_{j}.parquet"))
     store = sinc.run(spark, landing, root, max_files_per_trigger=1)
-    assert store.commit().batch >= 4
+    assert store.finished()[-1][0] >= 4
 
     current = pi.current_incidents(spark, odd_dir)
     assert _rows(sinc.current_table(store)) == _rows(current.select(*sinc.inc.CURRENT_COLUMNS))
@@ -71,67 +71,73 @@ def test_stream_in_batches_with_restart_equals_batch(spark, odd_dir, feed_parts)
             assert a == b or (isinstance(a, float) and abs(a - b) <= 1e-9 * max(1.0, abs(b)))
 
 
+def _land(parts, landing, start=0):
+    for i, part in enumerate(parts, start=start):
+        for j, f in enumerate(_files_of(part)):
+            os.link(f, os.path.join(landing, f"f{i}_{j}.parquet"))
+
+
 def test_compacted_log_reads_like_the_full_log(spark, odd_dir, feed_parts):
     landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
     root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
-    for i, part in enumerate(feed_parts[:2]):
-        for j, f in enumerate(_files_of(part)):
-            os.link(f, os.path.join(landing, f"f{i}_{j}.parquet"))
-    store = sinc.run(spark, landing, root, max_files_per_trigger=1, compact_after=1)
-    first = store.commit().batch
-    assert sinc.compact_log(store) == first  # nothing new: the base stays
-    for i, part in enumerate(feed_parts[2:], start=2):
-        for j, f in enumerate(_files_of(part)):
-            os.link(f, os.path.join(landing, f"f{i}_{j}.parquet"))
+    _land(feed_parts[:2], landing)
+    state = sinc.run(spark, landing, root, max_files_per_trigger=1, compact_after=1)
+    first = state.base.commit().batch
+    assert sinc.compact_log(state) == first  # nothing new: the base stays
+    _land(feed_parts[2:], landing, start=2)
     # Not compacted yet: the base covers the first run, the log holds the rest.
-    store = sinc.run(spark, landing, root, max_files_per_trigger=1, compact_after=1000)
-    assert store.commit().batch > first
+    state = sinc.run(spark, landing, root, max_files_per_trigger=1, compact_after=1000)
+    assert state.finished()[-1][0] > first == state.base.commit().batch
     want = _rows(pi.current_incidents(spark, odd_dir).select(*sinc.inc.CURRENT_COLUMNS))
-    assert _rows(sinc.current_table(store)) == want
-    assert sinc.compact_log(store, min_batches=1) == store.commit().batch
-    assert _rows(sinc.current_table(store)) == want
-    assert _rows(sinc.quarantine_table(store)) == _rows(pi.incident_quarantine(spark, odd_dir))
+    daily = _rows(sinc.daily_table(state))
+    assert _rows(sinc.current_table(state)) == want
+    assert sinc.compact_log(state, min_batches=1) == state.finished()[-1][0]
+    assert _rows(sinc.current_table(state)) == want and _rows(sinc.daily_table(state)) == daily
+    assert _rows(sinc.quarantine_table(state)) == _rows(pi.incident_quarantine(spark, odd_dir))
 
 
-def test_compaction_leaves_uncommitted_batches_in_the_log(spark, feed_parts):
-    from riskgrid.sources.store import fresh_folder
-
-    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
-    store = sinc.run(spark, feed_parts[0], root, compact_after=1000)
-    last = store.commit().batch
-    # A complete log for the next batch, as a stream stopped before its commit leaves it.
-    logged = dict(sinc._logged_batches(store))
-    pending = fresh_folder(os.path.join(store.root, "log", f"b{last + 1:010d}"), "a")
-    spark.read.parquet(logged[last]).withColumn("batch", F.lit(last + 1).cast("bigint")).write.parquet(pending)
-    assert sinc.compact_log(store, min_batches=1) == last
-    assert sinc._base_store(store).commit().batch == last
-    assert [b for b, _ in sinc._logged_batches(store, last)] == [last + 1]
-
-
-def test_replayed_batch_changes_nothing(spark, odd_dir, feed_parts):
+@pytest.mark.parametrize("stop", ["before", "after"])
+def test_stream_stopped_around_a_batchs_end_loses_and_repeats_nothing(spark, odd_dir, feed_parts, monkeypatch, stop):
+    landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
     root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
-    store = sinc.run(spark, feed_parts[0], root)
-    before = store.commit()
-    daily_before = _rows(sinc.daily_table(store))
-    feed = spark.read.parquet(feed_parts[1])
-    changes = feed.select(
-        "incident_id",
-        F.lit("new").alias("version"),
-        "nm_pol",
-        "crime_type",
-        "lat",
-        "lon",
-        F.col("occurred_at").cast("string").alias("occurred_at"),
-        F.col("reported_at").cast("string").alias("reported_at"),
-        F.col("recorded_at").cast("string").alias("recorded_at"),
-        F.date_format("recorded_at", "yyyyMMddHHmmssSSSSSS").alias("order_key"),
-    )
-    sinc.apply_changes(store, changes, before.batch)  # same id as the last committed batch
-    assert store.commit() == before
-    assert _rows(sinc.daily_table(store)) == daily_before
-    # Running again with nothing new keeps the same state.
-    again = sinc.run(spark, feed_parts[0], root)
-    assert again.commit() == before
+    _land(feed_parts, landing)
+    finish = sinc.create_text
+
+    def stops(spark, path, text):
+        if "b0000000002" in path:
+            if stop == "after":
+                finish(spark, path, text)
+            raise RuntimeError("the machine went away")
+        finish(spark, path, text)
+
+    monkeypatch.setattr(sinc, "create_text", stops)
+    with pytest.raises(Exception, match="the machine went away"):
+        sinc.run(spark, landing, root, max_files_per_trigger=1)
+    monkeypatch.setattr(sinc, "create_text", finish)
+    state = sinc.run(spark, landing, root, max_files_per_trigger=1)
+    current = pi.current_incidents(spark, odd_dir)
+    assert _rows(sinc.current_table(state)) == _rows(current.select(*sinc.inc.CURRENT_COLUMNS))
+    assert sinc.daily_table(state).agg(F.sum("incidents")).first()[0] == gridding.snap(current).count()
+    again = _rows(sinc.daily_table(state))
+    assert _rows(sinc.daily_table(sinc.run(spark, landing, root))) == again  # nothing new
+
+
+def test_stream_has_no_python_step(spark, feed_parts):
+    from riskgrid import schemas
+    from riskgrid.streaming.source import read_stream
+
+    plan = sinc.changes_stream(read_stream(spark, feed_parts[0], schemas.INCIDENT_LOG))._jdf.queryExecution().toString()
+    assert "Aggregate" in plan and "Pandas" not in plan and "Python" not in plan
+
+
+def test_registered_stream_jobs_agree_with_the_batch_jobs(spark, odd_dir):
+    from riskgrid.plans import streams
+
+    current = pi.current_incidents(spark, odd_dir)
+    assert _rows(streams.stream_incident_upsert(spark, odd_dir)) == _rows(current.select(*sinc.inc.CURRENT_COLUMNS))
+    assert streams.stream_daily_cell_counts(spark, odd_dir).agg(F.sum("incidents")).first()[0] == gridding.snap(current).count()
+    grid = streams.stream_incident_grid(spark, odd_dir).select("lat_grid", "lon_grid", "nm_pol", "total_crimes", "risk_type")
+    assert sorted(map(tuple, grid.collect()), key=str) == sorted(map(tuple, pi.build_risk_grid_from_incidents(spark, odd_dir).select(*grid.columns).collect()), key=str)
 
 
 def test_request_stream_answers_each_request_once(spark, sf001):
