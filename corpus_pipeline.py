@@ -16,6 +16,15 @@ from riskgrid.llm.queries import WORD
 from riskgrid.llm.storage import written
 
 
+# Rows that go to a Python worker at once.  Texts are long: Spark's own 10,000 would fill
+# tens of megabytes on both sides.
+BATCH_ROWS = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
 def folded(docs: DataFrame, *used: str) -> DataFrame:
     """``docs`` as its text, the ``used`` columns and one column that holds all others and these,
     so that no result of an operator takes the place of a document's own column."""
@@ -29,16 +38,19 @@ def unfolded(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the weak-label classifier rejects."""
+    small_batches(spark)
     return unfolded(weak_labels.classify(folded(docs)).where("kept"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each class of near duplicates."""
+    small_batches(spark)
     return near_duplicates.one_of_each(docs)
 
 
 def cut_repeated_spans(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut long strings that occur more than once out of the texts."""
+    small_batches(spark)
     cut = unfolded(repeated_spans.without_repeats(folded(docs, "doc_id"), with_text=True), docs.columns)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
@@ -53,6 +65,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Spell the texts in vocabulary pieces."""
+    small_batches(spark)
     return piece_encoder.encode(docs, piece_encoder.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
 
 
