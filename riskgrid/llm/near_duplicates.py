@@ -118,7 +118,9 @@ def likely(a: str, b: str, samples: int, least: float) -> Column:
 
 
 def buckets(texts: DataFrame, idf: np.ndarray, rows: int, bands: int) -> DataFrame:
-    """``id``, ``sketch`` and ``bucket`` of every text that has words, once for each band of ``rows`` samples."""
+    """``id``, ``rare``, ``sketch`` and ``bucket`` of every text that has words, once for each band of
+    ``rows`` samples.  ``rare`` is the mean weight of its sequences: of a text and edited versions
+    of it, the text itself has the least, because every edit brings sequences that no other has."""
     seeds = words.mix((np.arange(1, rows * bands + 1, dtype=np.uint64) + np.uint64((rows - ROWS) << 32)) * _ODD)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,16 +135,17 @@ def buckets(texts: DataFrame, idf: np.ndarray, rows: int, bands: int) -> DataFra
                 often = np.diff(np.append(new, len(text)))
                 text, hashes, weight = text[new], hashes[new], weight[new] * often
                 starts = np.flatnonzero(np.concatenate(([True], text[1:] != text[:-1])))
+                rare = np.add.reduceat(weight, starts, dtype=np.float64) / np.diff(np.append(starts, len(text)))
                 samples = sample(hashes, np.log(weight).astype(np.float32), starts, seeds)
                 keys = np.broadcast_to(np.arange(bands, dtype=np.uint64), (len(samples), bands))
                 for i in range(rows):
                     keys = words.mix(keys * _ODD + samples[:, i::rows] + np.uint64(1))
                 at = pa.array(first + text[starts])
                 lists = [pa.FixedSizeListArray.from_arrays(pa.array(x.view(np.int64).ravel()), x.shape[1]).cast(pa.list_(pa.int64())) for x in (sketch(samples), keys)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), *lists], [*KEY, "sketch", "keys"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), pa.array(rare), *lists], [*KEY, "rare", "sketch", "keys"])
 
-    signed = texts.select(*KEY, "text").mapInArrow(sign, "_k1 long, _k2 long, sketch array<long>, keys array<long>")
-    return written(signed, "signed").select(F.struct(*KEY).alias("id"), "sketch", F.explode("keys").alias("bucket"))
+    signed = texts.select(*KEY, "text").mapInArrow(sign, "_k1 long, _k2 long, rare double, sketch array<long>, keys array<long>")
+    return written(signed, "signed").select(F.struct(*KEY).alias("id"), "rare", "sketch", F.explode("keys").alias("bucket"))
 
 
 def similar(pairs: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
@@ -187,7 +190,7 @@ def links(texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
 
     rows, bands = ROWS, BANDS
     members = buckets(texts, idf, rows, bands)
-    centres = members.groupBy("bucket").agg(F.min(F.struct("id", "sketch")).alias("centre"), F.count(F.lit(1)).alias("n"))
+    centres = members.groupBy("bucket").agg(F.min(F.struct("rare", "id", "sketch")).alias("centre"), F.count(F.lit(1)).alias("n"))
     centres = centres.where("n > 1").select("bucket", F.col("centre.id").alias("_id"), F.col("centre.sketch").alias("_sketch"))
     found = near(members, centres, F.col("id") != F.col("_id"), rows * bands)
     while True:
