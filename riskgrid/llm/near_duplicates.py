@@ -7,7 +7,9 @@ whole band meet in a bucket.  There each is first compared, word for word, with
 which joins large groups at little cost; then texts of different classes are compared with
 each other, so that every similar pair that meets ends up in one class.  Where too many
 unlike texts meet, as pages of one template do, they are dealt out again by longer keys from
-fresh samples, in so many more bands that similar texts meet as surely as before.
+fresh samples, in so many more bands that similar texts meet as surely as before.  What only
+one of these texts has can match nothing, so a text with too much of its own is left out,
+and two texts are only compared if the rest of both could still be alike enough.
 """
 
 from __future__ import annotations
@@ -75,6 +77,33 @@ def sequences(block: list[bytes], idf: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
 
 
+def weighted_sets(block: list[bytes], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text index, hash and weight of each different sequence of a text, in order."""
+    text, hashes, weight = sequences(block, idf)
+    order = np.lexsort((hashes, text))
+    text, hashes, weight = text[order], hashes[order], weight[order]
+    new = np.flatnonzero(np.concatenate(([True], (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1]))))
+    often = np.diff(np.append(new, len(text)))
+    return text[new], hashes[new], weight[new] * often
+
+
+def private_weights(texts: DataFrame, idf: np.ndarray) -> DataFrame:
+    """``id`` and ``private``: what those sequences of a text weigh that no other of ``texts`` has."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, block in words.blocks(words.texts(batch.column(2))):
+                text, hashes, weight = weighted_sets(block, idf)
+                at = pa.array(first + text)
+                columns = [pa.array(hashes.view(np.int64)), batch.column(0).take(at), batch.column(1).take(at), pa.array(weight.astype(np.float64))]
+                yield pa.RecordBatch.from_arrays(columns, ["sequence", *KEY, "weight"])
+
+    spelled = texts.select(*KEY, "text").mapInArrow(spell, "sequence long, _k1 long, _k2 long, weight double")
+    owners = spelled.groupBy("sequence").agg(F.count(F.lit(1)).alias("n"), F.first(F.struct(*KEY, "weight")).alias("own"))
+    alone = owners.where("n = 1").select(F.struct(*[f"own.{k}" for k in KEY]).alias("id"), "own.weight")
+    return alone.groupBy("id").agg(F.sum("weight").alias("private"))
+
+
 def sample(hashes: np.ndarray, log_weight: np.ndarray, starts: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """One consistent sample a seed of each weighted set; the sets begin at ``starts``.
 
@@ -117,10 +146,21 @@ def likely(a: str, b: str, samples: int, least: float) -> Column:
     return differ <= samples * chance + 5 * (samples * chance * (1 - chance)) ** 0.5
 
 
+def possible(least: float) -> Column:
+    """Whether two texts could be ``least`` alike if they had in common all that others have too."""
+    shared = F.least(F.col("whole") - F.col("private"), F.col("_whole") - F.col("_private"))
+    # A little less is enough, as sums of weights are rounded.
+    return shared * (1 + least) >= (F.col("whole") + F.col("_whole")) * (least - 1e-4)
+
+
 def buckets(texts: DataFrame, idf: np.ndarray, rows: int, bands: int) -> DataFrame:
-    """``id``, ``rare``, ``sketch`` and ``bucket`` of every text that has words, once for each band of
-    ``rows`` samples.  ``rare`` is the mean weight of its sequences: of a text and edited versions
-    of it, the text itself has the least, because every edit brings sequences that no other has."""
+    """``id``, ``rare``, ``whole``, ``sketch`` and ``bucket`` of every text that has words, once for each
+    band of ``rows`` samples.
+
+    ``whole`` is the weight of all its sequences and ``rare`` their mean weight: of a text and
+    edited versions of it, the text itself has the least, because every edit brings sequences
+    that no other has.
+    """
     seeds = words.mix((np.arange(1, rows * bands + 1, dtype=np.uint64) + np.uint64((rows - ROWS) << 32)) * _ODD)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,24 +168,22 @@ def buckets(texts: DataFrame, idf: np.ndarray, rows: int, bands: int) -> DataFra
             for first, block in words.blocks(words.texts(batch.column(2))):
                 if not any(b.strip(words.SPACES) for b in block):
                     continue
-                text, hashes, weight = sequences(block, idf)
-                order = np.lexsort((hashes, text))
-                text, hashes, weight = text[order], hashes[order], weight[order]
-                new = np.flatnonzero(np.concatenate(([True], (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1]))))
-                often = np.diff(np.append(new, len(text)))
-                text, hashes, weight = text[new], hashes[new], weight[new] * often
+                text, hashes, weight = weighted_sets(block, idf)
                 starts = np.flatnonzero(np.concatenate(([True], text[1:] != text[:-1])))
-                rare = np.add.reduceat(weight, starts, dtype=np.float64) / np.diff(np.append(starts, len(text)))
+                whole = np.add.reduceat(weight, starts, dtype=np.float64)
+                rare = whole / np.diff(np.append(starts, len(text)))
                 samples = sample(hashes, np.log(weight).astype(np.float32), starts, seeds)
                 keys = np.broadcast_to(np.arange(bands, dtype=np.uint64), (len(samples), bands))
                 for i in range(rows):
                     keys = words.mix(keys * _ODD + samples[:, i::rows] + np.uint64(1))
                 at = pa.array(first + text[starts])
                 lists = [pa.FixedSizeListArray.from_arrays(pa.array(x.view(np.int64).ravel()), x.shape[1]).cast(pa.list_(pa.int64())) for x in (sketch(samples), keys)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), pa.array(rare), *lists], [*KEY, "rare", "sketch", "keys"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), pa.array(rare), pa.array(whole), *lists], names)
 
-    signed = texts.select(*KEY, "text").mapInArrow(sign, "_k1 long, _k2 long, rare double, sketch array<long>, keys array<long>")
-    return written(signed, "signed").select(F.struct(*KEY).alias("id"), "rare", "sketch", F.explode("keys").alias("bucket"))
+    names = [*KEY, "rare", "whole", "sketch", "keys"]
+    kinds = ["long", "long", "double", "double", "array<long>", "array<long>"]
+    signed = texts.select(*KEY, "text").mapInArrow(sign, ", ".join(map(" ".join, zip(names, kinds))))
+    return written(signed, "signed").select(F.struct(*KEY).alias("id"), "rare", "whole", "sketch", F.explode("keys").alias("bucket"))
 
 
 def similar(pairs: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
@@ -182,19 +220,25 @@ def links(texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
 
     def near(members: DataFrame, others: DataFrame, fit: Column, samples: int) -> DataFrame:
         """The similar pairs of ``members`` and ``others`` that share a bucket and ``fit``."""
-        pairs = members.join(others, "bucket").where(fit & likely("sketch", "_sketch", samples, least))
+        pairs = members.join(others, "bucket").where(fit & possible(least) & likely("sketch", "_sketch", samples, least))
         pairs = pairs.select(F.least("id", "_id").alias("a"), F.greatest("id", "_id").alias("b")).distinct()
         pairs = pairs.select("a", "b", "a.*").join(by_key.withColumnRenamed("text", "text_a"), KEY)
         pairs = pairs.select("a", "b", "text_a", "b.*").join(by_key.withColumnRenamed("text", "text_b"), KEY)
         return written(similar(pairs, idf, least), "near")
 
     rows, bands = ROWS, BANDS
-    members = buckets(texts, idf, rows, bands)
-    centres = members.groupBy("bucket").agg(F.min(F.struct("rare", "id", "sketch")).alias("centre"), F.count(F.lit(1)).alias("n"))
-    centres = centres.where("n > 1").select("bucket", F.col("centre.id").alias("_id"), F.col("centre.sketch").alias("_sketch"))
+    own = ["id", "whole", "private", "sketch"]
+    members = buckets(texts, idf, rows, bands).withColumn("private", F.lit(0.0))
+    centres = members.groupBy("bucket").agg(F.min(F.struct("rare", *own)).alias("centre"), F.count(F.lit(1)).alias("n"))
+    centres = centres.where("n > 1").select("bucket", *[F.col(f"centre.{c}").alias(f"_{c}") for c in own])
     found = near(members, centres, F.col("id") != F.col("_id"), rows * bands)
     while True:
-        members = members.join(components(found), "id", "left").withColumn("top", F.coalesce("top", "id"))
+        members = members.drop("private").join(components(found), "id", "left").withColumn("top", F.coalesce("top", "id"))
+        several = members.groupBy("bucket").agg(F.min("top").alias("low"), F.max("top").alias("high")).where("low != high")
+        members = written(members.join(several.select("bucket"), "bucket"), "several")
+        private = private_weights(by_key.join(members.select("id.*").distinct(), KEY, "left_semi"), idf)
+        members = members.join(private, "id", "left").fillna(0.0, ["private"]).where(F.col("private") <= (1 - least + 1e-4) * F.col("whole"))
+        members = written(members, "members")
         parts = members.groupBy("bucket", "top").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket")
         parts = parts.agg(F.max(F.struct("n", "top")).alias("largest"), F.sum("n").alias("n"))
         parts = parts.select("bucket", F.col("largest.top").alias("largest"), (F.col("n") - F.col("largest.n")).alias("rest")).where("rest > 0")
@@ -203,14 +247,14 @@ def links(texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
         # A crowded bucket tries about two texts as centres, which joins most of a loose group before the next keys.
         tried = (F.col("rest") <= most) | (F.pmod(F.xxhash64("bucket", "id"), F.col("rest")) < 2)
         others = mixed.where((F.col("top") != F.col("largest")) & tried)
-        others = others.select("bucket", F.col("id").alias("_id"), F.col("sketch").alias("_sketch"), F.col("top").alias("_top"))
+        others = others.select("bucket", *[F.col(c).alias(f"_{c}") for c in (*own, "top")])
         found = found.union(near(mixed, others, F.col("top") != F.col("_top"), rows * bands))
         crowded = written(mixed.where(F.col("rest") > most).select("id.*").distinct(), "crowded")
         if crowded.isEmpty():
             return found
         rows += ROWS
         bands = math.ceil(BANDS * math.log1p(-(SIMILARITY**ROWS)) / math.log1p(-(SIMILARITY**rows)))
-        members = buckets(by_key.join(crowded, KEY, "left_semi"), idf, rows, bands)
+        members = buckets(by_key.join(crowded, KEY, "left_semi"), idf, rows, bands).withColumn("private", F.lit(0.0))
 
 
 def classes(docs: DataFrame, least: float = SIMILARITY, key: str = "doc_id") -> DataFrame:

@@ -7,6 +7,7 @@ import itertools
 import math
 import random
 import zipfile
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -185,6 +186,43 @@ def test_near_copies_meet_among_pages_of_one_template(spark):
     assert {r.doc_id: r.class_id for r in found} == {r[0]: r[0] // 2 * 2 for r in rows}
 
 
+def weighted_similarity(texts: list[str]) -> dict[tuple[int, int], float]:
+    """The weighted Jaccard similarity of every two texts, worked out plainly."""
+    split = [t.split() for t in texts]
+    documents = Counter(word for words in split for word in set(words))
+    rare = {word: math.log1p(len(texts) / n) for word, n in documents.items()}
+    sets = []
+    for words in split:
+        runs = Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+        sets.append({run: n * sum(rare[w] for w in run) / 5 for run, n in runs.items()})
+    found = {}
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        shared = sum(min(w, sets[b].get(run, 0)) for run, w in sets[a].items())
+        found[a, b] = shared / (sum(sets[a].values()) + sum(sets[b].values()) - shared)
+    return found
+
+
+def test_near_duplicates_among_loosely_alike_texts_equal_brute_force(spark):
+    """One page with none to eight words changed, made up for the test: most pairs lie around the threshold."""
+    draw = random.Random(5)
+    page = [f"word{i}" for i in range(300)]
+    texts = []
+    for n in range(260):
+        changed = set(draw.sample(range(300), n % 9))
+        texts.append(" ".join(f"edit{n}x{i}" if i in changed else word for i, word in enumerate(page)))
+    texts = sorted(set(texts))
+    alike = weighted_similarity(texts)
+    found = near_duplicates.classes(spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], SCHEMA)).collect()
+    classes = {r.doc_id: r.class_id for r in found}
+    near = [pair for pair, value in alike.items() if value >= 0.8]
+    assert len(near) > 1000
+    assert sum(classes[a] == classes[b] for a, b in near) >= 0.99 * len(near)
+    partners = {i for pair, value in alike.items() if value >= 0.799 for i in pair}
+    alone = set(classes) - partners
+    assert len(alone) > 20
+    assert all(classes[i] == i and sum(c == i for c in classes.values()) == 1 for i in alone)
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.id: r.top for r in components.components(links).collect()}
