@@ -1,7 +1,7 @@
 """Incremental incident jobs over the feed read as a stream.
 
-1. A streaming ``max_by`` keeps each incident's latest record in the stream's state store,
-   inside the JVM, and hands every micro-batch the records of the incidents it touched.
+1. Every micro-batch is reduced to the latest record of each incident that it touches.  What
+   came before is only in the stored tables, so no executor's memory grows with the feed.
 2. ``foreachBatch`` looks up what these records replace, only for the ids in the batch, and
    turns old and new versions into signed contributions (-1 and +1, when valid):
 
@@ -16,14 +16,16 @@
 3. Compaction folds finished batches into one base: the latest record per incident, and the
    sums.  Readers take the base and the few batches after it.
 
-Records are kept in folders by ranges of incident ids.  Ids are given out in order, so most
-batches concern few ranges, and a lookup opens only those.
+Files of records are sorted by incident id and carry the range of ids that a record is in.
+Ids are given out in order, so most batches concern few ranges, and a lookup skips the parts
+of a file that hold others.  A batch writes as many files as it has tasks, however many ranges.
 """
 
 from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +36,7 @@ from riskgrid.operators import gridding
 from riskgrid.operators import incidents as inc
 from riskgrid.session import shared_dir
 from riskgrid.sources.store import SnapshotTable, complete_attempt, create_text, fresh_folder, list_names
-from riskgrid.streaming.source import read_stream, run_once
+from riskgrid.streaming.source import read_stream
 
 DONE = "_DONE"
 # Ids per range of incident ids, as a power of two.
@@ -73,16 +75,24 @@ class IncidentState:
         found = [(int(n[1:]), complete_attempt(self.spark, os.path.join(self.root, "log", n), DONE)) for n in names]
         return sorted((b, p) for b, p in found if p)
 
-    def read(self, table: str, before: int | None = None) -> DataFrame:
-        """The stored rows of ``table``: those of the base and of the finished batches (``before`` one)."""
+    def parts(self, table: str, before: int | None = None) -> list[str]:
+        """Folders with the rows of ``table``: the base's and those of the finished batches (``before`` one)."""
         base = self.base.commit()
         paths = [p for b, p in self.finished(-1 if base is None else base.batch) if before is None or b < before]
-        parts = ([base.paths[table]] if base else []) + [os.path.join(p, table) for p in paths]
-        frames = [self.spark.read.schema(_TABLES[table]).parquet(p) for p in parts]
-        out = self.spark.createDataFrame([], _TABLES[table])
-        for frame in frames:
-            out = out.unionByName(frame)
-        return out
+        return ([base.paths[table]] if base else []) + [os.path.join(p, table) for p in paths]
+
+    def read(self, table: str, before: int | None = None) -> DataFrame:
+        """The stored rows of ``table``."""
+        parts = self.parts(table, before)
+        if not parts:
+            return self.spark.createDataFrame([], _TABLES[table])
+        return self.spark.read.schema(_TABLES[table]).parquet(*parts)
+
+    def latest(self, before: int | None = None) -> DataFrame:
+        """The latest stored record of every incident."""
+        records = self.read("records", before)
+        # The base and each batch hold one record an incident.
+        return _latest_stored(records) if len(self.parts("records", before)) > 1 else records
 
 
 def _contributions(valid: DataFrame, sign: int) -> tuple[DataFrame, DataFrame]:
@@ -105,10 +115,11 @@ def _contributions(valid: DataFrame, sign: int) -> tuple[DataFrame, DataFrame]:
     return daily, cells
 
 
-def _latest_by_batch(records: DataFrame) -> DataFrame:
-    """The record of the latest batch per incident (one record per incident and batch)."""
+def _latest_stored(records: DataFrame) -> DataFrame:
+    """The latest record per incident; of equally late ones, that which was stored first."""
     cols = [c for c in inc.RECORD_COLUMNS if c != "incident_id"] + ["batch", "id_range"]
-    latest = records.groupBy("incident_id").agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_r"))
+    order = F.struct("recorded_at", -F.col("batch"))
+    latest = records.groupBy("incident_id").agg(F.max_by(F.struct(*cols), order).alias("_r"))
     return latest.select("incident_id", "_r.*")
 
 
@@ -127,37 +138,39 @@ def replaced(state: IncidentState, records: DataFrame, batch_id: int) -> DataFra
     # One number a range; a batch of new incidents has a few, late corrections add some.
     ranges = [r[0] for r in records.select("id_range").distinct().collect()]
     known = state.read("records", before=batch_id).where(F.col("id_range").isin(ranges))
-    known = _latest_by_batch(known.join(records.select("incident_id"), "incident_id", "left_semi"))
+    known = _latest_stored(known.join(records.select("incident_id"), "incident_id", "left_semi"))
     old = known.select(F.col("incident_id").alias("_id"), F.struct(*inc.RECORD_COLUMNS).alias("old"))
     both = records.join(old, F.col("incident_id") == F.col("_id"), "left")
-    return both.where(F.col("old").isNull() | (F.col("recorded_at") > F.col("old.recorded_at")))
+    later = (F.col("recorded_at") > F.col("old.recorded_at")) | F.col("old.recorded_at").isNull()
+    return both.where(F.col("old").isNull() | (F.col("recorded_at").isNotNull() & later))
 
 
 def apply_changes(state: IncidentState, newest: DataFrame, batch_id: int) -> None:
     """Apply one micro-batch: the latest record of every incident that it touched."""
     spark = newest.sparkSession
     if complete_attempt(spark, state.batch_folder(batch_id), DONE) is not None:
-        run_once(newest)
         return  # already applied before a restart
     attempt = fresh_folder(state.batch_folder(batch_id), "a")
     records_path = os.path.join(attempt, "records")
     keyed = newest.withColumns(
         {"batch": F.lit(batch_id).cast("bigint"), "id_range": F.shiftright("incident_id", ID_RANGE_BITS)}
     )
-    keyed.write.partitionBy("id_range").parquet(records_path)
-    shared_dir(spark)
-    news = replaced(state, spark.read.schema(_RECORD).parquet(records_path), batch_id).checkpoint()
-    new, old = news.select(*inc.RECORD_COLUMNS), news.where("old is not null").select("old.*")
-    plus = _contributions(inc.current_valid(inc.with_reason(new)), 1)
-    minus = _contributions(inc.current_valid(inc.with_reason(old)), -1)
-    for table, added, taken in zip(_SUMS, plus, minus):
-        _summed(added.unionByName(taken), table).write.parquet(os.path.join(attempt, table))
+    keyed.sortWithinPartitions("incident_id").write.parquet(records_path)
+    records = spark.read.schema(_RECORD).parquet(records_path)
+    signed = [(records, 1)]
+    if state.parts("records", before=batch_id):
+        shared_dir(spark)
+        news = replaced(state, records, batch_id).checkpoint()
+        signed = [(news.select(*inc.RECORD_COLUMNS), 1), (news.where("old is not null").select("old.*"), -1)]
+    changes = [_contributions(inc.current_valid(inc.with_reason(rows)), sign) for rows, sign in signed]
+    for table, parts in zip(_SUMS, zip(*changes)):
+        _summed(reduce(DataFrame.unionByName, parts), table).write.parquet(os.path.join(attempt, table))
     create_text(spark, os.path.join(attempt, DONE), "")
 
 
-def changes_stream(stream: DataFrame) -> DataFrame:
+def changes_stream(batch: DataFrame) -> DataFrame:
     """The latest record of every incident that a micro-batch touches."""
-    return inc.latest_versions(stream)
+    return inc.latest_versions(batch)
 
 
 def run(spark: SparkSession, feed_path: str, root: str, max_files_per_trigger: int | None = None,
@@ -172,9 +185,8 @@ def run(spark: SparkSession, feed_path: str, root: str, max_files_per_trigger: i
     state = IncidentState(spark, root)
     stream = read_stream(spark, feed_path, schemas.INCIDENT_LOG, max_files_per_trigger)
     writer = (
-        changes_stream(stream)
-        .writeStream.foreachBatch(lambda df, batch_id: apply_changes(state, df, batch_id))
-        .outputMode("update")
+        stream.select(*inc.RECORD_COLUMNS)
+        .writeStream.foreachBatch(lambda df, batch_id: apply_changes(state, changes_stream(df), batch_id))
         .option("checkpointLocation", os.path.join(root, "checkpoint"))
     )
     if available_now:
@@ -199,7 +211,7 @@ def compact_log(state: IncidentState, min_batches: int = 1) -> int:
         return upto
     last = waiting[-1][0]
     paths = {table: state.base.new_path(table) for table in _TABLES}
-    _latest_by_batch(state.read("records", before=last + 1)).write.partitionBy("id_range").parquet(paths["records"])
+    state.latest(before=last + 1).sortWithinPartitions("incident_id").write.parquet(paths["records"])
     for table in _SUMS:
         _added_up(state.read(table, before=last + 1), table).write.parquet(paths[table])
     state.base.commit_paths(paths, last)
@@ -207,7 +219,7 @@ def compact_log(state: IncidentState, min_batches: int = 1) -> int:
 
 
 def _latest_records(state: IncidentState) -> DataFrame:
-    return inc.with_reason(_latest_by_batch(state.read("records")).select(*inc.RECORD_COLUMNS))
+    return inc.with_reason(state.latest().select(*inc.RECORD_COLUMNS))
 
 
 def current_table(state: IncidentState) -> DataFrame:

@@ -122,6 +122,30 @@ def test_stream_stopped_around_a_batchs_end_loses_and_repeats_nothing(spark, odd
     assert _rows(sinc.daily_table(sinc.run(spark, landing, root))) == again  # nothing new
 
 
+def test_stream_keeps_no_state_in_memory_and_few_files_for_many_id_ranges(spark):
+    from riskgrid import schemas
+
+    landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    # Incidents made up for the test: 300 ids spread over 30 ranges, then corrections in a second
+    # file, of which those of even ids are older than what is stored.
+    day = "timestamp_ntz'2024-01-01 05:00:00' + make_dt_interval({})"
+    made = {"incident_id": f"id * {2**sinc.ID_RANGE_BITS // 10}", "nm_pol": "'A'", "lat": "10.01D", "lon": "20.01D"}
+    made |= {"occurred_at": day.format(0), "reported_at": day.format(1), "source": "'desk'", "description": "''"}
+    for name, kind, recorded in (("f1", "theft", "10"), ("f2", "robbery", "int(if(id % 2 = 0, 5, 15))")):
+        rows = made | {"crime_type": f"'{kind}'", "recorded_at": day.format(recorded)}
+        frame = spark.range(300).selectExpr(*[f"{rows[c]} AS {c}" for c in schemas.INCIDENT_LOG.names])
+        frame.coalesce(1).write.parquet(os.path.join(landing, name))
+        os.link(_files_of(os.path.join(landing, name))[0], os.path.join(landing, f"{name}.parquet"))
+        state = sinc.run(spark, landing, root, max_files_per_trigger=1)
+        files = [f for _, _, found in os.walk(state.finished()[-1][1] + "/records") for f in found if f.endswith(".parquet")]
+        assert len(files) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert not os.path.exists(os.path.join(root, "checkpoint", "state"))
+    kinds = {r[0]: r[1] for r in sinc.current_table(state).groupBy("crime_type").count().collect()}
+    assert kinds == {"theft": 150, "robbery": 150}
+    assert sinc.daily_table(state).collect()[0]["incidents"] == 300
+
+
 def test_stream_has_no_python_step(spark, feed_parts):
     from riskgrid import schemas
     from riskgrid.streaming.source import read_stream
