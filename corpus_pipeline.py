@@ -19,6 +19,9 @@ from riskgrid.llm.storage import written
 # Rows that go to a Python worker at once.  Texts are long: Spark's own 10,000 would fill
 # tens of megabytes on both sides.
 BATCH_ROWS = 1000
+# Bytes from which a repeated string is cut: 50 words of three letters with their spaces, so
+# that passages of more than 50 words are found unless their words are shorter still.
+PASSAGE = 200
 
 
 def small_batches(spark: SparkSession) -> None:
@@ -49,9 +52,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_spans(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut long strings that occur more than once out of the texts."""
+    """Cut passages that occur more than once out of the texts."""
     small_batches(spark)
-    cut = unfolded(repeated_spans.without_repeats(folded(docs, "doc_id"), with_text=True), docs.columns)
+    rows = repeated_spans.without_repeats(folded(docs, "doc_id"), PASSAGE, -(-2 * PASSAGE // 3), with_text=True)
+    cut = unfolded(rows, docs.columns)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 

@@ -52,6 +52,14 @@ def test_passages_of_several_documents_are_cut(spark):
     assert cut[2]["text"] == prose(6, 30) and all(passage not in cut[i]["text"] and cut[i]["text"] for i in (0, 1))
 
 
+def test_passages_of_just_over_50_words_are_cut(spark):
+    passage = prose(7, 52)
+    assert len(passage.split()) == 52 and len(passage) < 400
+    docs = table(spark, [f"{prose(8, 90)} 1 {passage} 2 {prose(9, 90)}", f"{prose(10, 90)} 3 {passage} 4", prose(12, 90)])
+    cut = {r["doc_id"]: r["text"] for r in pipeline.cut_repeated_spans(spark, docs, "").collect()}
+    assert cut == {0: f"{prose(8, 90)} 12 {prose(9, 90)}", 1: f"{prose(10, 90)} 34", 2: prose(12, 90)}
+
+
 def test_sources_are_repeated_towards_their_weights(spark):
     docs = table(spark, [prose(i, 60) for i in range(300)], "aab")  # b has a third of the words and weighs 2 of 3
     mixed = pipeline.mix(spark, docs, "")
