@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from riskgrid.llm import words
 
 BLANK = "▁"
-CACHED_WORDS = 50_000
+CACHED_WORDS = 100_000  # words in each of two generations
 _WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 
 
@@ -63,6 +64,7 @@ class Encoder:
         # Words can be encoded one by one if no piece has a blank after another character.
         self.by_word = all(_WORD.fullmatch(pieces.text[i]) for i in pieces.score)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.outside = [t.replace(BLANK, " ").encode("utf-8", "surrogatepass") for t in pieces.text]
         for value, i in enumerate(pieces.bytes):
             self.outside[i] = bytes([value])
@@ -96,9 +98,11 @@ class Encoder:
         return ids[::-1]
 
     def _word(self, word: str) -> bytes:
+        """Ids of a word that is not among the ``known``.  Words used since those filled up last
+        stay at hand, so that common words are not split again."""
         if len(self.known) >= CACHED_WORDS:
-            self.known.clear()
-        found = self.known[word] = np.array(self.best_split(word), np.int32).tobytes()
+            self.known, self.older = {}, self.known
+        found = self.known[word] = self.older.get(word) or array("i", self.best_split(word)).tobytes()
         return found
 
     def encode(self, text: str) -> np.ndarray:

@@ -304,6 +304,17 @@ def test_forward_recursion_equals_the_sum_over_paths(spark, docs):
     assert {(1, 1), (2, 1), (3, 3001), (None, 2), (6, 1)} <= scores
 
 
+def test_common_words_are_split_once_however_many_others_come(monkeypatch):
+    monkeypatch.setattr(piece_encoder, "CACHED_WORDS", 10)
+    encoder, split = piece_encoder.Encoder(small_pieces()), []
+    best = encoder.best_split
+    monkeypatch.setattr(encoder, "best_split", lambda word: split.append(word) or best(word))
+    for i in range(200):
+        text = f"a common a{i}"
+        assert encoder.decode(encoder.encode(text)) == text
+    assert encoder.by_word and split.count("▁common") == 1 and len(encoder.known) + len(encoder.older) <= 20
+
+
 def test_pieces_are_the_best_split():
     pieces = small_pieces()
     encoder = piece_encoder.Encoder(pieces)
