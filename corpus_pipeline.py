@@ -24,8 +24,10 @@ BATCH_ROWS = 1000
 PASSAGE = 200
 
 
-def small_batches(spark: SparkSession) -> None:
+def spare(spark: SparkSession) -> None:
+    """Keep memory and disk low: small batches for Python, and no shuffle files of finished steps."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def folded(docs: DataFrame, *used: str) -> DataFrame:
@@ -41,19 +43,19 @@ def unfolded(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the weak-label classifier rejects."""
-    small_batches(spark)
+    spare(spark)
     return unfolded(weak_labels.classify(folded(docs)).where("kept"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each class of near duplicates."""
-    small_batches(spark)
+    spare(spark)
     return near_duplicates.one_of_each(docs)
 
 
 def cut_repeated_spans(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that occur more than once out of the texts."""
-    small_batches(spark)
+    spare(spark)
     rows = repeated_spans.without_repeats(folded(docs, "doc_id"), PASSAGE, -(-2 * PASSAGE // 3), with_text=True)
     cut = unfolded(rows, docs.columns)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
@@ -61,6 +63,7 @@ def cut_repeated_spans(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Bring the sources to their target weights; a document that is taken n times has n rows."""
+    spare(spark)
     sized = folded(docs, "doc_id", "source").withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
     times = (F.col("taken") / F.col("size")).cast("int")
     taken = source_mix.mix_by_weight(sized).where("taken > 0")
@@ -69,7 +72,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Spell the texts in vocabulary pieces."""
-    small_batches(spark)
+    spare(spark)
     return piece_encoder.encode(docs, piece_encoder.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
 
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,6 +45,22 @@ def test_one_of_each_group_of_copies_stays(spark):
     assert own_columns(kept) and len(kept) == 3 and 3 in ids and len(ids & {0, 1, 2}) == 1 and len(ids & {4, 5}) == 1
 
 
+def shuffle_files(spark):
+    kept = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles()
+    return {kept.apply(i).getName() for i in range(kept.length()) if kept.apply(i).getName().startswith("shuffle_")}
+
+
+def test_finished_steps_leave_no_shuffle_files(spark):
+    docs = table(spark, [prose(20, 120), prose(20, 120), prose(21, 120) + " End.", prose(21, 120)])
+    before = shuffle_files(spark)
+    kept = pipeline.drop_near_duplicates(spark, docs, "")
+    # Spark removes them in the background.
+    end = time.monotonic() + 20
+    while shuffle_files(spark) - before and time.monotonic() < end:
+        time.sleep(0.2)
+    assert not shuffle_files(spark) - before and kept.count() == 2
+
+
 def test_passages_of_several_documents_are_cut(spark):
     passage = prose(3, 120)
     docs = table(spark, [prose(4, 30) + passage, passage + prose(5, 30), prose(6, 30)])
