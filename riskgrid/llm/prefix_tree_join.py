@@ -250,7 +250,8 @@ def join(docs: DataFrame, alike: Alike = Alike()) -> DataFrame:
     """
     spark = docs.sparkSession
     with in_buckets(text_blocks(docs, alike), "blocks", "block") as blocks:
-        classes = frequency_classes(blocks, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+        # Saved first, so that the dealt n-grams are off the disk before the sets fill it.
+        classes = written(frequency_classes(blocks, 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))), "classes")
         every = ordered_sets(blocks, classes, alike)
     sets = every.where("key is not null").groupBy("key").agg(F.first("n").alias("n"), F.first("tokens").alias("tokens"))
     sets = written(sets, "different")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskgrid.llm import prefix_tree_join as ptj
+from riskgrid.llm.storage import written
 
 LOWER = str.maketrans({chr(i): chr(i + 32) for i in range(65, 91)})
 
@@ -77,3 +78,11 @@ def test_prefixes_hold_every_first_ngram_in_common():
 def test_packing_keeps_48_bits():
     cells = np.array([0, 1, (1 << 48) - 1, 123456789012345], np.uint64)
     assert ptj.unpack(ptj.pack(cells)).tolist() == cells.tolist() and len(ptj.pack(cells)) == 24
+
+
+def test_saved_steps_leave_no_shuffle_files(spark):
+    shuffles = lambda: spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().shuffleStatuses().size()
+    before = shuffles()
+    saved = written(spark.range(100).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    assert shuffles() <= before
+    assert saved.count() == 7
