@@ -34,6 +34,7 @@ BANDS, ROWS = 10, 3
 CROWD = 32  # texts outside a bucket's largest class, beyond which longer keys split it; more as keys cost more
 SKETCHED = 512  # samples that a sketch keeps at most
 WORD_BUCKETS = 1 << 16
+OWN = ["id", "whole", "private", "sketch"]  # what a text brings to every comparison
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _UNIT = np.float32(2.0**-24)
 _24 = np.uint64(2**24 - 1)
@@ -213,6 +214,26 @@ def similar(pairs: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
+def rivals(mixed: DataFrame, most: int) -> tuple[DataFrame, DataFrame, Column]:
+    """Members of buckets with several classes, those they are compared with, and which of these pairs to take.
+
+    ``mixed`` has a row for each text (``OWN``) and ``bucket``, with the text's class ``top``, the
+    bucket's ``largest`` class and the number of texts in the ``rest``.  Where these are up to
+    ``most``, all pairs of different classes are taken, but two texts that share several such
+    buckets only in one of them.  A more crowded bucket tries about two texts as centres, which
+    joins most of a loose group before the next keys.
+    """
+    calm = F.col("rest") <= most
+    met = [F.sort_array(F.collect_list(F.when(calm, F.col("bucket")))).alias("calm"), F.collect_list(F.struct("bucket", "largest", "rest")).alias("met")]
+    by_text = written(mixed.groupBy("id").agg(*[F.first(c).alias(c) for c in (*OWN[1:], "top")], *met), "mixed")
+    mixed = by_text.select(*OWN, "top", "calm", F.inline("met"))
+    tried = calm | (F.pmod(F.xxhash64("bucket", "id"), F.col("rest")) < 2)
+    mixed = mixed.withColumn("centre", (F.col("top") != F.col("largest")) & tried)
+    others = mixed.where("centre").select("bucket", *[F.col(c).alias(f"_{c}") for c in (*OWN, "top", "calm")])
+    here = F.coalesce(F.get(F.array_intersect("calm", "_calm"), F.lit(0)), F.col("bucket")) == F.col("bucket")
+    return mixed, others, (F.col("top") != F.col("_top")) & here & (~F.col("centre") | (F.col("id") < F.col("_id")))
+
+
 def links(texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """Similar pairs of different texts, enough of them to connect every group."""
     idf = inverse_frequencies(texts)
@@ -227,10 +248,9 @@ def links(texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
         return written(similar(pairs, idf, least), "near")
 
     rows, bands = ROWS, BANDS
-    own = ["id", "whole", "private", "sketch"]
     members = buckets(texts, idf, rows, bands).withColumn("private", F.lit(0.0))
-    centres = members.groupBy("bucket").agg(F.min(F.struct("rare", *own)).alias("centre"), F.count(F.lit(1)).alias("n"))
-    centres = centres.where("n > 1").select("bucket", *[F.col(f"centre.{c}").alias(f"_{c}") for c in own])
+    centres = members.groupBy("bucket").agg(F.min(F.struct("rare", *OWN)).alias("centre"), F.count(F.lit(1)).alias("n"))
+    centres = centres.where("n > 1").select("bucket", *[F.col(f"centre.{c}").alias(f"_{c}") for c in OWN])
     found = near(members, centres, F.col("id") != F.col("_id"), rows * bands)
     while True:
         members = members.drop("private").join(components(found), "id", "left").withColumn("top", F.coalesce("top", "id"))
@@ -242,13 +262,9 @@ def links(texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
         parts = members.groupBy("bucket", "top").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket")
         parts = parts.agg(F.max(F.struct("n", "top")).alias("largest"), F.sum("n").alias("n"))
         parts = parts.select("bucket", F.col("largest.top").alias("largest"), (F.col("n") - F.col("largest.n")).alias("rest")).where("rest > 0")
-        mixed = written(members.join(parts, "bucket"), "mixed")
         most = CROWD * bands // BANDS
-        # A crowded bucket tries about two texts as centres, which joins most of a loose group before the next keys.
-        tried = (F.col("rest") <= most) | (F.pmod(F.xxhash64("bucket", "id"), F.col("rest")) < 2)
-        others = mixed.where((F.col("top") != F.col("largest")) & tried)
-        others = others.select("bucket", *[F.col(c).alias(f"_{c}") for c in (*own, "top")])
-        found = found.union(near(mixed, others, F.col("top") != F.col("_top"), rows * bands))
+        mixed, others, fit = rivals(members.join(parts, "bucket"), most)
+        found = found.union(near(mixed, others, fit, rows * bands))
         crowded = written(mixed.where(F.col("rest") > most).select("id.*").distinct(), "crowded")
         if crowded.isEmpty():
             return found

@@ -202,6 +202,15 @@ def weighted_similarity(texts: list[str]) -> dict[tuple[int, int], float]:
     return found
 
 
+def test_texts_that_share_several_buckets_are_paired_once(spark):
+    # Texts 0 to 3 form the largest class of buckets 1 to 4 and meet 4 to 6 there; bucket 5 is crowded.
+    rows = [((i,), 1.0, 0.0, [0], (i if i > 3 else 0,), b, (0,), 9 if b == 5 else 3) for b in range(1, 6) for i in range(7)]
+    schema = "id struct<k: long>, whole double, private double, sketch array<long>, top struct<k: long>, bucket long, largest struct<k: long>, rest long"
+    members, others, fit = near_duplicates.rivals(spark.createDataFrame(rows, schema), 3)
+    pairs = [tuple(sorted((r.id.k, r._id.k))) for r in members.join(others, "bucket").where(fit).collect()]
+    assert sorted(pairs) == [(a, b) for a in range(7) for b in range(max(4, a + 1), 7)]
+
+
 def test_near_duplicates_among_loosely_alike_texts_equal_brute_force(spark):
     """One page with none to eight words changed, made up for the test: most pairs lie around the threshold."""
     draw = random.Random(5)
