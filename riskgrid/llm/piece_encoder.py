@@ -3,6 +3,7 @@
 An Aho-Corasick automaton over the pieces reads the text once.  At each position it
 reports every piece that ends there, and each of these may improve the best score of a
 split up to that position (Viterbi).  Characters that no piece covers become byte pieces.
+The different words of a block of texts are read side by side, one character of each at a time.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from riskgrid.llm import words
 
 BLANK = "▁"
 CACHED_WORDS = 100_000  # words in each of two generations
+LONG_WORD = 64  # characters; longer words are too few to be read side by side
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 _WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 
 
@@ -51,6 +54,89 @@ def load_pieces(model_file: str) -> Pieces:
     return Pieces(text, score, [i for i in ids if model.is_byte(i)], model.unk_id())
 
 
+class SideBySide:
+    """The automaton in arrays, which reads many words at once.  A node stands for the characters
+    that lead to it from the root, node 0; as a piece, the root is a character that nothing covers."""
+
+    def __init__(self, pieces: Pieces, worst: float):
+        nodes: dict[tuple[int, str], int] = {}
+        size, ends = [0], {}
+        for i in pieces.score:
+            node = 0
+            for character in pieces.text[i]:
+                above, node = node, nodes.setdefault((node, character), len(size))
+                if node == len(size):
+                    size.append(size[above] + 1)
+            if node:
+                ends[node] = i
+        # From each node: the one for its longest shorter suffix, and for its longest suffix that is a piece.
+        suffix, piece = [0] * len(size), [0] * len(size)
+        for (above, character), node in sorted(nodes.items(), key=lambda edge: size[edge[1]]):
+            while above and not suffix[node]:
+                above = suffix[above]
+                suffix[node] = nodes.get((above, character), 0)
+            piece[node] = node if node in ends else piece[suffix[node]]
+        self.suffix, self.piece = np.array(suffix), np.array(piece)
+        self.shorter = self.piece[self.suffix]
+        self.size = np.array([1, *size[1:]])
+        self.id = np.array([ends.get(node, -1) for node in range(len(size))], np.int32)
+        self.score = np.array([pieces.score[ends[node]] if node in ends else worst for node in range(len(size))])
+        edges = np.array([(above << 21 | ord(c), node) for (above, c), node in nodes.items()] + [(2**62, 0)])
+        self.edge, self.below = edges[np.argsort(edges[:, 0])].T.copy()
+
+    def follow(self, node: np.ndarray, character: np.ndarray) -> np.ndarray:
+        """The nodes of the longest suffixes of what was read, ``character`` included."""
+        reached, rows = np.zeros(len(node), np.int64), np.arange(len(node))
+        while len(rows):
+            edge = node << 21 | character
+            at = np.searchsorted(self.edge, edge)
+            found = self.edge[at] == edge
+            reached[rows[found]] = self.below[at[found]]
+            left = np.flatnonzero(~found & (node > 0))
+            rows, node, character = rows[left], self.suffix[node[left]], character[left]
+        return reached
+
+    def best_splits(self, text: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of each word's best split, one word after the other, and how many each has.  A
+        character that no piece covers is -1 less its code.  The longest words come first; of
+        equal splits, the one whose last piece is longest counts."""
+        reading = np.searchsorted(-size, -np.arange(size[0]))  # words with a character at each place
+        column = np.concatenate(([0], len(size) + np.cumsum(reading) - reading))
+        best, last = np.zeros(len(size) + reading.sum()), np.zeros(len(size) + reading.sum(), np.int64)
+        node, every = np.zeros(len(size), np.int64), np.arange(len(size))
+        for at, count in enumerate(reading.tolist()):
+            node = self.follow(node[:count], text[start[:count] + at])
+            piece = self.piece[node]
+            value = best[column[at + 1 - self.size[piece]] + every[:count]] + self.score[piece]
+            other = self.shorter[piece]
+            rows = np.flatnonzero(other)
+            other = other[rows]
+            while len(rows):
+                found = best[column[at + 1 - self.size[other]] + rows] + self.score[other]
+                better = np.flatnonzero(found > value[rows])
+                value[rows[better]], piece[rows[better]] = found[better], other[better]
+                other = self.shorter[other]
+                left = np.flatnonzero(other)
+                rows, other = rows[left], other[left]
+            best[column[at + 1] : column[at + 1] + count] = value
+            last[column[at + 1] : column[at + 1] + count] = piece
+        steps, counts, rows, end = [], np.zeros(len(size), np.int64), every, size
+        while len(rows):
+            piece = last[column[end] + rows]
+            ids = self.id[piece]
+            bare = np.flatnonzero(ids < 0)
+            ids[bare] = -1 - text[start[rows[bare]] + end[bare] - 1]
+            steps.append((rows, ids))
+            counts[rows] += 1
+            end = end - self.size[piece]
+            left = np.flatnonzero(end)
+            rows, end = rows[left], end[left]
+        after, ids = np.cumsum(counts), np.empty(counts.sum(), np.int32)
+        for back, (rows, found) in enumerate(steps, 1):
+            ids[after[rows] - back] = found
+        return ids, counts
+
+
 class Encoder:
     """Encodes and decodes single texts; made once a task."""
 
@@ -61,6 +147,7 @@ class Encoder:
             self.automaton.add_word(pieces.text[i], (len(pieces.text[i]), i, score))
         self.automaton.make_automaton()
         self.worst = min(pieces.score.values()) - 10
+        self.side_by_side = SideBySide(pieces, self.worst)
         # Words can be encoded one by one if no piece has a blank after another character.
         self.by_word = all(_WORD.fullmatch(pieces.text[i]) for i in pieces.score)
         self.known: dict[str, bytes] = {}
@@ -118,6 +205,51 @@ class Encoder:
             out += [known.get(w) or self._word(w) for w in (_WORD.findall(part) if self.by_word else [part] if part else [])]
         return np.frombuffer(b"".join(out), np.int32)
 
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """``encode`` for a block of texts, whose different words are split side by side."""
+        plain = [t for t in texts if self.by_word and t and BLANK not in t and len(t) <= words.BLOCK_BYTES]
+        found = dict(zip(plain, self._encode_plain(plain), strict=True)) if plain else {}
+        return [found[t] if t in found else self.encode(t) for t in texts]
+
+    def _encode_plain(self, texts: list[str]) -> list[np.ndarray]:
+        text = np.frombuffer("".join([BLANK + t for t in texts]).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+        text[text == ord(" ")] = ord(BLANK)
+        first = np.cumsum([0, *(len(t) + 1 for t in texts)])
+        begins = text == ord(BLANK)
+        begins[1:] &= ~begins[:-1]
+        begins[first[:-1]] = True
+        start = np.flatnonzero(begins)
+        size = np.diff(start, append=len(text))
+        place = np.arange(len(text)) - np.repeat(start, size)
+        hashes = np.add.reduceat(words.mix((text << 32 | place).astype(np.uint64) * _ODD), start)
+        _, one, kind = np.unique(hashes, return_index=True, return_inverse=True)
+        order = np.argsort(-size[one], kind="stable")
+        kind, one = np.argsort(order)[kind], one[order]
+        ids, counts = self._split_all(text, start[one], size[one])
+        width = counts[kind]
+        ends = np.cumsum(width)
+        ids = ids[np.arange(ends[-1]) + np.repeat((np.cumsum(counts) - counts)[kind] - ends + width, width)]
+        return np.split(ids, ends[np.searchsorted(start, first[1:-1]) - 1])
+
+    def _split_all(self, text: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of every word, one word after the other, and how many each has; the longest come first."""
+        long = np.count_nonzero(size > LONG_WORD)
+        own = [text[a : a + n].astype("<u4").tobytes().decode("utf-32-le", "surrogatepass") for a, n in zip(start[:long], size[:long], strict=True)]
+        found = [np.array(self.best_split(word), np.int32) for word in own]
+        counts = np.array([len(ids) for ids in found], np.int64)
+        if long == len(size):
+            return np.concatenate(found), counts
+        ids, rest = self.side_by_side.best_splits(text, start[long:], size[long:])
+        bare = np.flatnonzero(ids < 0)
+        if len(bare):
+            spelled = [self._uncovered(chr(-1 - i)) for i in ids[bare].tolist()]
+            width = np.ones(len(ids), np.int64)
+            width[bare] = [len(s) for s in spelled]
+            rest = np.add.reduceat(width, np.cumsum(rest) - rest)
+            ids = np.repeat(ids, width)
+            ids[ids < 0] = np.concatenate(spelled)
+        return np.concatenate([*found, ids]), np.concatenate((counts, rest))
+
     def decode(self, ids: np.ndarray) -> str:
         outside = self.outside
         return b"".join([outside[i] for i in ids.tolist()]).decode("utf-8", "replace")[1:]
@@ -139,7 +271,7 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
         for batch in batches:
             for first, block in words.blocks(words.texts(batch.column(batch.num_columns - 1))):
                 own = [b.decode("utf-8", "surrogatepass") for b in block]
-                ids = [encoder.encode(t) for t in own]
+                ids = encoder.encode_all(own)
                 sizes = np.array([len(x) for x in ids])
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(np.concatenate(ids))

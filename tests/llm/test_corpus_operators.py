@@ -336,6 +336,18 @@ def test_pieces_are_the_best_split():
         assert sum(pieces.score[i] for i in encoder.best_split("▁" + text)) == pytest.approx(best("▁" + text))
 
 
+def test_words_of_many_texts_are_split_side_by_side(monkeypatch):
+    encoder = piece_encoder.Encoder(small_pieces())
+    pick = random.Random(4)
+    texts = ["".join(pick.choices("ab the\n漢\0𓀀", k=pick.randrange(1, 60))) for _ in range(300)]
+    odd = ["", " ", "  a  ", "a▁b", "▁", "ab" * 500, "the " + "漢b" * 200 + " ab", "\ud800a", *texts[:5]]
+    for block in (texts, odd, texts + odd, ["ab" * 500], []):
+        found = encoder.encode_all(block)
+        assert [x.tolist() for x in found] == [encoder.encode(t).tolist() for t in block]
+    monkeypatch.setattr(encoder, "best_split", lambda word: pytest.fail(f"{word} was split on its own"))
+    assert len(encoder.encode_all([f"a common word{i}" for i in range(200)])) == 200
+
+
 def test_encoding_is_undone_by_decoding(docs):
     found = piece_encoder.encode(docs, small_pieces())
     assert found.columns == ["doc_id", "size", "hash", "pieces", "n_pieces", "exact"]
